@@ -1 +1 @@
-"""Training, scoring and judging tip models with MLlib."""
+"""Training, scoring and judging tip models."""

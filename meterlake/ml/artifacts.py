@@ -1,17 +1,22 @@
-"""A saved model: one folder with an MLlib pipeline in ``model`` and its ``scorecard.json`` beside it."""
+"""A saved model: one folder with ``model.json`` and its ``scorecard.json`` beside it."""
 
+import json
 from typing import Any, NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import rounded_mean
 from meterlake.ml.boosting import BoostedFit
+from meterlake.ml.model import BoostedTrees
 from meterlake.ml.scoring import predict
 from meterlake.schemas import FEATURES, TARGET
 from meterlake.sources.storage import Storage, utc_now
 
+MODEL_FILE = "model.json"
+CARD_FILE = "scorecard.json"
+
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
@@ -19,7 +24,7 @@ RELATIVE_TOLERANCE = 1e-5
 class Artifact(NamedTuple):
     """A model and what is known about it."""
 
-    model: PipelineModel
+    model: BoostedTrees
     card: dict[str, Any]
 
 
@@ -35,7 +40,7 @@ def scorecard(fit: BoostedFit, comparison: DataFrame, **details: Any) -> dict[st
         "train_rows": fit.train_rows,
         "holdout_rows": fit.holdout_rows,
         "valid_rows": results[0].valid_rows,
-        "rounds": fit.rounds,
+        "rounds": len(fit.model.trees),
         "train_seconds": round(fit.seconds, 1),
         "scores": {row.model: {"mae": row.mae, "rmse": row.rmse, "r2": row.r2} for row in results},
         "holdout_curve": fit.holdout_curve,
@@ -46,13 +51,16 @@ def scorecard(fit: BoostedFit, comparison: DataFrame, **details: Any) -> dict[st
 
 def save_artifact(spark: SparkSession, artifact: Artifact, folder: str) -> None:
     """Store a model with its card. A folder that already holds a model is refused."""
-    artifact.model.write().session(spark).save(f"{folder}/model")
-    Storage(spark).write_json(f"{folder}/scorecard.json", artifact.card)
+    storage = Storage(spark)
+    if storage.exists(f"{folder}/{MODEL_FILE}"):
+        raise FileExistsError(f"{folder} already holds a model")
+    storage.write_text(f"{folder}/{MODEL_FILE}", json.dumps(artifact.model.to_document()))
+    storage.write_json(f"{folder}/{CARD_FILE}", artifact.card)
 
 
 def load_card(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The card of a saved model."""
-    return Storage(spark).read_json(f"{folder}/scorecard.json")
+    return Storage(spark).read_json(f"{folder}/{CARD_FILE}")
 
 
 def load_artifact(spark: SparkSession, folder: str) -> Artifact:
@@ -60,7 +68,7 @@ def load_artifact(spark: SparkSession, folder: str) -> Artifact:
     card = load_card(spark, folder)
     if card["features"] != list(FEATURES):
         raise ValueError(f"the model in {folder} expects other features: {card['features']}")
-    return Artifact(PipelineModel.read().session(spark).load(f"{folder}/model"), card)
+    return Artifact(BoostedTrees.from_document(Storage(spark).read_json(f"{folder}/{MODEL_FILE}")), card)
 
 
 def compare_reloaded(original: Transformer, reloaded: Transformer, rows: DataFrame) -> DataFrame:

@@ -1,111 +1,74 @@
-"""Gradient-boosted regression trees on squared error, stopped early by patience."""
+"""Gradient boosting on squared error as a loop of Spark aggregations, stopped early by patience.
+
+MLlib's ``GBTRegressor`` cannot do this job. It has no limit on leaves, no L2 penalty and no missing values,
+and it can neither wait out rounds without gain nor continue a fit, so patience would mean refitting.
+
+The rows stay spread over the executors. In each pass the tasks sum their residuals into histograms, Spark
+adds these up, and the sums decide the next splits. Successive trees grow one level apart, so a single pass
+deepens all of them and finishes one. Their upper splits are chosen while earlier trees still lack their
+lowest levels; their last splits and their leaf values see the earlier trees complete.
+"""
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from meterlake.functions.numbers import nan_to_null
+from meterlake.ml import trees
+from meterlake.ml.model import BoostedTrees, model_inputs
+from meterlake.ml.settings import PRESETS, STOP_METRICS, BoostingSettings
+from meterlake.ml.splitting import deepen, plant
 from meterlake.operators.sampling import DRAW, with_draw
 from meterlake.schemas import FEATURES, TARGET
 from meterlake.session import checkpointed
 
 HOLDOUT_FRACTION = 0.1
 
-_HISTOGRAM_BINS = 255
-_LOSSES = {"mse": "squared", "mae": "absolute"}
-
-# MLlib refuses NaN. A stand-in far below all data lets one split set the missing values apart.
-_MISSING = -1e30
-_VALUE_LIMIT = 1e29
-
-# Every level of every tree is a Spark job, so small data is given few tasks.
-_MIN_TASK_ROWS = 40_000
+# Every task returns a histogram of a few megabytes per pass, so tasks should not be tiny.
+_MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
+_TOTALS_PER_MERGE = 32
 
+_BIN_SAMPLE_ROWS = 200_000
+_TREES_PER_CHECKPOINT = 12
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How trees are grown, and after how many rounds without gain in ``stop_metric`` growing stops.
-
-    A ``patience`` of 0 turns early stopping off.
-    """
-
-    learning_rate: float = 0.1
-    max_rounds: int = 300
-    max_leaves: int = 63
-    min_leaf_rows: int = 200
-    row_fraction: float = 1.0
-    feature_fraction: float = 1.0
-    patience: int = 15
-    stop_metric: str = "mse"
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if self.stop_metric not in _LOSSES:
-            raise ValueError(f"stop_metric must be one of {', '.join(_LOSSES)}")
-        if self.max_leaves < 2 or self.max_rounds < 1 or self.patience < 0:
-            raise ValueError(f"a model needs two leaves, one round and a patience of 0 or more: {self}")
-
-    @property
-    def max_depth(self) -> int:
-        """The greatest depth that cannot exceed ``max_leaves``, as MLlib grows whole levels."""
-        return self.max_leaves.bit_length() - 1
-
-
-PRESETS = {
-    "default": BoostingSettings(),
-    "shallow": BoostingSettings(max_leaves=15),
-    "deep": BoostingSettings(max_leaves=255, min_leaf_rows=50),
-    "slow": BoostingSettings(learning_rate=0.03, max_rounds=1000),
-}
-SUBSAMPLED = BoostingSettings(
-    max_rounds=500,
-    max_leaves=2**8,
-    min_leaf_rows=50,
-    row_fraction=0.8,
-    feature_fraction=0.8,
-    patience=20,
-    stop_metric="mae",
-)
+_BLOCKS = StructType([StructField(name, BinaryType()) for name in trees.Block._fields])
+_TOTALS = StructType([StructField(name, BinaryType()) for name in ("errors", "histograms")])
 
 
 @dataclass(frozen=True)
 class BoostedFit:
-    """A model of the ``rounds`` trees that were kept, and the holdout error after every round that was run."""
+    """The model as of the best round, and the stop metric on both parts of the data after every round run."""
 
-    model: PipelineModel
+    model: BoostedTrees
     settings: BoostingSettings
-    rounds: int
+    train_curve: list[float]
     holdout_curve: list[float]
-    train_curve: list[float] | None
     train_rows: int
     holdout_rows: int
     seconds: float
 
 
-def rounds_without_gain(curve: Sequence[float], patience: int) -> list[int]:
-    """For each round, how long ago the error last reached a new low. It ends where patience runs out."""
+def rounds_without_gain(curve: Sequence[float]) -> list[int]:
+    """For each round, how many rounds ago the error last fell below all earlier ones."""
     waits: list[int] = []
     lowest = math.inf
     for error in curve:
         waits.append(0 if error < lowest or not waits else waits[-1] + 1)
         lowest = min(lowest, error)
-        if patience and waits[-1] == patience:
-            break
     return waits
 
 
 def fit_boosted(
-    train: DataFrame,
-    settings: BoostingSettings = PRESETS["default"],
-    holdout: DataFrame | None = None,
-    trace_train: bool = False,
+    train: DataFrame, settings: BoostingSettings = PRESETS["default"], holdout: DataFrame | None = None
 ) -> BoostedFit:
     """Fit the tip to the features, where null means missing, and keep the trees up to the best round.
 
@@ -113,101 +76,97 @@ def fit_boosted(
     that leaves nothing to judge on, they are judged on the fitted rows.
     """
     started = time.monotonic()
+    data = _prepare(train, holdout, settings.seed)
+    grown, train_curve, holdout_curve, waited = [], [], [], 0
+    for tree, errors in islice(_grow(data, settings), settings.max_rounds):
+        on_fitted, on_held = errors[STOP_METRICS.index(settings.stop_metric)].tolist()
+        grown.append(tree)
+        train_curve.append(on_fitted / data.fitted_rows)
+        holdout_curve.append(on_held / data.held_rows if data.held_rows else train_curve[-1])
+        if settings.patience and (waited := rounds_without_gain(holdout_curve)[-1]) == settings.patience:
+            break
+    model = BoostedTrees(data.base, data.edges, grown[: len(grown) - waited])
+    seconds = time.monotonic() - started
+    return BoostedFit(model, settings, train_curve, holdout_curve, data.train_rows, data.held_rows, seconds)
+
+
+@dataclass(frozen=True)
+class _TrainingData:
+    """Checkpointed blocks of binned rows, whose residuals start as the distance from the mean tip ``base``."""
+
+    blocks: DataFrame
+    tasks: int
+    base: float
+    edges: list[list[float]]
+    train_rows: int
+    fitted_rows: int
+    held_rows: int
+
+
+def _prepare(train: DataFrame, holdout: DataFrame | None, seed: int) -> _TrainingData:
+    """Deal the rows to tasks by their seeded draws, so the model does not depend on how they were stored."""
     train_rows = train.count()
     if train_rows == 0:
         raise ValueError("there are no rows to train on")
-    fitted, judged, holdout_rows = _divide(_shuffled(train, train_rows, settings.seed), train_rows, holdout)
-    loss = _LOSSES[settings.stop_metric]
-
-    # MLlib can neither wait out rounds without gain nor continue a fit. So it is given a budget of rounds,
-    # which is doubled for as long as patience has not run out within it.
-    budget = _first_budget(settings, train_rows)
-    while True:
-        trees = _estimator(settings, budget).fit(fitted)
-        curve = list(trees.evaluateEachIteration(judged, loss))
-        waits = rounds_without_gain(curve, settings.patience)
-        if budget == settings.max_rounds or waits[-1] == settings.patience:
-            break
-        budget = min(2 * budget, settings.max_rounds)
-
-    rounds = len(waits) - waits[-1] if settings.patience else budget
-    return BoostedFit(
-        model=PipelineModel([*_input_stages(), _first_trees(train.sparkSession, trees, rounds)]),
-        settings=settings,
-        rounds=rounds,
-        holdout_curve=curve[: len(waits)],
-        train_curve=list(trees.evaluateEachIteration(fitted, loss))[: len(waits)] if trace_train else None,
-        train_rows=train_rows,
-        holdout_rows=holdout_rows,
-        seconds=time.monotonic() - started,
-    )
-
-
-def _input_stages() -> list[Transformer]:
-    """From named columns to a feature vector of 32-bit precision, the same in training and in scoring."""
-    inputs = {
-        f"_input_{name}": (
-            f"IF({name} IS NULL OR isnan({name}), {_MISSING}, greatest(least({name}, {_VALUE_LIMIT}), -{_VALUE_LIMIT}))"
-        )
-        for name in FEATURES
-    }
-    columns = ", ".join(f"CAST({value} AS FLOAT) AS {name}" for name, value in inputs.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-    ]
-
-
-def _labelled_vectors(rows: DataFrame, *keep: str) -> DataFrame:
-    vectors = PipelineModel(_input_stages()).transform(rows)
-    return vectors.select(F.col(TARGET).cast("double").alias("label"), "features", *keep)
-
-
-def _shuffled(train: DataFrame, rows: int, seed: int) -> DataFrame:
-    """The rows in a seeded order, so that the model does not depend on how they were spread over files."""
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
-    drawn = with_draw(train.select(TARGET, *[F.col(name).cast("float") for name in FEATURES]), seed)
-    dealt = drawn.repartitionById(tasks, (F.col(DRAW) * 2**30).cast("int")).sortWithinPartitions(DRAW)
-    return checkpointed(_labelled_vectors(dealt, DRAW))
+    tasks = max(2, min(cores, train_rows // _MIN_TASK_ROWS), math.ceil(train_rows / _MAX_TASK_ROWS))
 
+    def labelled(rows: DataFrame, held: bool) -> DataFrame:
+        tip = F.when(F.abs(F.col(TARGET)) < math.inf, F.col(TARGET)).otherwise(F.raise_error("a row has no finite tip"))
+        return rows.select(tip.cast("double").alias(TARGET), F.lit(held).alias("held"), *model_inputs())
 
-def _divide(shuffled: DataFrame, rows: int, holdout: DataFrame | None) -> tuple[DataFrame, DataFrame, int]:
-    """The rows to fit, the rows to judge on, and how many are held out."""
     if holdout is None:
-        is_held = F.col(DRAW) < HOLDOUT_FRACTION
-        fitted, judged = shuffled.where(~is_held), shuffled.where(is_held)
+        # A handful of rows cannot spare any.
+        share = HOLDOUT_FRACTION if train_rows * HOLDOUT_FRACTION >= 2 else 0
+        drawn = with_draw(labelled(train, False), seed).withColumn("held", F.col(DRAW) < share)
     else:
-        fitted, judged = shuffled, _labelled_vectors(holdout)
-    held = judged.count()
-    if held == 0 or (holdout is None and held == rows):
-        return shuffled, shuffled, 0
-    return fitted, judged, held
-
-
-def _first_budget(settings: BoostingSettings, rows: int) -> int:
-    """A guess at the rounds needed: more rows and smaller steps put off overfitting. It affects only speed."""
-    if not settings.patience:
-        return settings.max_rounds
-    return min(settings.max_rounds, settings.patience + math.ceil(0.15 * math.cbrt(rows) / settings.learning_rate))
-
-
-def _estimator(settings: BoostingSettings, rounds: int) -> GBTRegressor:
-    return GBTRegressor(
-        maxIter=rounds,
-        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy="all" if settings.feature_fraction == 1 else str(settings.feature_fraction),
-        maxBins=_HISTOGRAM_BINS,
-        seed=settings.seed,
-    )
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as of round ``count``, through the public constructor that MLlib has only on the JVM."""
-    whole = model._java_obj
-    constructor = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(constructor(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]))
+        drawn = with_draw(labelled(train, False).union(labelled(holdout, True)), seed)
+    rows = checkpointed(drawn.withColumn("key", F.xxhash64(DRAW)).repartition(tasks, "key").sortWithinPartitions("key"))
+
+    fitted = ~F.col("held")
+    sampled = fitted & (F.col(DRAW) >= 1 - _BIN_SAMPLE_ROWS / train_rows)
+    shares = F.lit(np.arange(1, trees.BINS - 1) / (trees.BINS - 1))
+    base, fitted_rows, held_rows, *quantiles = rows.agg(
+        F.avg(F.when(fitted, F.col(TARGET))),
+        F.count_if(fitted),
+        F.count_if("held"),
+        *[F.percentile_approx(F.when(sampled, nan_to_null(name)), shares, 2000) for name in FEATURES],
+    ).first()
+    edges = [sorted(set(cuts or [])) for cuts in quantiles]
+    packable = rows.select((F.col(TARGET) - base).alias("residual"), "key", "held", *FEATURES)
+    blocks = checkpointed(packable.mapInArrow(partial(trees.pack_blocks, edges=edges), _BLOCKS))
+    return _TrainingData(blocks, tasks, base, edges, train_rows, fitted_rows, held_rows)
+
+
+def _grow(data: _TrainingData, settings: BoostingSettings) -> Iterator[tuple[trees.Tree, np.ndarray]]:
+    """Yield one finished tree after another, each with the error sums of the model up to it."""
+    generator = np.random.default_rng(settings.seed)
+    blocks = data.blocks
+    recent: list[trees.Tree] = []
+    saplings: list[trees.Sapling] = []
+    while True:
+        saplings.append(plant(settings, generator))
+        errors, histograms = _totals(blocks, data.tasks, recent, saplings)
+        if recent:
+            yield recent[-1], errors
+        if len(recent) == _TREES_PER_CHECKPOINT:
+            blocks = checkpointed(blocks.mapInArrow(partial(trees.subtract_trees, trees=recent), _BLOCKS))
+            recent = []
+        saplings = [deepen(sapling, histogram, settings) for sapling, histogram in zip(saplings, histograms)]
+        if len(saplings) == settings.max_depth:
+            recent.append(saplings.pop(0).tree)
+
+
+def _totals(
+    blocks: DataFrame, tasks: int, finished: Sequence[trees.Tree], saplings: Sequence[trees.Sapling]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One pass over all rows. The tasks' totals are merged in stages, so that no machine receives many."""
+    totals = blocks.mapInArrow(partial(trees.total_blocks, finished=finished, saplings=saplings), _TOTALS)
+    while tasks > _TOTALS_PER_MERGE:
+        tasks = math.ceil(tasks / _TOTALS_PER_MERGE)
+        gathered = totals.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task").drop("task")
+        totals = gathered.mapInArrow(trees.merge_totals, _TOTALS)
+    errors, cells = trees.add_totals(totals.toArrow().to_batches())
+    shapes = [sapling.histogram_shape for sapling in saplings]
+    pieces = np.split(cells, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
+    return errors.reshape(2, 2), [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from meterlake.ml.artifacts import load_artifact
+from meterlake.ml.artifacts import CARD_FILE, MODEL_FILE, load_artifact
 from meterlake.ml.baselines import rule_of_thumb
 from meterlake.ml.scoring import compare_predictions, predict, predict_tip
 from meterlake.operators.metrics import quality_gate
@@ -17,8 +17,6 @@ from meterlake.sources.storage import Storage, utc_now
 APPROVED = "models/approved"
 CANDIDATE = "models/candidate"
 
-_ARTIFACT_PARTS = ("model", "scorecard.json")
-
 
 def evaluate_saved_model(spark: SparkSession, model_folder: str, test_folder: str, report_path: str) -> dict:
     """Score a saved model, floored at zero, and the rule of thumb on a test channel; write the JSON report."""
@@ -33,7 +31,7 @@ def evaluate_saved_model(spark: SparkSession, model_folder: str, test_folder: st
 
 
 def _copy_artifact(lake: Lake, model_folder: str, target: str) -> None:
-    for part in _ARTIFACT_PARTS:
+    for part in (MODEL_FILE, CARD_FILE):
         lake.storage.copy(f"{model_folder}/{part}", f"{target}/{part}")
 
 

@@ -1,4 +1,4 @@
-"""Applying a model to tables and to parsed requests. Scoring runs in the JVM, where the rows are."""
+"""Applying a model to tables and to parsed requests. A model is any ``pyspark.ml`` transformer."""
 
 from collections.abc import Mapping
 

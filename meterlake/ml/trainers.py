@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.ml.artifacts import Artifact, compare_reloaded, load_artifact, save_artifact, scorecard
 from meterlake.ml.baselines import fit_baselines
-from meterlake.ml.boosting import PRESETS, SUBSAMPLED, BoostingSettings, fit_boosted
+from meterlake.ml.boosting import fit_boosted
 from meterlake.ml.importance import shuffle_importance
 from meterlake.ml.scoring import compare_models
+from meterlake.ml.settings import PRESETS, SUBSAMPLED, BoostingSettings
 from meterlake.operators.sampling import sample_exact
 from meterlake.schemas import CHANNEL_COLUMNS
 from meterlake.sources.channels import decode_missing, read_channel
@@ -48,7 +49,7 @@ def train_against_validation(
 ) -> Artifact:
     """Train on the whole train channel, with -1 an ordinary value, and stop by the validation channel."""
     train, valid = read_channel(spark, train_folder), read_channel(spark, validation_folder)
-    fit = fit_boosted(train, settings, holdout=valid, trace_train=True)
+    fit = fit_boosted(train, settings, holdout=valid)
     for number, (on_train, on_valid) in enumerate(zip(fit.train_curve, fit.holdout_curve), start=1):
         metric = settings.stop_metric
         log.info("[%d]\ttrain-%s:%.5f\tvalidation-%s:%.5f", number, metric, on_train, metric, on_valid)

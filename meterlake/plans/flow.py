@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.ml.artifacts import Artifact, load_artifact
-from meterlake.ml.boosting import PRESETS, BoostingSettings
 from meterlake.ml.scoring import score_batch
+from meterlake.ml.settings import PRESETS, BoostingSettings
 from meterlake.ml.trainers import train_from_channels
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.features import build_features

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.schemas import ddl
 
-# This is the only module whose Python runs in tasks. Sent by value, it needs no install on the executors.
+# Sent to the tasks by value, this module needs no install on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FOOTER = (
