@@ -103,14 +103,13 @@ def _stitch(
     in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
     marked = sliced.withColumns(
         {
-            origin: F.col(SLICE),
             position: F.row_number().over(in_slice),
             "_is_last": F.lead(SLICE, lookback, -1).over(in_slice).eqNullSafe(-1),
             **computed(in_slice),
         }
     )
     is_first = F.col(position) <= lookback
-    edges = marked.where(is_first | F.col("_is_last")).drop("_is_last", *columns)
+    edges = marked.where(is_first | F.col("_is_last")).drop("_is_last", *columns).withColumn(origin, F.col(SLICE))
     edge_order = [F.col(origin).asc_nulls_last(), F.col(position)]
 
     merged = max(2, max_rows // (2 * lookback))

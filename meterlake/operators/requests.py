@@ -16,8 +16,7 @@ MAX_JSON_TRIPS = 1000
 CSV_CONTENT_TYPE = "text/csv"
 
 _CSV_LINE = whole(rf"(?:{DECIMAL})?(?:,(?:{DECIMAL})?){{0,{len(FEATURES) - 1}}}")
-_TRIP_VALUES = f"trips array<struct<{ddl(dict.fromkeys(FEATURES, 'variant'))}>>"
-_TRIP_KEYS = "trips array<map<string,string>>"
+_JSON_VALUE = whole(f" *{DECIMAL} *|true|false|")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -29,20 +28,30 @@ def _as_trips(list_text: Column) -> Column:
     return F.concat(F.lit('{"trips":'), list_text, F.lit("}"))
 
 
-def _number(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "double")
+def _feature_values(document: Column, kind: str) -> Column:
+    """An array per trip of ``{"trips": [...]}`` with its features as ``kind``; null unless all are objects."""
+    trips = F.from_json(document, f"trips array<struct<{ddl(dict.fromkeys(FEATURES, kind))}>>")["trips"]
+    return F.transform(trips, lambda trip: F.array(*[trip[name] for name in FEATURES]))
 
 
-def _is_usable(value: Column) -> Column:
-    """Whether a JSON value is missing, a number, a boolean or a string that spells a decimal number."""
-    text = F.coalesce(F.try_variant_get(value, "$", "string"), F.lit(""))
-    return (text == "") | (text.rlike(whole(f" *{DECIMAL} *|true|false")) & _number(value).isNotNull())
+def _is_boolean(text: Column) -> Column:
+    return text.isin("true", "false")
+
+
+def _is_quoted_boolean(value: Column) -> Column:
+    """Read as text, ``"true"`` looks like ``true``; as a variant, only the latter converts to a number."""
+    return _is_boolean(F.try_variant_get(value, "$", "string")) & F.try_variant_get(value, "$", "double").isNull()
+
+
+def _json_number(text: Column) -> Column:
+    return F.when(_is_boolean(text), (text == "true").cast("double")).when(text != "", text.try_cast("double"))
 
 
 def parse_json_requests(requests: DataFrame) -> DataFrame:
     """Read ``{"trips": [...]}`` or one bare trip, base64-encoded if ``is_base64``. No body means ``{}``.
 
-    Also adds ``ignored_keys``, the trips' keys that are not features. One unusable value fails the request.
+    A feature is a number, a string that spells one, a boolean or missing; anything else fails the request.
+    Also adds ``ignored_keys``, the trips' keys that are not features.
     """
     body, text, members = F.col("body"), F.col("_text"), F.col("_members")
     decoded = F.when(body.isNull() | (body == ""), "{}").when(F.col("is_base64"), base64_decoded(body))
@@ -50,31 +59,30 @@ def parse_json_requests(requests: DataFrame) -> DataFrame:
     bare = _as_trips(F.concat(F.lit("["), text, F.lit("]")))
     # Values come from the body itself, where a string cannot pass for a list. Keys come from its last
     # "trips" member, so a good earlier one cannot stand in for a bad later one.
-    values = F.from_json(F.when(is_list, text).otherwise(bare), _TRIP_VALUES)["trips"]
-    keyed = F.from_json(F.when(is_list, _as_trips(last_value(members, "trips"))).otherwise(bare), _TRIP_KEYS)
+    document = F.when(is_list, text).otherwise(bare)
+    last_list = F.when(is_list, _as_trips(last_value(members, "trips"))).otherwise(bare)
+    keys = F.flatten(F.transform(F.from_json(last_list, "trips array<map<string,string>>")["trips"], F.map_keys))
     parsed = (
         requests.withColumn("_text", decoded.otherwise(body))
         .withColumn("_members", json_members(text))
-        .withColumns(
-            {
-                "_values": F.transform(values, lambda trip: F.array(*[trip[name] for name in FEATURES])),
-                "_keys": F.flatten(F.transform(keyed["trips"], F.map_keys)),
-            }
-        )
+        .withColumns({"_values": _feature_values(document, "string"), "_keys": keys})
     )
+    values = F.flatten("_values")
+    quoted = F.when(F.exists(values, _is_boolean), F.flatten(_feature_values(document, "variant")))
+    unusable = F.exists(values, lambda value: ~value.rlike(_JSON_VALUE)) | F.exists(quoted, _is_quoted_boolean)
     error = (
         F.when(text.isNull(), "the body is not base64-encoded UTF-8")
         .when(members.isNull(), "the body is not a JSON object")
         .when(F.isnull("_values") | F.isnull("_keys"), "trips must be a list of objects")
         .when(~F.size("_values").between(1, MAX_JSON_TRIPS), f"a request holds 1 to {MAX_JSON_TRIPS} trips")
-        .when(~F.forall(F.flatten("_values"), _is_usable), "a feature's value is not a number")
+        .when(unusable, "a feature's value is not a number")
     )
     valid = F.isnull("error")
     ignored = F.array_sort(F.array_except("_keys", F.lit(list(FEATURES))))
     return parsed.withColumn("error", error).select(
         *requests.columns,
         "error",
-        F.when(valid, F.transform("_values", lambda trip: F.transform(trip, _number))).alias("trips"),
+        F.when(valid, F.transform("_values", lambda trip: F.transform(trip, _json_number))).alias("trips"),
         F.when(valid, ignored).alias("ignored_keys"),
     )
 

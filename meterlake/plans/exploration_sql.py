@@ -1,6 +1,6 @@
 """The results of :mod:`meterlake.plans.exploration` in DuckDB SQL."""
 
-from meterlake.plans.shared_sql import JANUARY, MODEL_TRIPS, exact_mean, present
+from meterlake.plans.shared_sql import IS_CLEAN, IS_MODELLED, JANUARY, exact_mean, present
 from meterlake.schemas import TARGET, TRIP_COLUMNS
 
 RAW_TABLE_REGISTER = """
@@ -69,13 +69,13 @@ _CORRELATIONS = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS column_name, count(*) AS pairs,
                CASE WHEN count(DISTINCT {name}) > 1 AND count(DISTINCT tip_amount) > 1
                     THEN corr({name}, tip_amount) END AS correlation
-        FROM model_trips WHERE split = 'train' AND NOT isnan({name})"""
+        FROM train WHERE NOT isnan({name})"""
     for name, kind in TRIP_COLUMNS.items()
     if kind in ("int", "bigint", "double") and name != TARGET
 )
 
 LEAKAGE_CORRELATIONS = f"""
-WITH {MODEL_TRIPS}
+WITH train AS (FROM yellow_trips WHERE {IS_CLEAN} AND {IS_MODELLED} AND month(tpep_pickup_datetime) < 3)
 SELECT *, coalesce(correlation > 0.9, false) AS suspicious,
        row_number() OVER (ORDER BY correlation DESC NULLS LAST, column_name)::INTEGER AS place
 FROM ({_CORRELATIONS})"""

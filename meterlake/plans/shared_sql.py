@@ -28,6 +28,15 @@ def tip_band(tip: str) -> str:
         WHEN {tip} < 5 THEN 'c. $2-5' WHEN {tip} < 10 THEN 'd. $5-10' ELSE 'e. $10+' END"""
 
 
+IS_CLEAN = f"""year(tpep_pickup_datetime) = 2024 AND quarter(tpep_pickup_datetime) = 1
+    AND {present("trip_distance")} > 0 AND {present("fare_amount")} > 0
+    AND tpep_pickup_datetime < tpep_dropoff_datetime"""
+
+IS_MODELLED = """payment_type = 1 AND trip_distance < 100 AND fare_amount BETWEEN 2.5 AND 500
+    AND tip_amount >= 0 AND tip_amount < 200
+    AND date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 60 AND 10800"""
+
+
 def cleaned(source: str) -> str:
     """The clean trips of a table of raw trips."""
     return f"""
@@ -36,10 +45,7 @@ def cleaned(source: str) -> str:
                       TRY_CAST(ratecodeid AS INTEGER) AS ratecodeid,
                       TRY_CAST(payment_type AS INTEGER) AS payment_type),
            date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60 AS trip_minutes
-    FROM {source}
-    WHERE year(tpep_pickup_datetime) = 2024 AND quarter(tpep_pickup_datetime) = 1
-      AND {present("trip_distance")} > 0 AND {present("fare_amount")} > 0
-      AND tpep_pickup_datetime < tpep_dropoff_datetime"""
+    FROM {source} WHERE {IS_CLEAN}"""
 
 
 CLEAN = f"clean AS ({cleaned('yellow_trips')})"
@@ -48,10 +54,7 @@ CLEAN = f"clean AS ({cleaned('yellow_trips')})"
 MODEL_TRIPS = f"""{CLEAN},
 model_trips AS (
     SELECT *, if(tpep_pickup_datetime < DATE '2024-03-01', 'train', 'valid') AS split
-    FROM clean
-    WHERE payment_type = 1 AND trip_distance < 100 AND fare_amount BETWEEN 2.5 AND 500
-      AND tip_amount >= 0 AND tip_amount < 200
-      AND date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 60 AND 10800),
+    FROM clean WHERE {IS_MODELLED}),
 zones AS (
     SELECT pulocationid, avg(tip_amount / fare_amount) AS zone_tip_rate, count(*) AS zone_trips
     FROM model_trips WHERE split = 'train' GROUP BY ALL),
