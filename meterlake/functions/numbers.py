@@ -45,13 +45,10 @@ def cents(dollars: Column) -> Column:
 
 def significant_digits(value: Column, digits: int) -> Column:
     """Round to ``digits`` significant digits. Zero and infinity stay as they are."""
-    shift = digits - 1 - F.floor(F.log10(F.abs(value)))
-    factor = F.pow(F.lit(10.0), F.abs(shift))
-    return (
-        F.when(shift.between(0, 300), F.rint(value * factor) / factor)
-        .when(shift.between(-300, -1), F.rint(value / factor) * factor)
-        .otherwise(value)
-    )
+    shift = digits - 1 - F.least(F.floor(F.log10(F.abs(value))), F.lit(300))
+    # Only whole powers of ten are exact as doubles, so one of the two factors is always 1.
+    up, down = (F.pow(F.lit(10.0), F.least(F.greatest(places, F.lit(0)), F.lit(300))) for places in (shift, -shift))
+    return F.rint(value * up / down) / up * down
 
 
 def without_trailing_zeros(value: Column) -> Column:

@@ -8,8 +8,8 @@ DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
-# What a cell of each type must look like. A bare cast would also take " 1", "1d", "NaN" or "2024".
-_CELL_SHAPES = {"bigint": INTEGER, "double": DECIMAL, "timestamp_ntz": TIMESTAMP}
+# What a cell must look like before it is cast. A bare cast would also take " 1", "1d", "NaN" or "2024".
+_CELL_SHAPES = {"bigint": "[-+0-9]+", "double": "[-+.0-9eE]+", "timestamp_ntz": TIMESTAMP}
 
 # Spark's JSON reader accepts both of these extensions unless told otherwise.
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

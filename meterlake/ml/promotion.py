@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.ml.artifacts import CARD_FILE, MODEL_FILE, load_artifact
 from meterlake.ml.baselines import rule_of_thumb
@@ -16,6 +16,7 @@ from meterlake.sources.storage import Storage, utc_now
 
 APPROVED = "models/approved"
 CANDIDATE = "models/candidate"
+RUN_TABLE = "models/runs"
 
 
 def evaluate_saved_model(spark: SparkSession, model_folder: str, test_folder: str, report_path: str) -> dict:
@@ -58,6 +59,14 @@ def approved_execution(lake: Lake) -> str | None:
     return folder and lake.storage.read_json(f"{folder}/approval.json")["execution_id"]
 
 
+def record_runs(lake: Lake, runs: DataFrame) -> None:
+    """Append runs to the run table, but not those whose ``artifact`` it already lists."""
+    folder = lake.path(RUN_TABLE)
+    if lake.storage.exists(folder):
+        runs = runs.join(lake.spark.read.schema(runs.schema).parquet(folder), "artifact", "left_anti")
+    runs.hint("rebalance").write.parquet(folder, mode="append")
+
+
 def publish_candidate(lake: Lake, card: Mapping[str, Any], model_folder: str | None = None) -> str:
     """Make the run that ``card`` describes the candidate, with a copy of its model if that is in reach."""
 

@@ -1,9 +1,11 @@
 """Choosing a tree's next level from its histogram, whose size depends on the settings and not on the data."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from meterlake.ml.settings import BoostingSettings
-from meterlake.ml.trees import BINS, Sapling, Tree
+from meterlake.ml.trees import Sapling, Tree
 from meterlake.schemas import FEATURES
 
 
@@ -12,7 +14,7 @@ def plant(settings: BoostingSettings, generator: np.random.Generator) -> Sapling
     count = max(1, round(settings.feature_fraction * len(FEATURES)))
     features = np.sort(generator.permutation(len(FEATURES))[:count])
     salt = generator.integers(2**32, dtype=np.uint32) | np.uint32(1)
-    return Sapling(Tree((), (), np.zeros(1)), features, salt, settings.row_fraction)
+    return Sapling(Tree([], np.zeros(1)), features, salt, settings.row_fraction)
 
 
 def _mean(counts_and_sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
@@ -25,8 +27,15 @@ def _explained(counts_and_sums: np.ndarray, settings: BoostingSettings) -> np.nd
     return counts_and_sums[1] * _mean(counts_and_sums, settings)
 
 
-def _best_split(histogram: np.ndarray, settings: BoostingSettings) -> tuple[float, int, bool, int, np.ndarray]:
-    """For one leaf: the gain, the feature's place, whether missing goes right, the threshold, the left totals.
+class _Split(NamedTuple):
+    gain: float
+    column: int
+    threshold: int
+    left_totals: np.ndarray
+
+
+def _best_split(histogram: np.ndarray, features: np.ndarray, settings: BoostingSettings) -> _Split:
+    """The best way to divide one leaf, trying its missing values on either side.
 
     A feature that is never missing in the leaf sends missing values where most of its rows go.
     """
@@ -40,31 +49,28 @@ def _best_split(histogram: np.ndarray, settings: BoostingSettings) -> tuple[floa
     gains[np.minimum(left[0], right[0]) < settings.min_leaf_rows] = 0
     row, last_bin = np.unravel_index(gains.argmax(), gains.shape)
 
-    features = histogram.shape[1]
-    if row >= features:
-        place, missing_right = gaps[row - features], True
+    if row >= len(features):
+        feature, missing_right = features[gaps[row - len(features)]], True
     else:
-        place, missing_right = row, row not in gaps and right[0, row, last_bin] > left[0, row, last_bin]
-    return gains[row, last_bin], place, missing_right, last_bin - missing_right, left[:, row, last_bin]
+        feature, missing_right = features[row], row not in gaps and right[0, row, last_bin] > left[0, row, last_bin]
+    # In the second copy of a feature the missing values come last, so all other bins are one lower.
+    column, threshold = (feature + len(FEATURES), last_bin - 1) if missing_right else (feature, last_bin)
+    return _Split(gains[row, last_bin], int(column), int(threshold), left[:, row, last_bin])
 
 
 def deepen(sapling: Sapling, histogram: np.ndarray, settings: BoostingSettings) -> Sapling:
     """Add a level, splitting the leaves that gain most for as long as the tree has room for more."""
     totals = histogram[:, 0].sum(axis=2)
-    divisible = np.flatnonzero(totals[0] >= 2 * settings.min_leaf_rows)
-    splits = {leaf: _best_split(histogram[:, :, leaf], settings) for leaf in divisible}
-    room = settings.max_leaves - np.count_nonzero(totals[0])
+    divisible = np.flatnonzero(totals[0] >= 2 * settings.min_leaf_rows).tolist()
+    splits = {leaf: _best_split(histogram[:, :, leaf], sapling.features, settings) for leaf in divisible}
+    gaining = sorted((leaf for leaf in splits if splits[leaf].gain > 0), key=lambda leaf: -splits[leaf].gain)
+    chosen = gaining[: settings.max_leaves - np.count_nonzero(totals[0])]
 
     # A leaf that is not split hands all its rows to its left child.
-    leaves = totals.shape[1]
-    columns, thresholds, left = np.zeros(leaves, int), np.full(leaves, BINS - 1, np.uint8), totals.copy()
-    for leaf in sorted(splits, key=lambda leaf: -splits[leaf][0])[:room]:
-        gain, place, missing_right, threshold, left_totals = splits[leaf]
-        if gain > 0:
-            columns[leaf] = sapling.features[place] + missing_right * len(FEATURES)
-            thresholds[leaf], left[:, leaf] = threshold, left_totals
-
+    left = totals.copy()
+    for leaf in chosen:
+        left[:, leaf] = splits[leaf].left_totals
     children = np.stack([left, totals - left], axis=2).reshape(2, -1)
-    tree = sapling.tree
+    level = [(leaf, splits[leaf].column, splits[leaf].threshold) for leaf in chosen]
     values = settings.learning_rate * _mean(children, settings)
-    return sapling._replace(tree=Tree((*tree.columns, columns), (*tree.thresholds, thresholds), values))
+    return sapling._replace(tree=Tree([*sapling.tree.levels, level], values))

@@ -34,7 +34,8 @@ def train_from_channels(
     """Train with -1 meaning missing. The validation channel is only scored; it never influences the fit."""
     train, valid = (decode_missing(read_channel(spark, folder)) for folder in (train_folder, validation_folder))
     fit = fit_boosted(train, settings)
-    artifact = Artifact(fit.model, scorecard(fit, compare_models({"boosted": fit.model, **fit_baselines(train)}, valid)))
+    comparison = compare_models({"boosted": fit.model, **fit_baselines(train)}, valid)
+    artifact = Artifact(fit.model, scorecard(fit, comparison))
     _log_scores(artifact.card)
     save_artifact(spark, artifact, model_folder)
     return artifact

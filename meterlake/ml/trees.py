@@ -33,27 +33,30 @@ def split_columns(bins: np.ndarray) -> np.ndarray:
 
 
 class Tree(NamedTuple):
-    """A tree by levels. Node ``n`` sends a row to ``2n + 1`` if its column exceeds its threshold, else ``2n``."""
+    """The ``(node, column, threshold)`` splits of each level, and the values of the nodes below the last.
 
-    columns: tuple[np.ndarray, ...]
-    thresholds: tuple[np.ndarray, ...]
+    Node ``n`` sends a row to ``2n + 1`` if it is split and the column exceeds the threshold, else to ``2n``.
+    """
+
+    levels: Sequence[Sequence[tuple[int, int, int]]]
     values: np.ndarray
 
-    def leaves(self, candidates: np.ndarray) -> np.ndarray:
-        """The node on the last level that each row of :func:`split_columns` arrives at."""
-        rows = np.arange(candidates.shape[1])
-        nodes = np.zeros_like(rows)
-        for column, threshold in zip(self.columns, self.thresholds):
-            cells = candidates.take((column * len(rows)).take(nodes) + rows)
-            nodes = nodes + nodes + (cells > threshold.take(nodes))
-        return nodes
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The final node of each row of :func:`split_columns`."""
+        nodes = np.zeros(columns.shape[1], np.min_scalar_type(len(self.values) - 1))
+        for splits in self.levels:
+            goes_right = np.zeros(len(nodes), bool)
+            for node, column, threshold in splits:
+                goes_right |= (nodes == node) & (columns[column] > threshold)
+            nodes = nodes + nodes + goes_right.view(np.uint8)
+        return nodes.astype(np.intp)
 
 
-def sum_of_trees(trees: Iterable[Tree], candidates: np.ndarray) -> np.ndarray:
+def sum_of_trees(trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:
     """What the trees together add to the prediction of each row."""
-    total = np.zeros(candidates.shape[1])
+    total = np.zeros(columns.shape[1])
     for tree in trees:
-        total += tree.values.take(tree.leaves(candidates))
+        total += tree.values.take(tree.leaves(columns))
     return total
 
 
@@ -124,11 +127,11 @@ def total_blocks(
     errors = np.zeros((2, 2))
     histograms = [np.zeros(sapling.histogram_shape, np.float32) for sapling in saplings]
     for block in _blocks(batches):
-        candidates = split_columns(block.bins)
-        residuals = block.residuals - sum_of_trees(finished, candidates)
+        columns = split_columns(block.bins)
+        residuals = block.residuals - sum_of_trees(finished, columns)
         errors += [np.bincount(block.held, loss(residuals), 2) for loss in (np.abs, np.square)]
         for sapling, histogram in zip(saplings, histograms):
-            leaves = sapling.tree.leaves(candidates)
+            leaves = sapling.tree.leaves(columns)
             _count(histogram, block, sapling, leaves, residuals)
             residuals -= sapling.tree.values.take(leaves)
     yield _as_row({"errors": errors, "histograms": np.concatenate(histograms, axis=None)})

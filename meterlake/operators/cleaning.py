@@ -62,8 +62,9 @@ def clean_trips(raw: DataFrame, period: Period = STUDY.period) -> DataFrame:
 
     It takes the Parquet table, the CSV feed or a stream. A value too large for its type becomes null.
     """
-    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in CLEAN_TRIP_COLUMNS.items()]
-    return real_trips(raw, period).select(*typed)
+    trips = real_trips(raw, period).select(*CLEAN_TRIP_COLUMNS)
+    retyped = [name for name, kind in trips.dtypes if kind != CLEAN_TRIP_COLUMNS[name]]
+    return trips.withColumns({name: F.col(name).try_cast(CLEAN_TRIP_COLUMNS[name]) for name in retyped})
 
 
 def modelling_population(clean: DataFrame) -> DataFrame:

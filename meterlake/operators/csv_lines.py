@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import DECIMAL, INTEGER, typed_cell, whole, whole_number_cell
-from meterlake.operators.sizing import MAX_BROADCAST_ROWS
+from meterlake.operators.sizing import broadcast_if_small
+
+MAX_EXTRACT_LINES = 200_000
 
 _CELL_CLASSES = ("empty_cells", "integer_cells", "decimal_cells", "text_cells")
 
@@ -57,9 +59,9 @@ def rejection_counts(converted: DataFrame) -> DataFrame:
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
-    """The lines that differ from line 1 of their file. Adaptive execution picks the join by size."""
+    """The lines that differ from line 1 of their file."""
     headers = lines.where(F.col("line_no") == 1).select("file_name", "line_text")
-    return lines.join(headers, ["file_name", "line_text"], "left_anti")
+    return lines.join(broadcast_if_small(headers), ["file_name", "line_text"], "left_anti")
 
 
 def _cell_class(cell: Column) -> Column:
@@ -105,8 +107,8 @@ def first_lines(lines: DataFrame, count: int) -> DataFrame:
     Lines are counted in blocks first. Only the blocks that reach into the extract are sorted, so the work of
     the last task does not grow with the number of input partitions.
     """
-    if count > MAX_BROADCAST_ROWS:
-        raise ValueError(f"an extract holds at most {MAX_BROADCAST_ROWS} lines")
+    if count > MAX_EXTRACT_LINES:
+        raise ValueError(f"an extract holds at most {MAX_EXTRACT_LINES} lines")
     blocked = data_lines(lines).withColumn("block", F.floor(F.col("line_no") / max(count, 1)))
     lines_before = F.sum("count").over(Window.orderBy("file_name", "block")) - F.col("count")
     leading = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import BYTES_PER_MB, BYTES_PER_TB
 from meterlake.operators.summaries import stack
-from meterlake.sources.parquet_files import footer_bytes, parse_footer
+from meterlake.sources.parquet_files import footer_bytes, footer_column_bytes
 
 # Dollars that a pay-per-scan query service charges.
 PRICE_PER_TB_SCANNED = 5.0
@@ -20,10 +20,7 @@ def whole_file_bytes(files: DataFrame) -> DataFrame:
 
 def column_bytes(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``bytes_scanned`` of each Parquet file: the compressed size that its footer records for ``columns``."""
-    needed = F.filter("footer.columns", lambda column: column["name"].isin(*columns))
-    total = F.aggregate(needed["bytes"], F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
-    footers = files.select(parse_footer(footer_bytes(F.col("content"))).alias("footer"))
-    return footers.select(total.alias("bytes_scanned"))
+    return files.select(footer_column_bytes(footer_bytes(F.col("content")), columns).alias("bytes_scanned"))
 
 
 def _times_less_than_csv(label: str, size: str) -> Column:

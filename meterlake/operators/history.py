@@ -119,5 +119,6 @@ def _stitch(
         wider = edges.withColumn(SLICE, F.floor(F.col(SLICE) / merged))
         edges = _stitch(wider, key, edge_order, columns, slices // merged + 1, max_rows, level + 1)
 
+    # Both branches sort by all columns, so neither is pruned and they read the same shuffle.
     kept = [*sliced.columns, *columns]
     return marked.where(~is_first).select(*kept).union(edges.where(is_first).select(*kept))

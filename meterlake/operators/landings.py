@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.entries import has_name
 from meterlake.functions.numbers import BYTES_PER_MB
 from meterlake.functions.text import json_members, typed_cell, url_decoded
-from meterlake.sources.parquet_files import footer_bytes, parse_footer
+from meterlake.operators.alarms import ERROR_MARK
+from meterlake.sources.parquet_files import footer_bytes, footer_counts, footer_types
 
 FOOTER_COUNTS = ("row_count", "column_count", "row_groups")
 
@@ -59,7 +60,7 @@ def with_footer(files: DataFrame) -> DataFrame:
             "content": F.when(is_parquet(), footer_bytes(F.col("content"))),
         }
     )
-    return tails.withColumn("footer", parse_footer(F.col("content"))).drop("content")
+    return tails.withColumn("footer", footer_counts(F.col("content"))).drop("content")
 
 
 def with_verdict(files: DataFrame) -> DataFrame:
@@ -68,15 +69,16 @@ def with_verdict(files: DataFrame) -> DataFrame:
     The status is SKIP for other formats, LANDED for a readable footer, and ERROR for a corrupt or absent file.
     """
     status = (
-        F.when(~is_parquet(), "SKIP").when(F.col("footer.row_count").isNotNull(), "LANDED").otherwise("ERROR")
+        F.when(~is_parquet(), "SKIP").when(F.col("footer.value").isNotNull(), "LANDED").otherwise("ERROR")
     )
-    counts = [F.col(f"footer.{name}") for name in FOOTER_COUNTS]
+    counts = [F.col(f"footer.value.{name}") for name in FOOTER_COUNTS]
     # Brackets are replaced so that no file name can pass for the error mark.
     key = F.translate("object_key", "[]", "()")
+    reason = F.coalesce("footer.error", F.lit("no such file"))
     message = (
         F.when(status == "SKIP", F.format_string("[INFO] skipped %s: not a Parquet file", key))
         .when(status == "LANDED", F.format_string("[INFO] %s has %d rows, %d columns, %d row groups", key, *counts))
-        .otherwise(F.format_string("[ERROR] cannot read %s: %s", key, F.coalesce("footer.error", F.lit("no such file"))))
+        .otherwise(F.format_string(f"{ERROR_MARK} cannot read %s: %s", key, reason))
     )
     return files.select("*", status.alias("status"), *counts, message.alias("message")).drop("footer")
 
@@ -84,7 +86,7 @@ def with_verdict(files: DataFrame) -> DataFrame:
 def schema_drift(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """How many readable Parquet files store each column with each type, or lack a declared column."""
     stored = F.transform(
-        "footer.columns",
+        footer_types(footer_bytes(F.col("content"))),
         lambda column: F.struct(F.lower(column["name"]).alias("column_name"), column["type"].alias("found_type")),
     )
     lacking = F.transform(
@@ -100,7 +102,7 @@ def schema_drift(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
         .otherwise("type_differs")
     )
     return (
-        with_footer(files.where(is_parquet()))
+        files.where(is_parquet())
         .select(stored.alias("stored"))
         .select(F.inline(F.array_union("stored", lacking)))
         .groupBy("column_name", "found_type")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from meterlake.session import checkpointed
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_CELL = 16
 
 
 class GroupSizes(NamedTuple):
@@ -24,10 +26,12 @@ def group_sizes(rows: DataFrame, *keys: Column | str) -> GroupSizes:
     return GroupSizes(*(value or 0 for value in measured))
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a lookup table of fixed-width columns once, and mark it for broadcast if it proves small.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup table of numbers and texts once, and mark it for broadcast if it proves small.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
     stored = checkpointed(lookup)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_CELL * len(lookup.columns)).cast("bigint"))
+    return F.broadcast(stored) if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else stored

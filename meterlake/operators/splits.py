@@ -28,12 +28,12 @@ def with_split(trips: DataFrame, valid_from: datetime = STUDY.valid_from) -> Dat
     return trips.withColumn("split", F.when(F.col(PICKUP) < wall_clock(valid_from), "train").otherwise("valid"))
 
 
-def training_channel() -> Column:
-    """A row's channel when the whole ``valid`` split serves for validation."""
-    return F.when(is_train(), "train").when(is_valid(), "validation")
+def training_channels() -> dict[str, Column]:
+    """The rows of each channel when the whole ``valid`` split serves for validation."""
+    return dict(zip(TRAINING_CHANNELS, [is_train(), is_valid()], strict=True))
 
 
-def holdout_channel(test_from: datetime = STUDY.test_from) -> Column:
-    """A row's channel when the end of the ``valid`` split is kept untouched for the final test."""
+def holdout_channels(test_from: datetime = STUDY.test_from) -> dict[str, Column]:
+    """The rows of each channel when the end of the ``valid`` split is kept untouched for the final test."""
     is_late = F.col(PICKUP) >= wall_clock(test_from)
-    return F.when(is_train(), "train").when(is_valid() & ~is_late, "validation").when(is_valid() & is_late, "test")
+    return dict(zip(HOLDOUT_CHANNELS, [is_train(), is_valid() & ~is_late, is_valid() & is_late], strict=True))

@@ -8,7 +8,7 @@ from meterlake.periods import REPORT_MONTH, Period
 from meterlake.schemas import CSV_TRIP_COLUMNS, PICKUP, TRIP_COLUMNS
 from meterlake.sources.csv_files import export_csv, read_export, register_csv_table, write_line_files
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import read_table, table_path
+from meterlake.sources.tables import read_spread, read_table, table_path
 
 
 def csv_table_read(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def csv_table_read(spark: SparkSession, data_dir: str, *, lake_root: str | None
 
 def csv_to_parquet_convert(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Convert the CSV feed to typed Parquet. Lines that would lose a value are kept aside with the reason."""
-    parsed = csv_lines.convert_lines(read_table(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
+    parsed = csv_lines.convert_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
     text = F.when(F.col("rejected_because").isNotNull(), F.col("line_text"))
     accepted, _ = Lake(spark, lake_root).publish_screened("processed/trip_feed", parsed.withColumn("line_text", text))
     return accepted.select(*CSV_TRIP_COLUMNS)
@@ -33,13 +33,13 @@ def csv_to_parquet_convert(spark: SparkSession, data_dir: str, *, lake_root: str
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender of each CSV file why lines cannot be converted, how many, and where the first one is."""
-    parsed = csv_lines.convert_lines(read_table(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
+    parsed = csv_lines.convert_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
     return csv_lines.rejection_counts(parsed)
 
 
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the CSV feed's column types from all its cells and compare them with the declared ones."""
-    return csv_lines.infer_types(read_table(spark, data_dir, "trip_csv_lines"), TRIP_COLUMNS)
+    return csv_lines.infer_types(read_spread(spark, data_dir, "trip_csv_lines"), TRIP_COLUMNS)
 
 
 def first_lines_in_file_order(spark: SparkSession, data_dir: str, *, lines: int = 20_000) -> DataFrame:

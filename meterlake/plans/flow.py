@@ -12,7 +12,7 @@ from meterlake.ml.settings import PRESETS, BoostingSettings
 from meterlake.ml.trainers import train_from_channels
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.features import build_features
-from meterlake.operators.splits import HOLDOUT_CHANNELS, TRAINING_CHANNELS, holdout_channel, training_channel
+from meterlake.operators.splits import holdout_channels, training_channels
 from meterlake.periods import STUDY, StudyDates
 from meterlake.schemas import CLEAN_TRIP_COLUMNS, FEATURE_TABLE_COLUMNS
 from meterlake.sources.catalog import TableLayout, register_table, write_table
@@ -109,15 +109,15 @@ class TripFlow:
     def channels(self) -> str:
         """The folder of the ``train`` and ``validation`` channels."""
         return self.lake.dataset("features/channels").ensure(
-            lambda folder: write_channels(self.features.rows, folder, training_channel(), TRAINING_CHANNELS),
+            lambda folder: write_channels(self.features.rows, folder, training_channels()),
             self.features.origin,
         )
 
     def holdout_channels(self, relative: str = "features/holdout_channels") -> str:
         """The folder of the compact ``train``, ``validation`` and ``test`` channels."""
-        channel = holdout_channel(self._dates.test_from)
+        channels = holdout_channels(self._dates.test_from)
         return self.lake.dataset(relative).ensure(
-            lambda folder: write_channels(self.features.rows, folder, channel, HOLDOUT_CHANNELS, compact=True),
+            lambda folder: write_channels(self.features.rows, folder, channels, compact=True),
             f"{self.features.origin}; test from {self._dates.test_from}",
         )
 

@@ -6,7 +6,7 @@ from meterlake.operators import landings
 from meterlake.schemas import TRIP_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.parquet_files import decode_files
-from meterlake.sources.tables import read_table
+from meterlake.sources.tables import read_spread, read_table
 
 TRIP_FOLDER = "raw/yellow/"
 
@@ -18,17 +18,17 @@ def landing_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_footer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report size, rows, columns and row groups of every uploaded file, and which ones are corrupt."""
-    files = read_table(spark, data_dir, "landed_files").select("object_key", "content")
+    files = read_spread(spark, data_dir, "landed_files").select("object_key", "content")
     return landings.with_verdict(landings.with_footer(files))
 
 
 def parquet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the columns and types of the uploaded Parquet files depart from the declared trip schema."""
-    return landings.schema_drift(read_table(spark, data_dir, "landed_files"), TRIP_COLUMNS)
+    return landings.schema_drift(read_spread(spark, data_dir, "landed_files"), TRIP_COLUMNS)
 
 
 def _take_in(spark: SparkSession, data_dir: str, lake_root: str | None, prefix: str) -> tuple[DataFrame, DataFrame]:
-    files = landings.table_files(read_table(spark, data_dir, "landed_files"), prefix)
+    files = landings.table_files(read_spread(spark, data_dir, "landed_files"), prefix)
     return Lake(spark, lake_root).publish_screened("processed/landed_trips", decode_files(files, TRIP_COLUMNS))
 
 

@@ -14,7 +14,7 @@ from meterlake.sources.csv_files import export_csv, read_export
 from meterlake.sources.lake import Lake
 from meterlake.sources.listing import data_files
 from meterlake.sources.monthly_table import select_period
-from meterlake.sources.tables import read_table
+from meterlake.sources.tables import read_spread, read_table
 
 
 def trips_clean_build(
@@ -51,10 +51,12 @@ def month_partition_reload(
     """Replace one month of the partitioned table with the CSV feed's trips and report every partition."""
     flow = TripFlow(spark, data_dir, lake_root, dates)
     table = flow.monthly_table(flow.cleaned, buckets=None)
-    delivery = parse_lines(read_table(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
+    delivery = parse_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
+    # Stored first: the cleaning filter would otherwise be pushed into the parsing and repeat it per rule.
     staged = flow.lake.publish_rows("processed/trip_deliveries", delivery)
     table.replace_month(clean_trips(staged, dates.period), month.start.year, month.start.month)
-    return table.read().groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fare_total"))
+    months = table.read().groupBy(*MONTH_COLUMNS)
+    return months.agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fare_total"))
 
 
 def _clean_as_csv(flow: TripFlow) -> str:
@@ -79,7 +81,8 @@ def tips_by_layout(
         "partitioned_by_time": select_period(by_month, month),
         "partitioned_by_keys": by_month.where(month.month_partitions()),
     }
-    return tips_per_payment_type(stack("layout", {name: rows.select("payment_type", TARGET) for name, rows in layouts.items()}), by=["layout"])
+    selected = stack("layout", {name: rows.select("payment_type", TARGET) for name, rows in layouts.items()})
+    return tips_per_payment_type(selected, by=["layout"])
 
 
 def scan_bytes_by_layout(
@@ -96,7 +99,7 @@ def scan_bytes_by_layout(
     ``partitioned_unpruned`` shows the trap: a filter on the pickup time alone opens every month.
     """
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    by_month = data_files(spark, flow.monthly_table(flow.clean, buckets=None).folder, partitioned=True)
+    by_month = data_files(spark, flow.monthly_table(flow.clean, buckets=None).folder, MONTH_COLUMNS)
     one_month = by_month.where(month.month_partitions())
     answer = ["payment_type", TARGET]
     scans = {
@@ -116,7 +119,9 @@ def format_size_comparison(
     lake = Lake(spark, lake_root)
     trips = read_table(spark, data_dir, "yellow_trips").where(period.contains(PICKUP))
     as_csv = lake.dataset("outputs/format_sizes/csv").publish(lambda folder: export_csv(trips, folder))
-    as_parquet = lake.dataset("outputs/format_sizes/parquet").publish(trips.write.option("compression", "snappy").parquet)
+    as_parquet = lake.dataset("outputs/format_sizes/parquet").publish(
+        lambda folder: trips.write.parquet(folder, compression="snappy")
+    )
     copies = {
         "csv": (read_export(spark, as_csv, TRIP_COLUMNS), data_files(spark, as_csv)),
         "parquet": (spark.read.schema(trips.schema).parquet(as_parquet), data_files(spark, as_parquet)),

@@ -1,6 +1,6 @@
 """Channels: the headerless, all-numeric CSV folders that trainers read. The target comes first."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from meterlake.sources.storage import Storage
 # How channels and CSV requests spell a missing value.
 MISSING = -1.0
 
+_COMPACT_DIGITS = 6
+_SHORT_COLUMNS = ("pickup_hour", "pickup_dow", "is_weekend", "is_rush_hour")
+
 
 def encode_missing(rows: DataFrame, columns: Sequence[str] = CHANNEL_COLUMNS) -> DataFrame:
     """Turn ``columns`` into doubles with -1 in place of null and NaN."""
@@ -23,25 +26,27 @@ def decode_missing(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFr
     return rows.withColumns({name: F.when(F.col(name) != MISSING, F.col(name)) for name in columns})
 
 
-def write_channels(
-    features: DataFrame, root: str, channel: Column, names: Sequence[str], compact: bool = False
-) -> None:
-    """Write every row of the feature table to the folder ``<root>/<channel>``.
+def _compact(cells: DataFrame) -> DataFrame:
+    names = [name for name in CHANNEL_COLUMNS if name not in _SHORT_COLUMNS]
+    narrowed = {name: F.col(name).cast("float").cast("double") for name in names}
+    return cells.withColumns({name: significant_digits(cell, _COMPACT_DIGITS) for name, cell in narrowed.items()})
+
+
+def write_channels(features: DataFrame, root: str, channels: Mapping[str, Column], compact: bool = False) -> None:
+    """Write the rows of the feature table that meet each channel's condition to ``<root>/<channel>``.
 
-    Nothing is written if a folder already holds files or a row's ``channel`` is not among ``names``.
-    With ``compact``, cells are 32-bit floats of six significant digits, which halves the files.
+    Nothing is written if a folder already holds files, or unless every row belongs to exactly one channel.
+    With ``compact``, cells are 32-bit floats of six significant digits.
     """
     storage = Storage(features.sparkSession)
-    if taken := [name for name in names if storage.holds_files(f"{root}/{name}")]:
+    if taken := [name for name in channels if storage.holds_files(f"{root}/{name}")]:
         raise FileExistsError(f"{root} already holds files for: {', '.join(taken)}")
-    if not features.where(channel.isNull() | ~channel.isin(*names)).isEmpty():
-        raise ValueError(f"some rows belong to none of the channels {', '.join(names)}")
-    for name in names:
-        cells = encode_missing(features.where(channel == name).select(*CHANNEL_COLUMNS))
-        if compact:
-            narrowed = {column: F.col(column).cast("float").cast("double") for column in CHANNEL_COLUMNS}
-            cells = cells.withColumns({column: significant_digits(cell, 6) for column, cell in narrowed.items()})
-        cells.write.csv(f"{root}/{name}", mode="append", compression="none")
+    memberships = sum(F.when(belongs, 1).otherwise(0) for belongs in channels.values())
+    if strays := features.where(memberships != 1).count():
+        raise ValueError(f"{strays} rows belong to none of the channels {', '.join(channels)}, or to several")
+    for name, belongs in channels.items():
+        cells = encode_missing(features.where(belongs).select(*CHANNEL_COLUMNS))
+        (_compact(cells) if compact else cells).write.csv(f"{root}/{name}", mode="append", compression="none")
 
 
 def read_channel(spark: SparkSession, folder: str, kind: str = "double") -> DataFrame:

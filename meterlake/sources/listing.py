@@ -1,13 +1,20 @@
 """The files of a folder tree as a table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.schemas import ddl
+
+_FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 
-def data_files(spark: SparkSession, folder: str, partitioned: bool = False) -> DataFrame:
+def data_files(spark: SparkSession, folder: str, partitions: Mapping[str, str] | None = None) -> DataFrame:
     """``object_key``, ``size_bytes`` and ``content`` of every non-empty file but markers and checksums.
 
-    Files are opened only if ``content`` is used. With ``partitioned``, folder names like ``month=1`` become
-    columns, and a filter on them skips whole folders.
+    Files are opened only if ``content`` is used. ``partitions`` declares the columns that folder names like
+    ``month=1`` stand for; a filter on them skips whole folders.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", not partitioned).load(folder)
+    reader = spark.read.format("binaryFile").schema(ddl({**_FILE_COLUMNS, **(partitions or {})}))
+    files = reader.load(folder, recursiveFileLookup=not partitions)
     return files.where("length > 0").withColumnsRenamed({"path": "object_key", "length": "size_bytes"})

@@ -5,7 +5,9 @@ spreads the files over its tasks, and each task opens its share with Arrow.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,10 +23,7 @@ from meterlake.schemas import ddl
 # Sent to the tasks by value, this module needs no install on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FOOTER = (
-    "row_count bigint, column_count int, row_groups int, "
-    "columns array<struct<name string, type string, bytes bigint>>, error string"
-)
+_COUNTS = "struct<row_count bigint, column_count int, row_groups int>"
 _UNREADABLE = (pa.ArrowException, OSError, ValueError)
 _FILES_PER_OUTPUT_BATCH = 256
 _ROWS_PER_OUTPUT_BATCH = 65_536
@@ -43,37 +42,32 @@ def _spark_types(metadata: pq.FileMetaData) -> list[tuple[str, str]]:
     return found
 
 
-def _describe(read_metadata: Callable[[], pq.FileMetaData]) -> dict:
-    try:
-        metadata = read_metadata()
-        columns = _spark_types(metadata)
-    except _UNREADABLE as problem:
-        return {"error": str(problem) or type(problem).__name__}
-    stored: dict[str, int] = {}
-    for group in map(metadata.row_group, range(metadata.num_row_groups)):
-        for chunk in map(group.column, range(group.num_columns)):
-            name = chunk.path_in_schema.split(".")[0]
-            stored[name] = stored.get(name, 0) + chunk.total_compressed_size
-    return {
-        "row_count": metadata.num_rows,
-        "column_count": metadata.num_columns,
-        "row_groups": metadata.num_row_groups,
-        "columns": [{"name": name, "type": kind, "bytes": stored.get(name, 0)} for name, kind in columns],
-    }
+def _counts(metadata: pq.FileMetaData) -> tuple[int, int, int]:
+    return metadata.num_rows, metadata.num_columns, metadata.num_row_groups
 
 
-def _footer_column(source: Column, read_metadata: Callable[[object], pq.FileMetaData]) -> Column:
-    footer_type = StructType.fromDDL(_FOOTER)
-    arrow_type = to_arrow_type(footer_type)
+def _from_tail(tail: bytes) -> pq.FileMetaData:
+    return pq.read_metadata(pa.BufferReader(tail))
 
-    @F.arrow_udf(footer_type)
-    def footers(sources: pa.Array) -> pa.Array:
-        described = [
-            None if item is None else _describe(lambda: read_metadata(item)) for item in sources.to_pylist()
-        ]
-        return pa.array(described, arrow_type)
 
-    return footers(source)
+def _footer_column(
+    source: Column, kind: str, extract: Callable[[pq.FileMetaData], Any], read: Callable = _from_tail
+) -> Column:
+    """A struct of the ``value`` that ``extract`` takes from each footer, or else the ``error``. Null stays null."""
+    outcome = StructType.fromDDL(f"value {kind}, error string")
+    arrow_type = to_arrow_type(outcome)
+
+    def attempt(item: Any) -> tuple:
+        try:
+            return extract(read(item)), None
+        except _UNREADABLE as problem:
+            return None, str(problem) or type(problem).__name__
+
+    @F.arrow_udf(outcome)
+    def read_footers(sources: pa.Array) -> pa.Array:
+        return pa.array([attempt(item.as_py()) if item.is_valid else None for item in sources], arrow_type)
+
+    return read_footers(source)
 
 
 def footer_bytes(content: Column) -> Column:
@@ -87,14 +81,30 @@ def footer_bytes(content: Column) -> Column:
     return F.substring(content, -size, size)
 
 
-def parse_footer(tail: Column) -> Column:
-    """Counts and ``columns`` recorded in :func:`footer_bytes`, or else an ``error``. Null stays null."""
-    return _footer_column(tail, lambda data: pq.read_metadata(pa.BufferReader(data)))
+def footer_counts(tail: Column) -> Column:
+    """The rows, leaf columns and row groups recorded in :func:`footer_bytes` as ``value``, or an ``error``."""
+    return _footer_column(tail, _COUNTS, _counts)
+
+
+def footer_types(tail: Column) -> Column:
+    """The ``name`` and Spark ``type`` of each column recorded in :func:`footer_bytes`; null if unreadable."""
+    return _footer_column(tail, "array<struct<name string, type string>>", _spark_types)["value"]
+
+
+def footer_column_bytes(tail: Column, columns: Collection[str]) -> Column:
+    """The compressed size of ``columns`` recorded in :func:`footer_bytes`; null if unreadable."""
+
+    def stored_size(metadata: pq.FileMetaData) -> int:
+        groups = map(metadata.row_group, range(metadata.num_row_groups))
+        chunks = (group.column(index) for group in groups for index in range(group.num_columns))
+        return sum(chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
+
+    return _footer_column(tail, "bigint", stored_size)["value"]
 
 
-def fetch_footer(root: str, key: Column) -> Column:
-    """Like :func:`parse_footer` for the stored file ``<root>/<key>``, of which only the tail is fetched."""
-    system, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+def fetch_footer_counts(root: str, key: Column) -> Column:
+    """Like :func:`footer_counts` for the stored file ``<root>/<key>``, of which only the tail is fetched."""
+    system, base = pyarrow.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
 
     def read_metadata(relative: str) -> pq.FileMetaData:
         if ".." in relative.split("/"):
@@ -102,7 +112,7 @@ def fetch_footer(root: str, key: Column) -> Column:
         with system.open_input_file(f"{base}/{relative}") as file:
             return pq.read_metadata(file)
 
-    return _footer_column(key, read_metadata)
+    return _footer_column(key, _COUNTS, _counts, read_metadata)
 
 
 def _conforming_columns(content: bytes, declared: Mapping[str, str]) -> tuple[int, dict[str, pa.ChunkedArray]]:
@@ -121,8 +131,9 @@ def _conforming_columns(content: bytes, declared: Mapping[str, str]) -> tuple[in
 
 
 def _padded(schema: pa.Schema, key: str, rows: int, columns: Mapping[str, object]) -> pa.Table:
-    columns = {"object_key": pa.repeat(key, rows), **columns}
-    return pa.table([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema=schema)
+    given = {"object_key": pa.repeat(key, rows), **columns}
+    arrays = [given[field.name] if field.name in given else pa.nulls(rows, field.type) for field in schema]
+    return pa.Table.from_arrays(arrays, schema=schema)
 
 
 def decode_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:

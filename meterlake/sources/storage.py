@@ -51,6 +51,11 @@ class Storage:
         system, location = self._locate(folder)
         return system.exists(location) and system.getContentSummary(location).getFileCount() > 0
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files of a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when files at ``path`` are added, removed or resized, or it is rewritten."""
         system, location = self._locate(path)

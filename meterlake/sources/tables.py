@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.schemas import INPUT_TABLES, TRIP_COLUMNS
 from meterlake.sources.catalog import TableLayout, register_table
 from meterlake.sources.lake import Lake
-from meterlake.sources.storage import glob_escape
+from meterlake.sources.storage import Storage, glob_escape
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+_MIN_TASK_BYTES = 128 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
@@ -22,6 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for jobs that work hard on every row, such as parsing text or opening files.
+
+    A scan cannot divide a row group, so a table of a few of them would leave most cores idle. Such a table
+    is dealt out; one that is large enough to occupy all cores is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Storage(spark).size(table_path(data_dir, name))
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of an input table as they arrive. A backlog is worked off in bounded batches."""
     bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.alarms import is_error
 from meterlake.operators.landings import announced_files, is_parquet, with_verdict
-from meterlake.sources.parquet_files import fetch_footer, footer_bytes, parse_footer
+from meterlake.sources.parquet_files import fetch_footer_counts, footer_bytes, footer_counts
 from meterlake.streaming.logs import error_alarm
 from meterlake.streaming.runner import StreamJob
 from meterlake.streaming.tables import AppendTable
@@ -28,7 +28,7 @@ def footers_in_table(files: Callable[[], DataFrame]) -> FooterLookup:
 
     def lookup(keys: DataFrame) -> DataFrame:
         tails = files().where(is_parquet()).select("object_key", footer_bytes(F.col("content")).alias("tail"))
-        return keys.join(tails, "object_key").select("object_key", parse_footer(F.col("tail")).alias("footer"))
+        return keys.join(tails, "object_key").select("object_key", footer_counts(F.col("tail")).alias("footer"))
 
     return lookup
 
@@ -39,7 +39,7 @@ def footers_on_storage(root: str) -> FooterLookup:
     def lookup(keys: DataFrame) -> DataFrame:
         # Keys are tiny but each costs a round trip, so they are spread wider than their size suggests.
         spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
-        return spread.withColumn("footer", fetch_footer(root, F.col("object_key")))
+        return spread.withColumn("footer", fetch_footer_counts(root, F.col("object_key")))
 
     return lookup
 

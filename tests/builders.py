@@ -70,7 +70,8 @@ def parquet_file(rows_per_group: int | None = None, **columns: pa.Array) -> byte
 
 def notification(*keys: str | None) -> str:
     """The body of an upload notification with one record per URL-encoded key."""
-    return json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key, "size": 5}}} for key in keys]})
+    records = [{"s3": {"bucket": {"name": "b"}, "object": {"key": key, "size": 5}}} for key in keys]
+    return json.dumps({"Records": records})
 
 
 def files_below(folder: Path | str) -> dict[Path, int]:

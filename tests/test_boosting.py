@@ -34,7 +34,8 @@ def _trips(rows: int, seed: int) -> pa.Table:
     columns["passenger_count"] = chance.choice([1, 2, 6, np.nan], rows)
     columns["zone_trips"] = np.full(rows, np.nan)
     rate = np.where(columns["pickup_hour"] > 20, 0.3, 0.15)
-    columns[TARGET] = rate * columns["fare_amount"] + 3 * ~(columns["passenger_count"] < 3) + chance.normal(0, 0.5, rows)
+    bonus = np.where(columns["passenger_count"] < 3, 0, 3)
+    columns[TARGET] = rate * columns["fare_amount"] + bonus + chance.normal(0, 0.5, rows)
     return pa.table({name: pa.array(columns[name], from_pandas=True) for name in CHANNEL_COLUMNS})
 
 
@@ -60,12 +61,14 @@ def test_the_chosen_split_is_the_best_of_all(seed):
         allowed = min(map(len, sides)) >= SETTINGS.min_leaf_rows
         return sum(side.sum() ** 2 / (len(side) + SETTINGS.l2_penalty) for side in sides) if allowed else 0
 
-    every_split = [np.where(row == 0, way, row > cut) for row in bins for cut in (0, 1, 2, 7, 255) for way in (False, True)]
-    chosen = deepen(plant(SETTINGS, chance), histogram[:, :, np.newaxis], SETTINGS).tree.leaves(trees.split_columns(bins))
+    every_split = [np.where(row == 0, way, row > cut) for row in bins for cut in set(row) for way in (False, True)]
+    stump = deepen(plant(SETTINGS, chance), histogram[:, :, np.newaxis], SETTINGS).tree
+    chosen = stump.leaves(trees.split_columns(bins))
     assert explained(chosen == 1) == pytest.approx(max(map(explained, every_split)))
 
 
-def test_leaf_values_and_curves_are_those_of_sequential_boosting(spark):
+def test_leaf_values_and_curves_are_those_of_sequential_boosting(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 6)
     train, holdout = _trips(2000, seed=2), _trips(500, seed=3)
     settings = replace(SETTINGS, max_rounds=15, patience=0, stop_metric="mae", l2_penalty=5.0)
     fit = boosting.fit_boosted(spark.createDataFrame(train), settings, holdout=spark.createDataFrame(holdout))
@@ -101,7 +104,8 @@ def test_it_is_as_accurate_as_mllib_on_unseen_rows(spark, fit):
 
 
 def test_missing_values_go_where_they_were_learned_or_with_the_majority(spark, fit):
-    rows = spark.createDataFrame(_trips(500, seed=5)).withColumns({"fare_amount": F.lit(40), "pickup_hour": F.lit(None)})
+    fixed = {"fare_amount": F.lit(40), "pickup_hour": F.lit(None)}
+    rows = spark.createDataFrame(_trips(500, seed=5)).withColumns(fixed)
     scored = predict(fit.model, rows).groupBy("passenger_count").agg(F.avg("predicted"))
     assert dict(scored.collect()) == pytest.approx({1: 6, 2: 6, 6: 9, None: 9}, abs=0.4)
 
@@ -147,8 +151,8 @@ def test_impossible_settings_are_refused(change):
 
 def test_donors_are_a_permutation_of_the_rows(spark):
     rows = _trips(5000, seed=11)
-    paired = with_donor(spark.createDataFrame(rows), repeats=2, seed=1).select("repeat", "fare_amount", "donor.fare_amount")
-    repeat, own, given = np.array(paired.collect()).T
+    paired = with_donor(spark.createDataFrame(rows), repeats=2, seed=1)
+    repeat, own, given = np.array(paired.select("repeat", "fare_amount", "donor.fare_amount").collect()).T
     for number in (0, 1):
         assert sorted(given[repeat == number]) == sorted(rows["fare_amount"].to_pylist())
     assert abs(np.corrcoef(own, given)[0, 1]) < 0.05

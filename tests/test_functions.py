@@ -30,7 +30,8 @@ def test_rounded_mean_equals_decimal_arithmetic(spark):
 
 def test_halves_go_away_from_zero(spark):
     values = [1.005, -1.005, 2.675, 0.0049999996, 1e300, inf, None]
-    assert evaluate(spark, "double", values, lambda x: numbers.rounded(x, 2)) == [1.01, -1.01, 2.68, 0, 1e300, inf, None]
+    found = evaluate(spark, "double", values, lambda x: numbers.rounded(x, 2))
+    assert found == [1.01, -1.01, 2.68, 0, 1e300, inf, None]
     assert evaluate(spark, "double", [1.005, -0.125, 0.004], numbers.cents) == [101, -13, 0]
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators.cleaning import clean_trips
-from meterlake.operators.splits import TRAINING_CHANNELS, training_channel
+from meterlake.operators.splits import training_channels
 from meterlake.periods import REPORT_MONTH
 from meterlake.plans import batch_scoring, csv_feed, experiments, housekeeping
 from meterlake.plans.flow import TripFlow
@@ -146,7 +146,7 @@ def test_every_csv_line_is_converted_rejected_or_skipped(spark, lake, awkward_di
 def test_channels_refuse_a_used_folder_and_an_unplaced_row(spark, tmp_path):
     def export(folder: str, *splits: str) -> None:
         features = frame(spark, ddl(FEATURE_TABLE_COLUMNS), [{"split": split} for split in splits])
-        channels.write_channels(features, str(tmp_path / folder), training_channel(), TRAINING_CHANNELS)
+        channels.write_channels(features, str(tmp_path / folder), training_channels())
 
     export("used", "train")
     assert channels.read_channel(spark, str(tmp_path / "used/train")).collect() == [(-1,) * 17]
@@ -186,7 +186,8 @@ def test_only_approved_jobs_get_an_approval_record(spark, lake, awkward_dir):
     records = spark.read.json(lake.dataset("outputs/gate/approvals").latest())
     columns = "job_name", "max_mae", "test_mae"
     assert ("on the bar", 1.3, 1.3) in records.select(*columns).collect()
-    assert_same_rows(records.where(F.col("approved_at_utc").endswith("Z")).select(*columns), decisions.where("approved").select(*columns))
+    stamped = records.where(F.col("approved_at_utc").endswith("Z"))
+    assert_same_rows(stamped.select(*columns), decisions.where("approved").select(*columns))
 
 
 def test_merging_the_cost_tag_again_changes_nothing(spark, lake, awkward_dir, tmp_path):

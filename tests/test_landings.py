@@ -108,7 +108,8 @@ def test_monitor_and_alarm(spark, awkward_dir, contents, tmp_path):
     for time, _, _, key, _, status, *_ in records:
         if status == "ERROR":
             failures[time.replace(second=0, microsecond=0)].append(key)
-    raised = [(minute, "ALARM", len(keys), min(keys)) for minute, keys in failures.items() if minute - step not in failures]
+    opening = {minute: keys for minute, keys in failures.items() if minute - step not in failures}
+    raised = [(minute, "ALARM", len(keys), min(keys)) for minute, keys in opening.items()]
     cleared = [(minute + step, "OK", 0, None) for minute in failures if minute + step not in failures]
     assert_same_rows(streams.bad_file_alarm_stream(spark, awkward_dir, lake_root=str(tmp_path)), raised + cleared)
 

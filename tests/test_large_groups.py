@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import history, quantiles, sampling
+from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.csv_lines import first_lines
+from meterlake.operators.features import build_features
 from meterlake.operators.ordering import SLICE, range_slices, top_per_group, with_position
 from meterlake.operators.sizing import broadcast_if_small, group_sizes
 from meterlake.session import session_settings
+from meterlake.sources.tables import read_table
 from tests.builders import at, frame, plan_of
 from tests.comparison import assert_same_rows
 
@@ -24,7 +27,7 @@ def _events(kind: str) -> list[tuple]:
     chance = random.Random(kind)
     span = 40 * 86_400 if kind == "spread over weeks" else 86_400
     rows = [
-        (chance.choice([1, 1, 2, None]), START + timedelta(seconds=chance.uniform(0, span)), float(chance.randint(0, 9)))
+        (chance.choice([1, 1, 2, None]), START + timedelta(seconds=chance.uniform(0, span)), chance.randint(0, 9) / 2)
         for _ in range(900)
     ]
     if kind == "crowded into an instant":
@@ -48,7 +51,12 @@ def _history_by_hand(rows: list[tuple], lookback: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("kind", "max_slice_rows"),
-    [("spread over weeks", 10_000), ("spread over weeks", 120), ("within a day", 200), ("crowded into an instant", 200)],
+    [
+        ("spread over weeks", 10_000),
+        ("spread over weeks", 120),
+        ("within a day", 200),
+        ("crowded into an instant", 200),
+    ],
 )
 def test_history_equals_a_walk_through_each_key(spark, kind, max_slice_rows):
     rows = _events(kind)
@@ -62,11 +70,14 @@ def test_history_equals_a_walk_through_each_key(spark, kind, max_slice_rows):
     assert_same_rows(found, _history_by_hand(rows, 5))
 
 
-def test_history_shuffles_the_rows_once(spark):
-    events = frame(spark, "key int, time timestamp_ntz, value double", _events("spread over weeks"))
-    found = history.with_history(events, "key", "time", {"previous": history.previous_value("value")})
-    found.collect()
-    assert "ReusedExchange" in plan_of(found)
+def test_the_feature_table_shuffles_the_trips_once(spark, small_dir):
+    features = build_features(clean_trips(read_table(spark, small_dir, "yellow_trips")))
+    features.collect()
+    final_plan = plan_of(features).split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
+    assert "ReusedExchange" in final_plan
+    assert "BroadcastHashJoin" in final_plan
+    assert "total_amount" not in final_plan
 
 
 def test_range_slices_divide_a_mass_of_copies(spark):
@@ -76,7 +87,8 @@ def test_range_slices_divide_a_mass_of_copies(spark):
 
 def test_positions_and_quantiles_hold_across_slices(spark):
     chance = random.Random(4)
-    rows = [(chance.choice(["hot", "hot", "hot", None, f"k{n % 40}"]), float(chance.randint(0, 300))) for n in range(3000)]
+    keys = [chance.choice(["hot", "hot", "hot", None, f"k{number % 40}"]) for number in range(3000)]
+    rows = [(key, float(chance.randint(0, 300))) for key in keys]
     groups = defaultdict(list)
     for key, value in sorted(rows, key=lambda row: row[1]):
         groups[key].append(value)
@@ -100,8 +112,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 def test_only_a_lookup_of_proven_size_is_broadcast(spark):
     rows, lookup = spark.range(100), spark.range(10)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in plan_of(rows.join(broadcast_if_small(lookup, max_rows=10), "id"))
-        assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, max_rows=9), "id"))
+        assert "Broadcast" in plan_of(rows.join(broadcast_if_small(lookup, max_bytes=160), "id"))
+        assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, max_bytes=159), "id"))
 
 
 def test_copies_get_draws_of_their_own(spark):

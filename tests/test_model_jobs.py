@@ -37,7 +37,8 @@ def run(spark, awkward_dir, lake):
 
 @pytest.fixture(scope="module")
 def tips(awkward_dir) -> dict[str, list[float]]:
-    return dict(run_sql(f"WITH {MODEL_TRIPS} SELECT split, list(tip_amount) FROM model_trips GROUP BY ALL", awkward_dir).fetchall())
+    statement = f"WITH {MODEL_TRIPS} SELECT split, list(tip_amount) FROM model_trips GROUP BY ALL"
+    return dict(run_sql(statement, awkward_dir).fetchall())
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def test_validation_lines_do_not_influence_the_fit_and_scores_are_logged(spark,
         caplog.clear()
         model, card = train_from_channels(spark, f"{root}/train", f"{root}/validation", str(tmp_path / "model"), BRIEF)
     assert model.to_document() == other.model.to_document()
-    lines = frame(spark, "log_lines", [(n, at("2024-04-01"), "log", "job", text) for n, text in enumerate(caplog.messages)])
+    lines = frame(spark, "log_lines", [(0, at("2024-04-01"), "log", "job", text) for text in caplog.messages])
     logged = {f"validation:{name}": value for name, value in card["scores"]["boosted"].items()}
     logged["baseline:mae"] = card["scores"]["baseline_rule"]["mae"]
     assert {row.metric: row.value for row in final_metrics(lines).collect()} == logged
@@ -108,11 +109,13 @@ def test_a_dry_run_builds_nothing(spark, awkward_dir, tmp_path):
 
 def test_batch_and_stream_give_the_same_replies(run, awkward_dir):
     as_json, as_csv = run(serving.json_requests_score), run(serving.csv_requests_score)
-    for replies, statement in ((as_json, serving_sql.JSON_REQUESTS_RULE_SCORE), (as_csv, serving_sql.CSV_REQUESTS_RULE_SCORE)):
+    valid_trips = serving_sql.JSON_REQUESTS_RULE_SCORE, serving_sql.CSV_REQUESTS_RULE_SCORE
+    for replies, statement in zip((as_json, as_csv), valid_trips, strict=True):
         sizes = run_sql(f"SELECT request_id, count(*) FROM ({statement}) GROUP BY ALL", awkward_dir).fetchall()
         assert_same_rows([(row.request_id, row.n) for row in replies if not row.error], sizes)
     expected = [(row.request_id, "json", row.status == 200, row.n, row.predicted_tip) for row in as_json]
-    expected += [(row.request_id, "csv", row.accepted, row.n, row.reply and list(map(float, row.reply.split()))) for row in as_csv]
+    for row in as_csv:
+        expected.append((row.request_id, "csv", row.accepted, row.n, row.reply and list(map(float, row.reply.split()))))
     assert_same_rows(run(streams.requests_score_stream), expected)
     assert all(len(tips) == n and min(tips) >= 0 for _, _, accepted, n, tips in expected if accepted)
 
@@ -131,7 +134,8 @@ def test_a_copied_model_predicts_the_same(run, tips):
 
 
 def test_training_on_samples(run):
-    results = {row.model: row for row in run(training.sampled_model_train, settings=BRIEF, train_rows=1200, valid_rows=600)}
+    rows = run(training.sampled_model_train, settings=BRIEF, train_rows=1200, valid_rows=600)
+    results = {row.model: row for row in rows}
     assert {(row.train_rows, row.valid_rows) for row in results.values()} == {(1200, 600)}
     assert results["boosted"].mae <= 0.85 * results["baseline_mean"].mae
     assert len(set(results["boosted"].top_features)) == 5
@@ -147,7 +151,8 @@ def test_subsampled_training_stops_on_the_curve_that_it_traces(run, trained, bas
     assert stopped.mae <= min(row.valid_mae for row in curve[: stopped.rounds_run]) <= useful_mae
 
     ranking = sorted(run(evaluation.model_comparison), key=lambda row: row.place)
-    errors = {name: scores[1] for name, scores in baselines.items()} | {"boosted": trained.mae, "subsampled": stopped.mae}
+    errors = {name: scores[1] for name, scores in baselines.items()}
+    errors |= {"boosted": trained.mae, "subsampled": stopped.mae}
     assert [(row.mae, row.model) for row in ranking] == sorted((mae, name) for name, mae in errors.items())
 
 
@@ -163,9 +168,13 @@ def test_the_sweep_records_its_runs_and_promotes_the_winner(spark, run, lake, tr
     assert max(row.mae for row in runs.values()) <= useful_mae
     (winner,) = [row for row in runs.values() if row.is_winner]
     assert (winner.mae, winner.preset) == min((row.mae, row.preset) for row in runs.values())
-    assert load_artifact(spark, lake.dataset("models/candidate").latest()).card["scores"]["boosted"]["mae"] == winner.mae
+    candidate = load_artifact(spark, lake.dataset("models/candidate").latest())
+    assert candidate.card["scores"]["boosted"]["mae"] == winner.mae
+
+    run(training.hyperparameter_sweep, presets=("default",))
     recorded = spark.read.parquet(lake.path("models/runs")).collect()
-    assert {row.preset: load_card(spark, row.artifact)["rounds"] for row in recorded} == {name: row.rounds for name, row in runs.items()}
+    kept = [(row.preset, load_card(spark, row.artifact)["rounds"]) for row in recorded]
+    assert_same_rows(kept, [(name, row.rounds) for name, row in runs.items()])
 
 
 def test_only_a_model_within_the_bar_is_published(spark, run, lake, awkward_dir, tips):

@@ -25,7 +25,8 @@ def test_preview_shows_rows_of_the_table(spark, small_dir):
 
 def test_samples_are_drawn_from_the_train_trips(spark, awkward_dir):
     columns = "tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, trip_distance, fare_amount, tip_amount"
-    train = run_sql(f"WITH {MODEL_TRIPS} SELECT {columns} FROM model_trips WHERE split = 'train'", awkward_dir).fetchall()
+    statement = f"WITH {MODEL_TRIPS} SELECT {columns} FROM model_trips WHERE split = 'train'"
+    train = run_sql(statement, awkward_dir).fetchall()
     drawn = feature_table.exact_sample(spark, awkward_dir).collect()
     small, large = ([row[1:] for row in drawn if row.sample_size == size] for size in (1000, 1_500_000))
     assert Counter(large) == Counter(train)
@@ -59,7 +60,8 @@ def test_approximate_latencies_are_near_their_ranks(spark, awkward_dir):
 
 
 def test_format_sizes_are_those_of_the_files(spark, awkward_dir, tmp_path):
-    sizes = {row.format: row for row in layouts.format_size_comparison(spark, awkward_dir, lake_root=str(tmp_path)).collect()}
+    report = layouts.format_size_comparison(spark, awkward_dir, lake_root=str(tmp_path))
+    sizes = {row.format: row for row in report.collect()}
     (trips,) = run_sql(f"SELECT count(*) FROM yellow_trips WHERE {JANUARY}", awkward_dir).fetchone()
     for name in ("csv", "parquet"):
         stored = [path.stat().st_size for path in files_below(tmp_path) if path.suffix == f".{name}"]
@@ -68,7 +70,8 @@ def test_format_sizes_are_those_of_the_files(spark, awkward_dir, tmp_path):
 
 
 def test_columns_and_partitions_each_cut_the_scan(spark, small_dir, tmp_path):
-    scans = {row.layout: row for row in layouts.scan_bytes_by_layout(spark, small_dir, lake_root=str(tmp_path)).collect()}
+    report = layouts.scan_bytes_by_layout(spark, small_dir, lake_root=str(tmp_path))
+    scans = {row.layout: row for row in report.collect()}
     scanned = {name: row.bytes_scanned for name, row in scans.items()}
     assert scanned["csv"] == sum(path.stat().st_size for path in files_below(tmp_path) if path.suffix == ".csv")
     assert scanned["csv"] > scanned["flat"] > scanned["partitioned_by_time"] > scanned["partitioned_by_keys"] > 0

@@ -97,7 +97,11 @@ def test_csv_replies_have_a_line_per_line(spark):
     parsed = parse_csv_requests(_requests(spark, "csv", [",,,10\r\n\r\n,,,-3\n,,,1e5", "1,x", ""]))
     assert_same_rows(
         csv_replies(score_requests(rule_of_thumb(), parsed)).withColumn("error", F.length("error") > 0),
-        [(0, True, 3, "2.0000\n0.0000\n20000.0000\n", None), (1, False, None, None, True), (2, False, None, None, True)],
+        [
+            (0, True, 3, "2.0000\n0.0000\n20000.0000\n", None),
+            (1, False, None, None, True),
+            (2, False, None, None, True),
+        ],
     )
 
 
@@ -110,7 +114,9 @@ def test_requests_are_shuffled_once_and_parsed_without_python(spark):
 
 def test_outcomes_account_for_every_request(spark, awkward_dir):
     outcomes = serving.request_outcomes(spark, awkward_dir).collect()
-    assert sum(row.requests for row in outcomes) == len({row["request_id"] for row in stored_rows(awkward_dir, "score_requests")})
-    for api, statement in (("json", serving_sql.JSON_REQUESTS_RULE_SCORE), ("csv", serving_sql.CSV_REQUESTS_RULE_SCORE)):
+    request_ids = {row["request_id"] for row in stored_rows(awkward_dir, "score_requests")}
+    assert sum(row.requests for row in outcomes) == len(request_ids)
+    valid_trips = {"json": serving_sql.JSON_REQUESTS_RULE_SCORE, "csv": serving_sql.CSV_REQUESTS_RULE_SCORE}
+    for api, statement in valid_trips.items():
         accepted = {row[0] for row in run_sql(statement, awkward_dir).fetchall()}
         assert sum(row.requests for row in outcomes if row.api == api and row.error is None) == len(accepted)

@@ -83,7 +83,8 @@ def test_a_crash_around_the_commit_counts_nothing_twice(spark, tmp_path, monkeyp
         if is_marker:
             raise InterruptedError("machine lost")
 
-    job = error_metric(stream_table(spark, land(tmp_path, "log_lines", _errors(0, 1)), "log_lines"), str(tmp_path / "job"))
+    data_dir = land(tmp_path, "log_lines", _errors(0, 1))
+    job = error_metric(stream_table(spark, data_dir, "log_lines"), str(tmp_path / "job"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="machine lost"):
         patch.setattr(Storage, "write_text", crash_at_marker)
         job.catch_up()
@@ -96,7 +97,8 @@ def test_requests_are_answered_once_and_as_in_batch(spark, awkward_dir, tmp_path
         data_dir = land(tmp_path, "score_requests", [*delivery, {"request_id": 10**9, "api": "carrier pigeon"}])
     arriving = stream_table(spark, data_dir, "score_requests", files_per_batch=1)
     replies = request_scoring(arriving, rule_of_thumb(), str(tmp_path / "job")).catch_up()
-    at_once = score_requests(rule_of_thumb(), parse_requests(distinct_requests(read_table(spark, data_dir, "score_requests"))))
+    stored = distinct_requests(read_table(spark, data_dir, "score_requests"))
+    at_once = score_requests(rule_of_thumb(), parse_requests(stored))
     assert_same_rows(replies, at_once.select(*replies.columns))
     assert replies.count() == len({row["request_id"] for row in stored_rows(data_dir, "score_requests")})
 
