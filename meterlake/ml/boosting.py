@@ -38,7 +38,7 @@ _MAX_TASK_ROWS = 2_000_000
 _TOTALS_PER_MERGE = 32
 
 _BIN_SAMPLE_ROWS = 200_000
-_TREES_PER_CHECKPOINT = 40
+_TREES_PER_CHECKPOINT = 20
 
 _BLOCKS = StructType([StructField(name, BinaryType()) for name in trees.Block._fields])
 _TOTALS = StructType([StructField(name, BinaryType()) for name in ("errors", "histograms")])

@@ -30,9 +30,15 @@ def train_from_channels(
     validation_folder: str,
     model_folder: str,
     settings: BoostingSettings = PRESETS["default"],
+    smoke_rows: int | None = None,
 ) -> Artifact:
-    """Train with -1 meaning missing. The validation channel is only scored; it never influences the fit."""
+    """Train with -1 meaning missing. The validation channel is only scored; it never influences the fit.
+
+    For a quick trial of a setup, ``smoke_rows`` uses a sample of that size from each channel.
+    """
     train, valid = (decode_missing(read_channel(spark, folder)) for folder in (train_folder, validation_folder))
+    if smoke_rows:
+        train, valid = (sample_exact(rows, smoke_rows, settings.seed) for rows in (train, valid))
     fit = fit_boosted(train, settings)
     comparison = compare_models({"boosted": fit.model, **fit_baselines(train)}, valid)
     artifact = Artifact(fit.model, scorecard(fit, comparison))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import DAY_SECONDS, elapsed_seconds, slot_number
-from meterlake.operators.ordering import SLICE, Order, range_slices
+from meterlake.operators.ordering import SLICE, Order, range_slices_through_copies
 from meterlake.operators.sizing import group_sizes
 
 MIN_SLICE_ROWS = 10_000
@@ -81,7 +81,7 @@ def _cut(rows: DataFrame, key: str, time: str, order: Order, max_rows: int) -> t
         return rows.withColumn(SLICE, slot), slots.groups
 
     slices = 2 * days.rows // limit
-    return range_slices(rows, [key, *order], slices), slices
+    return range_slices_through_copies(rows, [key, *order], slices), slices
 
 
 def _stitch(

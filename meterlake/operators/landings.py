@@ -9,6 +9,7 @@ from meterlake.functions.entries import has_name
 from meterlake.functions.numbers import BYTES_PER_MB
 from meterlake.functions.text import json_members, typed_cell, url_decoded
 from meterlake.operators.alarms import ERROR_MARK
+from meterlake.operators.deliveries import once_per_id
 from meterlake.sources.parquet_files import footer_bytes, footer_counts, footer_types
 
 FOOTER_COUNTS = ("row_count", "column_count", "row_groups")
@@ -37,8 +38,7 @@ def announced_files(events: DataFrame) -> DataFrame:
     body = F.col("body")
     records = F.when(has_name(json_members(body), "Records"), F.from_json(body, "Records array<string>")["Records"])
     return (
-        events.select("event_id", "ts", "body")
-        .dropDuplicates(["event_id"])
+        once_per_id(events.select("event_id", "ts", "body"), "event_id")
         .select("event_id", "ts", F.posexplode(F.transform(records, lambda text: F.from_json(text, _RECORD)["s3"])))
         .where(F.col("col.object.key").isNotNull())
         .select(

@@ -15,16 +15,23 @@ GROUP_TOTAL = "_group_total"
 
 
 def range_slices(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
-    """Add a ``SLICE`` number that rises with ``order`` and divides the rows evenly.
+    """Add a ``SLICE`` number that rises with ``order`` and divides the rows evenly; ties stay together.
 
-    Rows that tie are told apart by the input partition they came from, so even a mass of copies is divided.
     Spark draws the boundaries from a sample; the checkpoint fixes them for all later uses.
     """
-    tagged = rows.withColumn(SLICE, F.spark_partition_id())
-    divided = tagged.repartitionByRange(*([slices] if slices else []), *order, SLICE)
+    divided = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     return checkpointed(divided.withColumn(SLICE, F.spark_partition_id()))
 
 
+def range_slices_through_copies(rows: DataFrame, order: Order, slices: int) -> DataFrame:
+    """:func:`range_slices` for an ``order`` over all columns, dividing even a mass of identical rows.
+
+    They are told apart by a serial number. Sorting first makes a retried task give out the same numbers.
+    """
+    numbered = rows.sortWithinPartitions(*order).withColumn("_serial", F.monotonically_increasing_id())
+    return range_slices(numbered, [*order, "_serial"], slices).drop("_serial")
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add the ``RUNNING_TOTAL`` of ``weight`` up to each row of its group, and the ``GROUP_TOTAL``.
 

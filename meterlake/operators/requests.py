@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.entries import has_name, last_value
 from meterlake.functions.text import DECIMAL, base64_decoded, json_members, whole
+from meterlake.operators.deliveries import once_per_id
 from meterlake.schemas import FEATURES, ddl
 from meterlake.sources.channels import MISSING
 
@@ -21,7 +22,7 @@ _JSON_VALUE = whole(f" *{DECIMAL} *|true|false|")
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, however often it was delivered."""
-    return requests.dropDuplicates(["request_id"])
+    return once_per_id(requests, "request_id")
 
 
 def _as_trips(list_text: Column) -> Column:

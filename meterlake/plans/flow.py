@@ -15,6 +15,7 @@ from meterlake.operators.features import build_features
 from meterlake.operators.splits import holdout_channels, training_channels
 from meterlake.periods import STUDY, StudyDates
 from meterlake.schemas import CLEAN_TRIP_COLUMNS, FEATURE_TABLE_COLUMNS
+from meterlake.session import session_settings
 from meterlake.sources.catalog import TableLayout, register_table, write_table
 from meterlake.sources.channels import decode_missing, read_channel, write_channels
 from meterlake.sources.lake import Lake
@@ -98,12 +99,14 @@ class TripFlow:
         """The feature table, with one folder per split."""
         source = self.partitioned if self._store_every_stage else self.cleaned
         valid_from = self._dates.valid_from
-        return self._table(
-            "features/trip_features",
-            TableLayout(FEATURE_TABLE_COLUMNS, partitioned_by=("split",)),
-            lambda: build_features(source.rows, valid_from),
-            f"{source.origin}; valid from {valid_from}",
-        )
+        # Spark would group a table that is bucketed by zone without a shuffle, in only one task per bucket.
+        with session_settings(self.spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+            return self._table(
+                "features/trip_features",
+                TableLayout(FEATURE_TABLE_COLUMNS, partitioned_by=("split",)),
+                lambda: build_features(source.rows, valid_from),
+                f"{source.origin}; valid from {valid_from}",
+            )
 
     @cached_property
     def channels(self) -> str:

@@ -1,10 +1,12 @@
-"""The Spark session: creating one, changing its settings for a while, and its shared scratch folder."""
+"""The Spark session: creating one, its settings, its shared scratch folder, and running work in it."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +64,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once. That pays for steps, like fits, that idle between many short jobs."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def summary_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few computed figures, such as a scorecard, as a DataFrame. Keys outside ``schema`` are ignored."""
     columns = StructType.fromDDL(schema)

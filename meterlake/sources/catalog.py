@@ -49,6 +49,8 @@ def register_table(spark: SparkSession, name: str, location: str, layout: TableL
 
 def write_table(rows: DataFrame, name: str, location: str, layout: TableLayout) -> None:
     """Write ``rows`` Snappy-compressed to a new folder and register it as an external table."""
+    # A catalog can outlive the files; an entry from an earlier lake at the same root is replaced.
+    unregister_table(rows.sparkSession, name)
     writer = rows.select(*layout.columns).write.format(layout.file_format)
     if layout.partitioned_by:
         writer = writer.partitionBy(*layout.partitioned_by)

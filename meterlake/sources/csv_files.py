@@ -18,7 +18,7 @@ _EXPORT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The CSV reader gives up on a line with more cells than this.
+# The CSV reader gives up on a line with more cells than this, so further commas are stored as semicolons.
 _MAX_CELLS = 20_480
 
 
@@ -41,7 +41,8 @@ def write_line_files(lines: DataFrame, folder: str, folder_per: str, header: Ite
     Each value of ``folder_per`` gets a folder, named URL-encoded. A large one is written by many tasks as
     several files, each of which starts with the ``header`` if one is given.
     """
-    line = F.substring_index("line_text", ",", _MAX_CELLS)
+    readable = F.substring_index("line_text", ",", _MAX_CELLS)
+    line = F.concat(readable, F.replace(F.substr("line_text", F.length(readable) + 1), F.lit(","), F.lit(";")))
     # The CSV reader would skip a line of blanks; with an empty cell after it, it stays a row.
     line = F.when(line.rlike(whole(r"[\x00-\x20]+")), F.concat(line, F.lit(","))).otherwise(line)
     (

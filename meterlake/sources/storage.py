@@ -57,11 +57,12 @@ class Storage:
         return system.getContentSummary(location).getLength()
 
     def fingerprint(self, path: str) -> str:
-        """A text that changes when files at ``path`` are added, removed or resized, or it is rewritten."""
+        """A text that changes when a file is rewritten, or when a folder's files change in number or size."""
         system, location = self._locate(path)
-        summary = system.getContentSummary(location)
-        modified = system.getFileStatus(location).getModificationTime()
-        return f"{self.qualified(path)}: {summary.getFileCount()} files, {summary.getLength()} bytes, {modified}"
+        summary, status = system.getContentSummary(location), system.getFileStatus(location)
+        # Object stores make up the time of a folder.
+        written = f", written {status.getModificationTime()}" if status.isFile() else ""
+        return f"{self.qualified(path)}: {summary.getFileCount()} files, {summary.getLength()} bytes{written}"
 
     def read_json(self, path: str) -> Any:
         """Load one JSON document."""

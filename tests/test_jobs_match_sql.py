@@ -2,10 +2,13 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from meterlake.cli import all_jobs
+from meterlake.session import session_settings
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql, run_sql
 
 JOBS = all_jobs()
@@ -18,7 +21,16 @@ def _statement(name: str) -> str | None:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if _statement(name)])
 def test_job_matches_its_statement(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), _statement(name), awkward_dir)
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, _statement(name), awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
+
+
+def test_a_scan_reads_only_the_columns_and_rows_it_needs(spark, small_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        tips, bill = (plan_of(JOBS[name](spark, small_dir)) for name in ("tip_by_payment_type", "monthly_cost_report"))
+    assert "struct<tpep_pickup_datetime:timestamp_ntz,payment_type:bigint,tip_amount:double>" in tips
+    assert "GreaterThanOrEqual(usage_date,2024-01-01), LessThan(usage_date,2024-05-01)" in bill
 
 
 @pytest.mark.parametrize("name", ["tip_by_payment_type", "daily_revenue"])

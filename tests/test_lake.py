@@ -1,5 +1,6 @@
 """Stored data: versions, external tables, partitions, exports and channels."""
 
+import re
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,7 +20,7 @@ from meterlake.sources import catalog, channels
 from meterlake.sources.lake import Lake
 from meterlake.sources.monthly_table import MonthlyTable, select_period
 from meterlake.sources.tables import read_table, register_raw_trips, table_path
-from tests.builders import files_below, frame, land, stored_rows, trip
+from tests.builders import files_below, frame, land, plan_of, stored_rows, trip
 from tests.comparison import assert_same_rows
 
 
@@ -99,6 +100,19 @@ def test_each_bucket_is_one_file_until_it_grows_too_large(spark, lake, small_dir
         assert_same_rows(table.read().drop("year", "month"), clean)
 
 
+def test_buckets_do_not_limit_the_tasks_that_build_features(spark, lake, tmp_path, monkeypatch):
+    plans = []
+
+    def write_and_keep_plan(rows, *place) -> None:
+        plans.append(plan_of(rows))
+        catalog.write_table(rows, *place)
+
+    monkeypatch.setattr("meterlake.plans.flow.write_table", write_and_keep_plan)
+    flow = TripFlow(spark, land(tmp_path, "yellow_trips", [trip()]), lake.root, store_every_stage=True)
+    assert flow.features.rows.count() == 1
+    assert re.search(r"Exchange hashpartitioning\(pulocationid#\d+, _slice", plans[-1])
+
+
 def test_a_time_range_opens_only_its_months(spark, lake):
     table = MonthlyTable(lake, lake.path("trips/v1"))
     table.write(clean_trips(frame(spark, "yellow_trips", [trip(), trip("2024-02-10")])))

@@ -13,7 +13,7 @@ from meterlake.operators import history, quantiles, sampling
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.csv_lines import first_lines
 from meterlake.operators.features import build_features
-from meterlake.operators.ordering import SLICE, range_slices, top_per_group, with_position
+from meterlake.operators.ordering import SLICE, range_slices_through_copies, top_per_group, with_position
 from meterlake.operators.sizing import broadcast_if_small, group_sizes
 from meterlake.session import session_settings
 from meterlake.sources.tables import read_table
@@ -81,8 +81,8 @@ def test_the_feature_table_shuffles_the_trips_once(spark, small_dir):
 
 
 def test_range_slices_divide_a_mass_of_copies(spark):
-    copies = spark.range(0, 8000, 1, 8).select(F.lit(1).alias("value"))
-    assert group_sizes(range_slices(copies, ["value"], 8), SLICE).largest <= 2000
+    copies = spark.range(0, 8000, 1, 1).select(F.lit(1).alias("value"))
+    assert group_sizes(range_slices_through_copies(copies, ["value"], 8), SLICE).largest <= 2000
 
 
 def test_positions_and_quantiles_hold_across_slices(spark):

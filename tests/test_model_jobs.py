@@ -101,6 +101,13 @@ def test_batch_scoring_covers_every_valid_trip(run, lake, trained, tips):
     assert bands[2].avg_predicted < bands[3].avg_predicted < bands[4].avg_predicted
 
 
+def test_a_smoke_run_trains_on_a_sample_of_given_channels(spark, awkward_dir, lake, tmp_path):
+    root = TripFlow(spark, awkward_dir, lake.root).channels
+    options = {"model_folder": str(tmp_path), "settings": BRIEF, "smoke_rows": 500}
+    outcome = training.channel_model_train(spark, root, **options).first()
+    assert outcome.train_rows == outcome.valid_rows == load_card(spark, outcome.artifact)["train_rows"] == 500
+
+
 def test_a_dry_run_builds_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(PermissionError):
         batch_scoring.batch_score_validation(spark, awkward_dir, lake_root=str(tmp_path), dry_run=True)
