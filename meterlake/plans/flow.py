@@ -18,7 +18,7 @@ from meterlake.schemas import CLEAN_TRIP_COLUMNS, FEATURE_TABLE_COLUMNS
 from meterlake.session import session_settings
 from meterlake.sources.catalog import TableLayout, register_table, write_table
 from meterlake.sources.channels import decode_missing, read_channel, write_channels
-from meterlake.sources.lake import Lake
+from meterlake.sources.lake import Dataset, Lake
 from meterlake.sources.monthly_table import MonthlyTable
 from meterlake.sources.predictions import register_predictions, write_predictions
 from meterlake.sources.tables import read_table, table_path
@@ -30,7 +30,7 @@ Trainer = Callable[[SparkSession, str, str, str, BoostingSettings], Artifact]
 
 
 class Stage(NamedTuple):
-    """Rows and where they come from. For a stored stage, ``origin`` is its version folder."""
+    """Rows, and an ``origin`` that changes whenever they do: their version folder, or what they are made of."""
 
     rows: DataFrame
     origin: str
@@ -43,8 +43,8 @@ class TripFlow:
     that was stopped therefore resumes by being run again, and new raw files or other settings rebuild just
     the stages that depend on them.
 
-    Features are computed straight from the raw trips, unless ``store_every_stage`` asks for the clean and the
-    partitioned table to be stored and read on the way.
+    Features are read from the partitioned table, reloaded months included, if the lake has a current one.
+    Otherwise they are computed straight from the raw trips, without storing the tables in between.
     """
 
     def __init__(
@@ -53,14 +53,12 @@ class TripFlow:
         data_dir: str,
         lake_root: str | None = None,
         dates: StudyDates = STUDY,
-        store_every_stage: bool = False,
         read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.lake = Lake(spark, lake_root, read_only)
         self._data_dir = data_dir
         self._dates = dates
-        self._store_every_stage = store_every_stage
 
     @cached_property
     def raw(self) -> Stage:
@@ -80,24 +78,24 @@ class TripFlow:
         layout = TableLayout(CLEAN_TRIP_COLUMNS)
         return self._table("processed/trips_clean", layout, lambda: self.cleaned.rows, self.cleaned.origin)
 
-    def monthly_table(self, source: Stage, buckets: int | None = ZONE_BUCKETS) -> MonthlyTable:
-        """The table that holds the clean trips of ``source`` by month."""
-        name = f"processed/trips_by_month_{buckets}_buckets" if buckets else "processed/trips_by_month"
-        folder = self.lake.dataset(name).ensure(
-            lambda version: MonthlyTable(self.lake, version, buckets).write(source.rows), source.origin
-        )
-        return MonthlyTable(self.lake, folder, buckets)
+    def monthly_table(self, buckets: int | None = ZONE_BUCKETS, from_raw: bool = False) -> MonthlyTable:
+        """The clean trips by month. They are taken from the stored clean table unless ``from_raw``."""
+
+        def write(folder: str) -> None:
+            MonthlyTable(self.lake, folder, buckets).write((self.cleaned if from_raw else self.clean).rows)
+
+        return MonthlyTable(self.lake, self._by_month(buckets).ensure(write, self.cleaned.origin), buckets)
 
     @cached_property
     def partitioned(self) -> Stage:
         """The clean table rewritten by month and bucketed by pickup zone."""
-        table = self.monthly_table(self.clean)
-        return Stage(table.read(), table.origin())
+        table = self.monthly_table()
+        return Stage(table.read(), "; ".join([self.cleaned.origin, *sorted(table.reloads().values())]))
 
     @cached_property
     def features(self) -> Stage:
         """The feature table, with one folder per split."""
-        source = self.partitioned if self._store_every_stage else self.cleaned
+        source = self.partitioned if self._by_month(ZONE_BUCKETS).current(self.cleaned.origin) else self.cleaned
         valid_from = self._dates.valid_from
         # Spark would group a table that is bucketed by zone without a shuffle, in only one task per bucket.
         with session_settings(self.spark, {"spark.sql.sources.bucketing.enabled": "false"}):
@@ -140,9 +138,9 @@ class TripFlow:
         built_from = f"{self.features.origin}; {trainer.__name__}; {settings}"
         return self.lake.dataset(f"models/{job_name}").ensure(train, built_from)
 
-    def tip_model(self, settings: BoostingSettings = PRESETS["default"]) -> Artifact:
-        """The saved tip model and its card, loaded from storage."""
-        return load_artifact(self.spark, self.model(settings=settings))
+    def saved_tip_model(self) -> str:
+        """The folder of the tip model that was saved last. One is trained only if the lake has none."""
+        return self.lake.dataset(f"models/{TIP_MODEL}").latest() or self.model()
 
     def score_validation(self, model_folder: str) -> DataFrame:
         """Actual and predicted tips for every line of the validation channel, not yet stored."""
@@ -157,6 +155,10 @@ class TripFlow:
         )
         return Stage(register_predictions(self.spark, self.lake.table(folder), folder), folder)
 
+    def _by_month(self, buckets: int | None) -> Dataset:
+        suffix = f"_{buckets}_buckets" if buckets else ""
+        return self.lake.dataset(f"processed/trips_by_month{suffix}")
+
     def _table(self, relative: str, layout: TableLayout, build: Callable[[], DataFrame], built_from: str) -> Stage:
         folder = self.lake.dataset(relative).ensure(
             lambda version: write_table(build(), self.lake.table(version), version, layout), built_from

@@ -34,7 +34,7 @@ def trips_partition_build(
 ) -> DataFrame:
     """Rewrite the clean table by month, bucketed by pickup zone, and report each partition."""
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    months = flow.monthly_table(flow.clean, buckets).read().groupBy(*MONTH_COLUMNS)
+    months = flow.monthly_table(buckets).read().groupBy(*MONTH_COLUMNS)
     return months.agg(
         F.count("*").alias("trips"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
     )
@@ -50,7 +50,7 @@ def month_partition_reload(
 ) -> DataFrame:
     """Replace one month of the partitioned table with the CSV feed's trips and report every partition."""
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    table = flow.monthly_table(flow.cleaned, buckets=None)
+    table = flow.monthly_table(from_raw=True)
     delivery = parse_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
     # Stored first: the cleaning filter would otherwise be pushed into the parsing and repeat it per rule.
     staged = flow.lake.publish_rows("processed/trip_deliveries", delivery)
@@ -74,7 +74,7 @@ def tips_by_layout(
 ) -> DataFrame:
     """Ask for a month's tips per payment type of CSV, flat Parquet and partitioned Parquet; all must agree."""
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    by_month = flow.monthly_table(flow.clean, buckets=None).read()
+    by_month = flow.monthly_table(buckets=None).read()
     layouts = {
         "csv": read_export(spark, _clean_as_csv(flow), CLEAN_TRIP_COLUMNS).where(month.contains(PICKUP)),
         "flat": flow.clean.rows.where(month.contains(PICKUP)),
@@ -99,7 +99,7 @@ def scan_bytes_by_layout(
     ``partitioned_unpruned`` shows the trap: a filter on the pickup time alone opens every month.
     """
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    by_month = data_files(spark, flow.monthly_table(flow.clean, buckets=None).folder, MONTH_COLUMNS)
+    by_month = data_files(spark, flow.monthly_table(buckets=None).folder, MONTH_COLUMNS)
     one_month = by_month.where(month.month_partitions())
     answer = ["payment_type", TARGET]
     scans = {

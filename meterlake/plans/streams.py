@@ -65,7 +65,7 @@ def requests_score_stream(
 ) -> DataFrame:
     """Answer JSON and CSV requests with the saved model as they arrive, each exactly once."""
     flow = TripFlow(spark, data_dir, lake_root)
-    model, _ = load_artifact(spark, model_folder or flow.model())
+    model, _ = load_artifact(spark, model_folder or flow.saved_tip_model())
     arriving = stream_table(spark, data_dir, "score_requests")
     replies = requests.request_scoring(arriving, model, flow.lake.path("streams/replies")).catch_up()
     return replies.select("request_id", "api", F.isnull("error").alias("accepted"), "n", "predicted_tip")

@@ -25,7 +25,8 @@ class Dataset:
     """A folder of versions ``v1``, ``v2``, ... of which readers use the newest finished one.
 
     Writing never touches an existing version. A write that stops half-way leaves a folder without the
-    finishing marker, which is not read and not reused, so every job can simply be started again.
+    finishing marker, which is not read and not reused, so every job can simply be started again. A data set
+    is meant to have one writer at a time.
     """
 
     def __init__(self, storage: Storage, folder: str, read_only: bool = False) -> None:
@@ -52,12 +53,14 @@ class Dataset:
         self._storage.write_text(f"{version}/{_FINISHED}", "")
         return version
 
-    def ensure(self, write: Callable[[str], object], built_from: str = "") -> str:
-        """Reuse the newest version if it was built from the same inputs; otherwise publish a new one."""
+    def current(self, built_from: str) -> str | None:
+        """The newest finished version, provided that it was built from these inputs."""
         version = self.latest()
-        if version and self._storage.read_json(f"{version}/{_BUILT_FROM}") == built_from:
-            return version
-        return self.publish(write, built_from)
+        return version if version and self._storage.read_json(f"{version}/{_BUILT_FROM}") == built_from else None
+
+    def ensure(self, write: Callable[[str], object], built_from: str = "") -> str:
+        """Reuse the :meth:`current` version, or else publish a new one."""
+        return self.current(built_from) or self.publish(write, built_from)
 
 
 def finished_datasets(storage: Storage, parent: str) -> dict[str, str]:

@@ -61,9 +61,9 @@ class MonthlyTable:
         self._register()
         return self._lake.spark.table(self.name)
 
-    def origin(self) -> str:
-        """The folders that make up the table now. It changes when a month is replaced."""
-        return ", ".join([self.folder, *sorted(self._reloads().values())])
+    def reloads(self) -> dict[str, str]:
+        """The folder that holds each replaced month now, by ``<year>-<month>``."""
+        return finished_datasets(self._lake.storage, f"{self.folder}/_reloads")
 
     def replace_month(self, clean: DataFrame, year: int, month: int) -> None:
         """Make the given month's rows of ``clean`` the whole of that month. Its other rows are ignored.
@@ -87,12 +87,9 @@ class MonthlyTable:
         """Tell a catalog that does not know the table yet of it and of its replaced months."""
         if not self._lake.spark.catalog.tableExists(self.name):
             register_table(self._lake.spark, self.name, self.folder, self._layout)
-            for month, version in self._reloads().items():
+            for month, version in self.reloads().items():
                 self._switch(*map(int, month.split("-")), version)
 
-    def _reloads(self) -> dict[str, str]:
-        return finished_datasets(self._lake.storage, f"{self.folder}/_reloads")
-
     def _switch(self, year: int, month: int, version: str) -> None:
         folder = f"{version}/year={year}/month={month}"
         point_partition_at(self._lake.spark, self.name, {"year": year, "month": month}, folder)

@@ -108,8 +108,9 @@ def test_buckets_do_not_limit_the_tasks_that_build_features(spark, lake, tmp_pat
         catalog.write_table(rows, *place)
 
     monkeypatch.setattr("meterlake.plans.flow.write_table", write_and_keep_plan)
-    flow = TripFlow(spark, land(tmp_path, "yellow_trips", [trip()]), lake.root, store_every_stage=True)
-    assert flow.features.rows.count() == 1
+    flow = TripFlow(spark, land(tmp_path, "yellow_trips", [trip()]), lake.root)
+    assert flow.partitioned.rows.count() == flow.features.rows.count() == 1
+    assert "trips_by_month" in plans[-1]
     assert re.search(r"Exchange hashpartitioning\(pulocationid#\d+, _slice", plans[-1])
 
 
@@ -141,6 +142,15 @@ def test_replacing_a_month_leaves_the_others_alone(spark, lake, buckets):
     assert _trips_per_month(table) == {1: 2, 3: 1}
 
 
+def test_features_are_rebuilt_only_when_their_trips_change(spark, lake, tmp_path):
+    data_dir = land(tmp_path, "yellow_trips", [trip(), trip("2024-02-05")])
+    from_raw = TripFlow(spark, data_dir, lake.root).features
+    table = TripFlow(spark, data_dir, lake.root).monthly_table(from_raw=True)
+    assert TripFlow(spark, data_dir, lake.root).features.origin == from_raw.origin
+    table.replace_month(clean_trips(frame(spark, "yellow_trips", [trip()] * 3)), 2024, 1)
+    assert TripFlow(spark, data_dir, lake.root).features.rows.count() == 4
+
+
 def test_a_finished_export_is_not_written_again(spark, lake, small_dir):
     first = csv_feed.trips_csv_export(spark, small_dir, lake_root=lake.root)
     before = files_below(lake.root)
