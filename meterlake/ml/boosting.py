@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from meterlake.functions.numbers import nan_to_null
-from meterlake.ml import trees
+from meterlake.ml.histograms import Block, Sapling, add_totals, merge_totals, pack_blocks, subtract_trees, total_blocks
 from meterlake.ml.model import BoostedTrees, model_inputs
 from meterlake.ml.settings import PRESETS, STOP_METRICS, BoostingSettings
 from meterlake.ml.splitting import deepen, plant
+from meterlake.ml.trees import BINS, Tree
 from meterlake.operators.sampling import DRAW, with_draw
 from meterlake.schemas import FEATURES, TARGET
 from meterlake.session import checkpointed
@@ -40,7 +41,7 @@ _TOTALS_PER_MERGE = 32
 _BIN_SAMPLE_ROWS = 200_000
 _TREES_PER_CHECKPOINT = 20
 
-_BLOCKS = StructType([StructField(name, BinaryType()) for name in trees.Block._fields])
+_BLOCKS = StructType([StructField(name, BinaryType()) for name in Block._fields])
 _TOTALS = StructType([StructField(name, BinaryType()) for name in ("errors", "histograms")])
 
 
@@ -125,7 +126,7 @@ def _prepare(train: DataFrame, holdout: DataFrame | None, seed: int) -> _Trainin
 
     fitted = ~F.col("held")
     sampled = fitted & (F.col(DRAW) >= 1 - _BIN_SAMPLE_ROWS / train_rows)
-    shares = F.lit(np.arange(1, trees.BINS - 1) / (trees.BINS - 1))
+    shares = F.lit(np.arange(1, BINS - 1) / (BINS - 1))
     base, fitted_rows, held_rows, *quantiles = rows.agg(
         F.avg(F.when(fitted, F.col(TARGET))),
         F.count_if(fitted),
@@ -134,23 +135,23 @@ def _prepare(train: DataFrame, holdout: DataFrame | None, seed: int) -> _Trainin
     ).first()
     edges = [sorted(set(cuts or [])) for cuts in quantiles]
     packable = rows.select((F.col(TARGET) - base).alias("residual"), "key", "held", *FEATURES)
-    blocks = checkpointed(packable.mapInArrow(partial(trees.pack_blocks, edges=edges), _BLOCKS))
+    blocks = checkpointed(packable.mapInArrow(partial(pack_blocks, edges=edges), _BLOCKS))
     return _TrainingData(blocks, tasks, base, edges, train_rows, fitted_rows, held_rows)
 
 
-def _grow(data: _TrainingData, settings: BoostingSettings) -> Iterator[tuple[trees.Tree, np.ndarray]]:
+def _grow(data: _TrainingData, settings: BoostingSettings) -> Iterator[tuple[Tree, np.ndarray]]:
     """Yield one finished tree after another, each with the error sums of the model up to it."""
     generator = np.random.default_rng(settings.seed)
     blocks = data.blocks
-    recent: list[trees.Tree] = []
-    saplings: list[trees.Sapling] = []
+    recent: list[Tree] = []
+    saplings: list[Sapling] = []
     while True:
         saplings.append(plant(settings, generator))
         errors, histograms = _totals(blocks, data.tasks, recent, saplings)
         if recent:
             yield recent[-1], errors
         if len(recent) == _TREES_PER_CHECKPOINT:
-            blocks = checkpointed(blocks.mapInArrow(partial(trees.subtract_trees, trees=recent), _BLOCKS))
+            blocks = checkpointed(blocks.mapInArrow(partial(subtract_trees, trees=recent), _BLOCKS))
             recent = []
         saplings = [deepen(sapling, histogram, settings) for sapling, histogram in zip(saplings, histograms)]
         if len(saplings) == settings.max_depth:
@@ -158,15 +159,15 @@ def _grow(data: _TrainingData, settings: BoostingSettings) -> Iterator[tuple[tre
 
 
 def _totals(
-    blocks: DataFrame, tasks: int, finished: Sequence[trees.Tree], saplings: Sequence[trees.Sapling]
+    blocks: DataFrame, tasks: int, finished: Sequence[Tree], saplings: Sequence[Sapling]
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """One pass over all rows. The tasks' totals are merged in stages, so that no machine receives many."""
-    totals = blocks.mapInArrow(partial(trees.total_blocks, finished=finished, saplings=saplings), _TOTALS)
+    totals = blocks.mapInArrow(partial(total_blocks, finished=finished, saplings=saplings), _TOTALS)
     while tasks > _TOTALS_PER_MERGE:
         tasks = math.ceil(tasks / _TOTALS_PER_MERGE)
         gathered = totals.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task").drop("task")
-        totals = gathered.mapInArrow(trees.merge_totals, _TOTALS)
-    errors, cells = trees.add_totals(totals.toArrow().to_batches())
+        totals = gathered.mapInArrow(merge_totals, _TOTALS)
+    errors, cells = add_totals(totals.toArrow().to_batches())
     shapes = [sapling.histogram_shape for sapling in saplings]
     pieces = np.split(cells, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
     return errors.reshape(2, 2), [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]

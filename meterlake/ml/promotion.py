@@ -19,6 +19,10 @@ CANDIDATE = "models/candidate"
 RUN_TABLE = "models/runs"
 
 
+class ModelRejected(Exception):
+    """A model's test error is above the bar."""
+
+
 def evaluate_saved_model(spark: SparkSession, model_folder: str, test_folder: str, report_path: str) -> dict:
     """Score a saved model, floored at zero, and the rule of thumb on a test channel; write the JSON report."""
     test = decode_missing(read_channel(spark, test_folder))

@@ -4,8 +4,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from meterlake.ml.histograms import Sapling
 from meterlake.ml.settings import BoostingSettings
-from meterlake.ml.trees import Sapling, Tree
+from meterlake.ml.trees import Tree
 from meterlake.schemas import FEATURES
 
 

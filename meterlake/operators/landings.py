@@ -10,7 +10,7 @@ from meterlake.functions.numbers import BYTES_PER_MB
 from meterlake.functions.text import json_members, typed_cell, url_decoded
 from meterlake.operators.alarms import ERROR_MARK
 from meterlake.operators.deliveries import once_per_id
-from meterlake.sources.parquet_files import footer_bytes, footer_counts, footer_types
+from meterlake.sources.parquet_files import fetch_footer_counts, footer_bytes, footer_counts, footer_types
 
 FOOTER_COUNTS = ("row_count", "column_count", "row_groups")
 
@@ -63,6 +63,15 @@ def with_footer(files: DataFrame) -> DataFrame:
     return tails.withColumn("footer", footer_counts(F.col("content"))).drop("content")
 
 
+def with_stored_footer(listing: DataFrame, root: str) -> DataFrame:
+    """Like :func:`with_footer` for a listing of the files below ``root``, whose tails alone are fetched."""
+    files = listing.select(
+        F.substr("object_key", F.lit(len(root) + 2)).alias("object_key"),
+        (F.col("size_bytes") / BYTES_PER_MB).alias("size_mb"),
+    )
+    return files.withColumn("footer", fetch_footer_counts(root, F.when(is_parquet(), F.col("object_key"))))
+
+
 def with_verdict(files: DataFrame) -> DataFrame:
     """Replace ``footer`` by a ``status``, the footer's counts and a ``message`` for the log.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.operators import billing, objects, resources
 from meterlake.periods import BILLING_PERIOD, RECORDS_AS_OF, Period
 from meterlake.sources.lake import Lake
+from meterlake.sources.listing import data_files
 from meterlake.sources.tables import read_table
 
 PROJECT = "fare-study"
@@ -45,8 +46,13 @@ def resource_tag_merge(
     return resources.tag_rows(Lake(spark, lake_root).publish_rows("processed/resources", merged))
 
 
-def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and size the current files of every folder, and show where small files pile up."""
+def lake_file_inventory(spark: SparkSession, data_dir: str, *, bucket_root: str | None = None) -> DataFrame:
+    """Count and size the current files of every folder, and show where small files pile up.
+
+    With ``bucket_root``, the files stored there are listed instead of reading the exported version listing.
+    """
+    if bucket_root:
+        return objects.folder_sizes(data_files(spark, bucket_root))
     return objects.folder_sizes(objects.current_objects(read_table(spark, data_dir, "object_versions")))
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators import landings
 from meterlake.schemas import TRIP_COLUMNS
 from meterlake.sources.lake import Lake
+from meterlake.sources.listing import data_files
 from meterlake.sources.parquet_files import decode_files
+from meterlake.sources.storage import Storage
 from meterlake.sources.tables import read_spread, read_table
 
 TRIP_FOLDER = "raw/yellow/"
@@ -16,8 +18,14 @@ def landing_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.announced_files(read_table(spark, data_dir, "landing_events"))
 
 
-def parquet_footer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report size, rows, columns and row groups of every uploaded file, and which ones are corrupt."""
+def parquet_footer_audit(spark: SparkSession, data_dir: str, *, bucket_root: str | None = None) -> DataFrame:
+    """Report size, rows, columns and row groups of every uploaded file, and which ones are corrupt.
+
+    With ``bucket_root``, the visible, non-empty files stored there are audited instead of the landed ones.
+    """
+    if bucket_root:
+        root = Storage(spark).qualified(bucket_root)
+        return landings.with_verdict(landings.with_stored_footer(data_files(spark, root), root))
     files = read_spread(spark, data_dir, "landed_files").select("object_key", "content")
     return landings.with_verdict(landings.with_footer(files))
 

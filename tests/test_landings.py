@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake.plans import landings, landings_sql, streams
+from meterlake.plans import housekeeping, landings, landings_sql, streams
 from meterlake.schemas import TRIP_COLUMNS
 from tests.builders import at, land, notification, parquet_file, stored_rows
 from tests.comparison import assert_same_rows, run_sql
@@ -114,6 +114,24 @@ def test_monitor_and_alarm(spark, awkward_dir, contents, tmp_path):
     assert_same_rows(streams.bad_file_alarm_stream(spark, awkward_dir, lake_root=str(tmp_path)), raised + cleared)
 
 
+def test_a_stored_folder_is_audited_and_sized(spark, tmp_path):
+    (tmp_path / "my bucket/day=1 100%").mkdir(parents=True)
+    sound = parquet_file(2, x=pa.array([1, 2, 3]))
+    for key, content in {"day=1 100%/a.parquet": sound, "cut.parquet": sound[:10], "notes.txt": b"hi"}.items():
+        (tmp_path / "my bucket" / key).write_bytes(content)
+    root = str(tmp_path / "my bucket")
+    assert_same_rows(
+        landings.parquet_footer_audit(spark, "", bucket_root=root).drop("message"),
+        [
+            ("day=1 100%/a.parquet", len(sound) / 1e6, "LANDED", 3, 1, 2),
+            ("cut.parquet", 10e-6, "ERROR", None, None, None),
+            ("notes.txt", 2e-6, "SKIP", None, None, None),
+        ],
+    )
+    sizes = housekeeping.lake_file_inventory(spark, "", bucket_root=root).select("files", "total_mb")
+    assert_same_rows(sizes, [(1, len(sound) / 1e6), (2, 12e-6)])
+
+
 def test_files_on_storage_are_checked_once_across_a_restart(spark, tmp_path):
     (tmp_path / "bucket/raw").mkdir(parents=True)
     sound = parquet_file(2, x=pa.array([1, 2, 3]))

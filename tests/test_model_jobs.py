@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from meterlake.ml.artifacts import load_artifact, load_card
-from meterlake.ml.promotion import approved_execution
+from meterlake.ml.promotion import ModelRejected, approved_execution
 from meterlake.ml.settings import PRESETS
 from meterlake.ml.trainers import train_from_channels
 from meterlake.operators.logs import final_metrics
@@ -202,6 +202,8 @@ def test_only_a_model_within_the_bar_is_published(spark, run, lake, awkward_dir,
     by_status = {outcome["status"]: outcome["execution_id"] for outcome in outcomes}
     assert by_status["Failed"] != by_status["Succeeded"] == approved_execution(lake)
     assert load_artifact(spark, lake.dataset("models/approved").latest()).card["settings"]["max_leaves"] == 255
+    with pytest.raises(ModelRejected, match="above the bar of 1$"):
+        run(evaluation.promote_model, max_mae=1.0)
 
 
 def test_the_whole_flow_redoes_a_half_written_stage_and_nothing_else(spark, awkward_dir, tips, tmp_path):
