@@ -19,8 +19,7 @@ def csv_table_read(spark: SparkSession, data_dir: str, *, lake_root: str | None
         lambda version: write_line_files(lines, version, "file_name", header=CSV_TRIP_COLUMNS),
         built_from=lake.storage.fingerprint(table_path(data_dir, "trip_csv_lines")),
     )
-    table = register_csv_table(spark, lake.table(folder), folder, CSV_TRIP_COLUMNS, header=True, folder_per="file_name")
-    return table.drop("file_name")
+    return register_csv_table(spark, lake.table(folder), folder, CSV_TRIP_COLUMNS, header=True)
 
 
 def csv_to_parquet_convert(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:

@@ -68,14 +68,15 @@ def register_csv_table(
     """Declare unquoted CSV files as a typed table in which a cell that does not fit its column is null.
 
     Spark's CSV reader takes ``1d``, ``NaN`` or a padded cell for a number. The external table
-    ``<name>_cells`` therefore holds text, and the view ``name`` gives it the declared types.
+    ``<name>_cells`` therefore holds text, and the view ``name`` gives it the declared types. The folders of
+    :func:`write_line_files` become partitions only if ``folder_per`` names their column.
     """
     partitions = (folder_per,) if folder_per else ()
     layout = TableLayout(
         dict.fromkeys([*columns, *partitions], "string"),
         partitioned_by=partitions,
         file_format="csv",
-        options={"header": str(header).lower(), "quote": "", "mode": "PERMISSIVE"},
+        options={"header": str(header).lower(), "quote": "", "recursiveFileLookup": str(not partitions).lower()},
     )
     register_table(spark, f"{name}_cells", folder, layout)
     typed = [f"{typed_cell_sql(column, kind)} AS `{column}`" for column, kind in columns.items()]

@@ -12,7 +12,7 @@ from meterlake.sources.storage import Storage, glob_escape
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 _MIN_TASK_BYTES = 128 * 2**10
-_ROW_GROUP_BYTES = 128 * 2**20
+_AMPLE_BYTES_PER_CORE = 32 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,12 +29,12 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for jobs that work hard on every row, such as parsing text or opening files.
 
     A scan cannot divide a row group, so a table of a few of them would leave most cores idle. Such a table
-    is dealt out; one that is large enough to occupy all cores is not shuffled.
+    is dealt out; one that is large enough to occupy the cores is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = Storage(spark).size(table_path(data_dir, name))
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
