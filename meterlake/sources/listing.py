@@ -3,10 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-
-from meterlake.schemas import ddl
-
-_FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+from pyspark.sql import functions as F
 
 
 def data_files(spark: SparkSession, folder: str, partitions: Mapping[str, str] | None = None) -> DataFrame:
@@ -15,6 +12,8 @@ def data_files(spark: SparkSession, folder: str, partitions: Mapping[str, str] |
     Files are opened only if ``content`` is used. ``partitions`` declares the columns that folder names like
     ``month=1`` stand for; a filter on them skips whole folders.
     """
-    reader = spark.read.format("binaryFile").schema(ddl({**_FILE_COLUMNS, **(partitions or {})}))
-    files = reader.load(folder, recursiveFileLookup=not partitions)
-    return files.where("length > 0").withColumnsRenamed({"path": "object_key", "length": "size_bytes"})
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=not partitions)
+    # An empty table has no folder to take its partition columns from.
+    unseen = {name: F.lit(None).cast(kind) for name, kind in (partitions or {}).items() if name not in files.columns}
+    named = files.withColumns(unseen).withColumnsRenamed({"path": "object_key", "length": "size_bytes"})
+    return named.where(F.col("size_bytes") > 0)

@@ -10,6 +10,8 @@ from meterlake.session import session_settings
 from meterlake.streaming.tables import AppendTable
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITIONS = 8
 
 # Late rows always count, so state is never evicted. RocksDB keeps it on disk instead of in the heap.
 _STATE_ON_DISK = {
@@ -24,7 +26,12 @@ def trigger(every: str | None) -> dict[str, object]:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    return {} if spark.conf.get(_PROVIDER, None) else _STATE_ON_DISK
+    """How state is kept, as far as the session has not decided it."""
+    settings = {} if spark.conf.get(_PROVIDER, None) else dict(_STATE_ON_DISK)
+    if not spark.conf.get(_PARTITIONS, None):
+        # Every partition commits a store in every batch, and adaptive execution cannot resize them.
+        settings[_PARTITIONS] = str(max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS))
+    return settings
 
 
 @dataclass(frozen=True)

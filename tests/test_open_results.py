@@ -8,7 +8,7 @@ import pytest
 
 from meterlake.plans import exploration, feature_table, layouts, serving
 from meterlake.plans.shared_sql import JANUARY, MODEL_TRIPS
-from tests.builders import files_below
+from tests.builders import files_below, land
 from tests.comparison import run_sql
 
 
@@ -77,3 +77,8 @@ def test_columns_and_partitions_each_cut_the_scan(spark, small_dir, tmp_path):
     assert scanned["csv"] > scanned["flat"] > scanned["partitioned_by_time"] > scanned["partitioned_by_keys"] > 0
     assert scans["partitioned_unpruned"].files_opened == 3 * scans["partitioned_by_keys"].files_opened
     assert scans["flat"].cost_usd == pytest.approx(scanned["flat"] * 5e-12)
+
+
+def test_a_table_without_trips_has_no_partition_to_scan(spark, tmp_path):
+    report = layouts.scan_bytes_by_layout(spark, land(tmp_path, "yellow_trips", []))
+    assert not [row for row in report.collect() if row.layout.startswith("partitioned")]
