@@ -2,16 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.exact_dedup import exact_copies, without_white_space
+from meterlake.llm.extraction.main_text import extract_main_text
+from meterlake.llm.line_dedup import remove_similar_lines
 from meterlake.llm.mixing import Recipe, cyclic_weights, mix_plan
+from meterlake.llm.near_dedup import near_copies, word_similarity
 from meterlake.llm.packing import pack_documents
 from meterlake.llm.search import quantized, top_inner_products
 from meterlake.llm.sharding import balanced_shards, equal_text_links
 from meterlake.llm.substring_dedup import remove_repeated_passages
 from meterlake.llm.support.documents import document_key, whole_text
+from meterlake.llm.toxicity.scoring import ToxicityModel, fit_toxicity, score_toxicity
 from meterlake.sources.tables import table_path
 
 TRAINING_MIX = Recipe(cyclic_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
@@ -28,6 +32,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and list each piece with a checksum of its ids."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -57,12 +72,29 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 16) ->
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the first of all lines that are nearly the same, and return each document's remaining text."""
+    return remove_similar_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 35) -> DataFrame:
     """Remove all passages that occur twice, and report what each document loses and a digest of what it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate its offending words."""
+    scores = score_toxicity(read_corpus_table(spark, data_dir, "documents"), corpus_toxicity_model(spark, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "spans")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ only in white space, and name the one of each group that stays."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -74,3 +106,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by the training recipe, and report how many words of each document the mix takes."""
     return mix_plan(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, *, threshold: float = 0.85) -> DataFrame:
+    """Group the documents that share most of their five-word shingles, and keep the smallest id of each group."""
+    return near_copies(read_corpus_table(spark, data_dir, "documents"), word_similarity(threshold)).drop("document")

@@ -126,7 +126,11 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix of :func:`mix_plan` itself: each taken row once per copy. Sort by ``mix_offset`` to read it in order."""
+def mix_documents(documents: DataFrame, recipe: Recipe, offset_column: str | None = None) -> DataFrame:
+    """The mix of :func:`mix_plan` itself: each taken row, with all its columns, once per copy.
+
+    ``offset_column``, if named, gets the number of words before the row; sort by it to read the mix in order.
+    """
     rows, budget = _sized(documents, recipe)
-    return rows_of(documents, _served(rows, budget, recipe).select("document", "mix_offset"))
+    offsets = [F.col("mix_offset").alias(offset_column)] if offset_column else []
+    return rows_of(documents, _served(rows, budget, recipe).select("document", *offsets))

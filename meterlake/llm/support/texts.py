@@ -1,5 +1,6 @@
 """Words, characters and hashes of a batch of texts inside a task."""
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -67,10 +68,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base ** 1`` to ``base ** count`` modulo ``2 ** 64``, as products of two short tables."""
+    low = np.cumprod(np.full(math.isqrt(count) + 1, base, np.uint64))
+    steps = np.full(len(low), low[-1])
+    steps[0] = 1
+    return np.outer(np.cumprod(steps), low).ravel()[:count]
+
+
 def window_hashes(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of ``values[start:start + width]`` for each start, at a cost that does not depend on the width."""
     totals = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * np.cumprod(np.full(len(values), _BASE, np.uint64)), out=totals[1:])
+    np.cumsum(values * _powers(_BASE, len(values)), out=totals[1:])
     windows = totals[width:] - totals[:-width]
-    windows *= np.cumprod(np.full(len(windows), _INVERSE_BASE, np.uint64))
+    windows *= _powers(_INVERSE_BASE, len(windows))
     return scrambled(windows[starts])
