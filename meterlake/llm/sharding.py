@@ -8,7 +8,7 @@ that is left. Only counts per pair of shards are collected.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def _room_after(room: Sequence[int], moves: Moves) -> list[int]:
     return left
 
 
-def move_quotas(demand: Moves, room: Sequence[int]) -> Moves:
+def move_quotas(demand: Moves, room: Sequence[int]) -> Counter[tuple[int, int]]:
     """Cut the wanted moves per (origin, target) until no shard gains more documents than it has room for.
 
     Moves in opposite directions cancel out, so they are always granted.
@@ -66,20 +66,18 @@ def _edges(links: DataFrame, ids: DataFrame) -> DataFrame:
 def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
     """The documents that have more neighbours on a ``target`` shard than on their own, and that ``gain``.
 
-    ``pull`` is higher the fewer links those neighbours have, so that small groups are completed first.
+    ``tier`` is lower the fewer links those neighbours have, so that small groups can be completed first.
     """
-    theirs = placed.select(
-        F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"), (-F.col("degree")).alias("pull")
-    )
+    theirs = placed.select("doc_id", "shard", F.floor(F.log2("degree"))).toDF("neighbour", "target", "tier")
     votes = edges.join(theirs, "neighbour").groupBy("doc_id", "target")
-    votes = votes.agg(F.count("*").alias("votes"), F.max("pull").alias("pull"))
+    votes = votes.agg(F.count("*").alias("votes"), F.min("tier").alias("tier"))
     tallies = votes.join(placed, "doc_id").groupBy("doc_id", "shard", "degree")
     tallies = tallies.agg(
-        F.max(F.struct("votes", "pull", F.xxhash64("doc_id", "target").alias("lot"), "target")).alias("best"),
+        F.max(F.struct("votes", F.xxhash64("doc_id", "target").alias("lot"), "target", "tier")).alias("best"),
         F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
     )
     gain = (F.col("best.votes") - F.col("at_home")).alias("gain")
-    return tallies.select("doc_id", "shard", "degree", "best.target", "best.pull", gain).where("gain > 0")
+    return tallies.select("doc_id", "shard", "degree", "best.target", "best.tier", gain).where("gain > 0")
 
 
 def _undisputed(wishes: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
@@ -94,12 +92,19 @@ def _undisputed(wishes: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
     return wishes.join(lost, "doc_id", "left").where(F.col("gain") > F.coalesce("count", F.lit(0))).drop("count")
 
 
-def _granted(movers: DataFrame, quotas: Moves, shards: int) -> DataFrame:
-    """The best movers of each pair of shards, up to its quota."""
-    best_first = [F.col("gain").desc(), F.col("pull").desc(), "doc_id"]
-    table = F.lit([[quotas.get((origin, target), 0) for target in range(shards)] for origin in range(shards)])
-    ranked = with_position(movers, ["shard", "target"], best_first, "place")
-    return ranked.where(F.col("place") <= table[F.col("shard")][F.col("target")])
+def _granted(movers: DataFrame, room: Sequence[int]) -> tuple[DataFrame, Moves]:
+    """The movers for whom there is room, tier by tier and by gain; and their number per pair of shards."""
+    demand = sorted(movers.groupBy("tier", "shard", "target").count().collect())
+    quotas, refused = Counter(), Counter()
+    for _, tier in groupby(demand, lambda row: row.tier):
+        refused += {(origin, target): count for _, origin, target, count in tier}
+        fitting = move_quotas(refused, _room_after(room, quotas))
+        quotas, refused = quotas + fitting, refused - fitting
+    if quotas and refused:
+        table = F.lit([[quotas[origin, target] for target in range(len(room))] for origin in range(len(room))])
+        ranked = with_position(movers, ["shard", "target"], ["tier", F.col("gain").desc(), "doc_id"], "place")
+        movers = ranked.where(F.col("place") <= table[F.col("shard")][F.col("target")])
+    return movers.where(F.lit(bool(quotas))).select("doc_id", "target"), quotas
 
 
 def _propagated(edges: DataFrame, capacity: Sequence[int], max_sweeps: int) -> tuple[DataFrame, list[int]]:
@@ -113,12 +118,9 @@ def _propagated(edges: DataFrame, capacity: Sequence[int], max_sweeps: int) -> t
     for sweep in range(max_sweeps):
         if idle_sweeps == 2 or (wishes := stored(_wishes(edges, placed))).isEmpty():
             break
-        movers = stored(_undisputed(wishes, edges, sweep))
-        demand = {(row.shard, row.target): row["count"] for row in movers.groupBy("shard", "target").count().collect()}
-        quotas = move_quotas(demand, room)
+        moves, quotas = _granted(stored(_undisputed(wishes, edges, sweep)), room)
         idle_sweeps = 0 if quotas else idle_sweeps + 1
         if quotas:
-            moves = (movers if quotas == demand else _granted(movers, quotas, shards)).select("doc_id", "target")
             moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
             placed, room = stored(moved.drop("target")), _room_after(room, quotas)
     return placed.select("doc_id", "shard"), room

@@ -5,11 +5,11 @@ import random
 import numpy as np
 import pytest
 
-from meterlake.llm import jobs
+from meterlake.llm import jobs, jobs_sql
 from meterlake.llm.near_dedup import _draw, drop_near_copies, near_copies, super_minhash, word_similarity
 from meterlake.llm.support.ragged import Ragged
 from tests.comparison import assert_same_rows
-from tests.llm.builders import classes_by_brute_force, documents, edited, prose, words_of
+from tests.llm.builders import assert_matches_statement, classes_by_brute_force, documents, edited, prose, words_of
 
 
 def shingles(text):
@@ -64,7 +64,8 @@ def test_odd_rows_chains_and_pairs_on_the_threshold_match_brute_force(spark):
     for step in range(12):
         chain.append(edited(chain[-1], step, 2))
     texts = [
-        *(None, "", " \t\n", None, "one", "ONE", "one two", "Élan vital", "élan vital", "a b c d e", "A  b\tc\nd\x0be"),
+        *(None, "", " \t\n", None, "one", "ONE", "one two"),
+        *("Élan vital", "élan vital", "a b c d e", "A  b\tc\nd\x0be"),
         *(" ".join(base), " ".join(base[:21]), " ".join(base[4:]), "ha " * 3000, "ha " * 5, "ha ha"),
         *(long, edited(long, 1, 100), long[:200_000] + prose(4, 30_000), *chain),
     ]
@@ -96,6 +97,5 @@ def test_an_empty_table_gives_no_rows(spark):
     assert near_copies(documents(spark, [])).collect() == []
 
 
-def test_the_job_matches_brute_force(spark, small_dir):
-    rows = [(row.doc_id, row.text) for row in jobs.read_corpus_table(spark, small_dir, "documents").collect()]
-    assert_same_rows(jobs.near_duplicates(spark, small_dir), expected_groups(rows, 85))
+def test_the_job_matches_its_statement(spark, small_dir):
+    assert_matches_statement(jobs.near_duplicates(spark, small_dir), jobs_sql.NEAR_DUPLICATES, small_dir)
