@@ -42,31 +42,36 @@ def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"node": nodes, "root": nodes.take(_roots(len(nodes), *np.split(numbers, 2)))})
 
 
-def _contracted(links: DataFrame, tasks: int, step: int) -> tuple[DataFrame, DataFrame]:
-    """Merge each ``node`` into a ``component``. Also returns the links that are left between those."""
+def _lot(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node)
+
 
-    def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node)
+def _forests(links: DataFrame, step: int) -> DataFrame:
+    """The ``root`` of each ``node`` by the links of one partition, for every partition that has the node."""
+    held = links.withColumns({"one_lot": _lot("one", step), "other_lot": _lot("other", step)})
+    return stored(held.mapInArrow(_local_forest, links.toDF("node", "root").schema))
 
-    held = links.repartitionByRange(tasks, "other", "one")
-    held = held.withColumns({"one_lot": lot("one"), "other_lot": lot("other")})
-    forest = stored(held.mapInArrow(_local_forest, links.toDF("node", "root").schema))
-    merged = stored(forest.groupBy("node").agg(F.min_by("root", lot("root")).alias("component")))
-    ends = forest.join(merged.toDF("node", "one"), "node").join(merged.toDF("root", "other"), "root")
+
+def _contracted(links: DataFrame, tasks: int, step: int) -> tuple[DataFrame, DataFrame]:
+    """Merge each ``node`` into a ``component``. Also returns the links that are left between those."""
+    forests = _forests(links.repartitionByRange(tasks, "other", "one"), step)
+    merged = stored(forests.groupBy("node").agg(F.min_by("root", _lot("root", step)).alias("component")))
+    ends = forests.join(merged.toDF("node", "one"), "node").join(merged.toDF("root", "other"), "root")
     return merged, stored(ends.select("one", "other").where("one != other").distinct())
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each ``node`` of ``links``, two columns of one type, with a ``component``: one of the nodes it reaches.
 
-    Loops and links with a null end are ignored. No task holds much more than ``links_per_task`` links.
+    Loops and links with a null end are ignored. No task holds much more than ``links_per_task`` links; the graph
+    is contracted until no more than that are left between its roots.
     """
-    links = stored(links.toDF("one", "other").where("one != other"))
-    steps = []
-    while count := links.count():
-        merged, links = _contracted(links, math.ceil(count / links_per_task), len(steps))
+    links, steps = stored(links.toDF("one", "other").where("one != other")), []
+    while (count := links.count()) > (links_per_task if steps else 0):
+        tasks = max(math.ceil(count / links_per_task), links.sparkSession.sparkContext.defaultParallelism)
+        merged, links = _contracted(links, tasks, len(steps))
         steps.append(merged)
-    labels = steps.pop() if steps else links.toDF("node", "component")
+    labels = (_forests(links.coalesce(1), len(steps)) if count else links).toDF("node", "component")
     for merged in reversed(steps):
         followed = merged.join(labels.toDF("component", "final"), "component", "left")
         labels = stored(followed.select("node", F.coalesce("final", "component").alias("component")))

@@ -13,7 +13,7 @@ from meterlake.llm.support.repeats import _bundles, entries_sharing_a_key
 from meterlake.llm.support.scratch import stored
 from meterlake.llm.support.texts import slices, window_hashes
 from meterlake.session import shared_folder
-from tests.llm.builders import classes_by_brute_force, documents
+from tests.llm.builders import classes_by_brute_force
 
 
 def test_slices_do_not_depend_on_how_rows_arrive():
@@ -46,7 +46,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph_over_many_tasks(spark):
 def test_entries_sharing_a_key(spark, distinct):
     draw = random.Random(1)
     entries = [(draw.randrange(-900, 900), draw.randrange(2)) for _ in range(2000)] + [(5, n) for n in range(1000)]
-    table = documents(spark, [(*entry, "") for entry in entries], "key bigint, value bigint, text string")
+    table = spark.createDataFrame([(*entry, "") for entry in entries], "key bigint, value bigint, text string")
     found = entries_sharing_a_key(
         table, lambda rows: [rows["key"].to_numpy(), rows["value"].to_numpy()], ["key", "value"], 3000, distinct
     )
