@@ -11,7 +11,8 @@ lowest levels; their last splits and their leaf values see the earlier trees com
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -22,14 +23,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from meterlake.functions.numbers import nan_to_null
-from meterlake.ml.histograms import Block, Sapling, add_totals, merge_totals, pack_blocks, subtract_trees, total_blocks
+from meterlake.ml.histograms import (
+    Block,
+    Sapling,
+    add_totals,
+    merge_totals,
+    pack_blocks,
+    per_sapling,
+    subtract_trees,
+    total_blocks,
+)
 from meterlake.ml.model import BoostedTrees, model_inputs
 from meterlake.ml.settings import PRESETS, STOP_METRICS, BoostingSettings
 from meterlake.ml.splitting import deepen, plant
 from meterlake.ml.trees import BINS, Tree
 from meterlake.operators.sampling import DRAW, with_draw
 from meterlake.schemas import FEATURES, TARGET
-from meterlake.session import checkpointed
+from meterlake.session import temporary_checkpoint
 
 HOLDOUT_FRACTION = 0.1
 
@@ -38,7 +48,7 @@ _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
 _TOTALS_PER_MERGE = 32
 
-_BIN_SAMPLE_ROWS = 200_000
+_MOST_SAPLINGS = 16
 _TREES_PER_CHECKPOINT = 20
 
 _BLOCKS = StructType([StructField(name, BinaryType()) for name in Block._fields])
@@ -68,31 +78,8 @@ def rounds_without_gain(curve: Sequence[float]) -> list[int]:
     return waits
 
 
-def fit_boosted(
-    train: DataFrame, settings: BoostingSettings = PRESETS["default"], holdout: DataFrame | None = None
-) -> BoostedFit:
-    """Fit the tip to the features, where null means missing, and keep the trees up to the best round.
-
-    Rounds are judged on ``holdout``, or else on a random tenth of ``train`` that is held out of the fit. If
-    that leaves nothing to judge on, they are judged on the fitted rows.
-    """
-    started = time.monotonic()
-    data = _prepare(train, holdout, settings.seed)
-    grown, train_curve, holdout_curve, waited = [], [], [], 0
-    for tree, errors in islice(_grow(data, settings), settings.max_rounds):
-        on_fitted, on_held = errors[STOP_METRICS.index(settings.stop_metric)].tolist()
-        grown.append(tree)
-        train_curve.append(on_fitted / data.fitted_rows)
-        holdout_curve.append(on_held / data.held_rows if data.held_rows else train_curve[-1])
-        if settings.patience and (waited := rounds_without_gain(holdout_curve)[-1]) == settings.patience:
-            break
-    model = BoostedTrees(data.base, data.edges, grown[: len(grown) - waited])
-    seconds = time.monotonic() - started
-    return BoostedFit(model, settings, train_curve, holdout_curve, data.train_rows, data.held_rows, seconds)
-
-
 @dataclass(frozen=True)
-class _TrainingData:
+class TrainingData:
     """Checkpointed blocks of binned rows, whose residuals start as the distance from the mean tip ``base``."""
 
     blocks: DataFrame
@@ -102,13 +89,18 @@ class _TrainingData:
     train_rows: int
     fitted_rows: int
     held_rows: int
+    seconds: float
+
 
+@contextmanager
+def prepared(train: DataFrame, seed: int, holdout: DataFrame | None = None) -> Iterator[TrainingData]:
+    """Bin the rows once for any number of fits inside the ``with`` block. Null means missing.
 
-def _prepare(train: DataFrame, holdout: DataFrame | None, seed: int) -> _TrainingData:
-    """Deal the rows to tasks by their seeded draws, so the model does not depend on how they were stored."""
-    train_rows = train.count()
-    if train_rows == 0:
-        raise ValueError("there are no rows to train on")
+    Rounds are judged on ``holdout``, or else on a random tenth of ``train`` that is held out of the fit. Rows go
+    to tasks by their seeded draws, so a model does not depend on how they were stored. The bins are quantiles
+    of all fitted rows.
+    """
+    started, train_rows = time.monotonic(), train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, train_rows // _MIN_TASK_ROWS), math.ceil(train_rows / _MAX_TASK_ROWS))
 
@@ -117,45 +109,78 @@ def _prepare(train: DataFrame, holdout: DataFrame | None, seed: int) -> _Trainin
         return rows.select(tip.cast("double").alias(TARGET), F.lit(held).alias("held"), *model_inputs())
 
     if holdout is None:
-        # A handful of rows cannot spare any.
-        share = HOLDOUT_FRACTION if train_rows * HOLDOUT_FRACTION >= 2 else 0
-        drawn = with_draw(labelled(train, False), seed).withColumn("held", F.col(DRAW) < share)
+        drawn = with_draw(labelled(train, False), seed).withColumn("held", F.col(DRAW) < HOLDOUT_FRACTION)
     else:
         drawn = with_draw(labelled(train, False).union(labelled(holdout, True)), seed)
-    rows = checkpointed(drawn.withColumn("key", F.xxhash64(DRAW)).repartition(tasks, "key").sortWithinPartitions("key"))
-
-    fitted = ~F.col("held")
-    sampled = fitted & (F.col(DRAW) >= 1 - _BIN_SAMPLE_ROWS / train_rows)
-    shares = F.lit(np.arange(1, BINS - 1) / (BINS - 1))
-    base, fitted_rows, held_rows, *quantiles = rows.agg(
-        F.avg(F.when(fitted, F.col(TARGET))),
-        F.count_if(fitted),
-        F.count_if("held"),
-        *[F.percentile_approx(F.when(sampled, nan_to_null(name)), shares, 2000) for name in FEATURES],
-    ).first()
-    edges = [sorted(set(cuts or [])) for cuts in quantiles]
-    packable = rows.select((F.col(TARGET) - base).alias("residual"), "key", "held", *FEATURES)
-    blocks = checkpointed(packable.mapInArrow(partial(pack_blocks, edges=edges), _BLOCKS))
-    return _TrainingData(blocks, tasks, base, edges, train_rows, fitted_rows, held_rows)
-
-
-def _grow(data: _TrainingData, settings: BoostingSettings) -> Iterator[tuple[Tree, np.ndarray]]:
-    """Yield one finished tree after another, each with the error sums of the model up to it."""
+    dealt = drawn.withColumn("key", F.xxhash64(DRAW)).drop(DRAW).repartition(tasks, "key").sortWithinPartitions("key")
+    fitted, shares = ~F.col("held"), F.lit(np.arange(1, BINS - 1) / (BINS - 1))
+
+    with ExitStack() as kept:
+        with temporary_checkpoint(dealt) as rows:
+            base, fitted_rows, held_rows, *quantiles = rows.agg(
+                F.avg(F.when(fitted, F.col(TARGET))),
+                F.count_if(fitted),
+                F.count_if("held"),
+                *[F.percentile_approx(F.when(fitted, nan_to_null(name)), shares, 2000) for name in FEATURES],
+            ).first()
+            if not fitted_rows or not held_rows:
+                raise ValueError(f"too few rows: {fitted_rows} to fit and {held_rows} held out to judge the rounds")
+            edges = [sorted(set(cuts or [])) for cuts in quantiles]
+            packable = rows.select((F.col(TARGET) - base).alias("residual"), "key", "held", *FEATURES)
+            packed = packable.mapInArrow(partial(pack_blocks, edges=edges), _BLOCKS)
+            blocks = kept.enter_context(temporary_checkpoint(packed)).persist()
+        yield TrainingData(blocks, tasks, base, edges, train_rows, fitted_rows, held_rows, time.monotonic() - started)
+
+
+def fit_prepared(data: TrainingData, settings: BoostingSettings) -> BoostedFit:
+    """Fit the tip to the features, and keep the trees up to the best round."""
+    started = time.monotonic()
+    grown, train_curve, holdout_curve, waited = [], [], [], 0
+    with closing(_grow(data, settings)) as growth:
+        for tree, errors in islice(growth, settings.max_rounds):
+            on_fitted, on_held = errors[STOP_METRICS.index(settings.stop_metric)].tolist()
+            grown.append(tree)
+            train_curve.append(on_fitted / data.fitted_rows)
+            holdout_curve.append(on_held / data.held_rows)
+            if settings.patience and (waited := rounds_without_gain(holdout_curve)[-1]) == settings.patience:
+                break
+    model = BoostedTrees(data.base, data.edges, grown[: len(grown) - waited])
+    seconds = data.seconds + time.monotonic() - started
+    return BoostedFit(model, settings, train_curve, holdout_curve, data.train_rows, data.held_rows, seconds)
+
+
+def fit_boosted(
+    train: DataFrame, settings: BoostingSettings = PRESETS["default"], holdout: DataFrame | None = None
+) -> BoostedFit:
+    """:func:`fit_prepared` on rows that are :func:`prepared` for just this fit."""
+    with prepared(train, settings.seed, holdout) as data:
+        return fit_prepared(data, settings)
+
+
+def _grow(data: TrainingData, settings: BoostingSettings) -> Generator[tuple[Tree, np.ndarray]]:
+    """Yield one finished tree after another, each with the error sums of the model up to it.
+
+    Every so many trees, the residuals are checkpointed anew and their previous checkpoint is released.
+    """
     generator = np.random.default_rng(settings.seed)
-    blocks = data.blocks
+    blocks, reported = data.blocks, 0
     recent: list[Tree] = []
     saplings: list[Sapling] = []
-    while True:
-        saplings.append(plant(settings, generator))
-        errors, histograms = _totals(blocks, data.tasks, recent, saplings)
-        if recent:
-            yield recent[-1], errors
-        if len(recent) == _TREES_PER_CHECKPOINT:
-            blocks = checkpointed(blocks.mapInArrow(partial(subtract_trees, trees=recent), _BLOCKS))
-            recent = []
-        saplings = [deepen(sapling, histogram, settings) for sapling, histogram in zip(saplings, histograms)]
-        if len(saplings) == settings.max_depth:
-            recent.append(saplings.pop(0).tree)
+    with ExitStack() as kept:
+        while True:
+            if len(saplings) < _MOST_SAPLINGS:
+                saplings.append(plant(settings, generator))
+            errors, totals = _totals(blocks, data.tasks, recent, saplings)
+            if len(recent) > reported:
+                yield recent[-1], errors
+            if len(recent) == _TREES_PER_CHECKPOINT:
+                with kept.pop_all():
+                    renewed = blocks.mapInArrow(partial(subtract_trees, trees=recent), _BLOCKS)
+                    blocks, recent = kept.enter_context(temporary_checkpoint(renewed)).persist(), []
+            reported = len(recent)
+            saplings = [deepen(sapling, own, settings) for sapling, own in zip(saplings, totals)]
+            if not saplings[0].open_leaves:
+                recent.append(saplings.pop(0).tree)
 
 
 def _totals(
@@ -168,6 +193,4 @@ def _totals(
         gathered = totals.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task").drop("task")
         totals = gathered.mapInArrow(merge_totals, _TOTALS)
     errors, cells = add_totals(totals.toArrow().to_batches())
-    shapes = [sapling.histogram_shape for sapling in saplings]
-    pieces = np.split(cells, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-    return errors.reshape(2, 2), [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+    return errors.reshape(2, 2), per_sapling(cells, saplings)

@@ -17,17 +17,32 @@ _BLOCK_ROWS = 65_536
 
 
 class Sapling(NamedTuple):
-    """A tree that is still growing, the features it may use, and the odd number that picks its rows."""
+    """A growing tree, the features it may use, the odd number that picks its rows, and the leaves it may split."""
 
     tree: Tree
     features: np.ndarray
     salt: np.uint32
     row_fraction: float
+    open_leaves: list[int]
+    depth: int
 
     @property
-    def histogram_shape(self) -> tuple[int, ...]:
-        """Row counts and residual sums, per feature, leaf and bin."""
-        return 2, len(self.features), len(self.tree.values), BINS
+    def cells(self) -> int:
+        """The number of its totals."""
+        return len(self.tree.values) + len(self.features) * len(self.open_leaves) * BINS
+
+    def divide(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Its totals per leaf; and per feature, open leaf and bin.
+
+        A total is a complex number, rows plus ``1j`` times their residuals, so that one addition keeps both.
+        """
+        by_leaf, histogram = np.split(totals, [len(self.tree.values)])
+        return by_leaf, histogram.reshape(len(self.features), len(self.open_leaves), BINS)
+
+
+def per_sapling(totals: np.ndarray, saplings: Sequence[Sapling]) -> list[np.ndarray]:
+    """Each sapling's part of the totals of a pass."""
+    return np.split(totals, np.cumsum([sapling.cells for sapling in saplings])[:-1])
 
 
 class Block(NamedTuple):
@@ -83,35 +98,39 @@ def total_blocks(
     The errors are the absolute and the squared sums, each for the fitted and for the held-out rows. A
     sapling's histogram is of the residuals that remain after the saplings before it, as far as they have grown.
     """
-    errors = np.zeros((2, 2))
-    histograms = [np.zeros(sapling.histogram_shape, np.float32) for sapling in saplings]
+    errors, totals = np.zeros((2, 2)), np.zeros(sum(sapling.cells for sapling in saplings), np.complex128)
     for block in _blocks(batches):
         columns = split_columns(block.bins)
         residuals = block.residuals - sum_of_trees(finished, columns)
         errors += [np.bincount(block.held, loss(residuals), 2) for loss in (np.abs, np.square)]
-        for sapling, histogram in zip(saplings, histograms):
+        for sapling, own in zip(saplings, per_sapling(totals, saplings)):
             leaves = sapling.tree.leaves(columns)
-            _count(histogram, block, sapling, leaves, residuals)
+            _count(own, block, sapling, leaves, residuals)
             residuals -= sapling.tree.values.take(leaves)
-    yield _as_row({"errors": errors, "histograms": np.concatenate(histograms, axis=None)})
+    yield _as_row({"errors": errors, "histograms": totals.astype(np.complex64)})
 
 
-def _count(histogram: np.ndarray, block: Block, sapling: Sapling, leaves: np.ndarray, residuals: np.ndarray) -> None:
-    cells = histogram[0, 0].size
-    used = ~block.held & (block.keys * sapling.salt < sapling.row_fraction * 2**32)
-    # Rows that the sapling does not use are counted beyond the end and cut off.
-    starts = np.where(used, leaves * BINS, cells)
-    for place, feature in enumerate(sapling.features):
-        cell = starts + block.bins[feature]
-        histogram[0, place] += np.bincount(cell, None, cells)[:cells].reshape(-1, BINS)
-        histogram[1, place] += np.bincount(cell, residuals, cells)[:cells].reshape(-1, BINS)
+def _count(totals: np.ndarray, block: Block, sapling: Sapling, leaves: np.ndarray, residuals: np.ndarray) -> None:
+    by_leaf, histogram = sapling.divide(totals)
+    amounts = (~block.held & (block.keys * sapling.salt < sapling.row_fraction * 2**32)).astype(np.complex128)
+    amounts.imag = amounts.real * residuals
+    np.add.at(by_leaf, leaves, amounts)
+    if not sapling.open_leaves:
+        return
+    first_cells = np.full(len(by_leaf), -1)
+    first_cells[sapling.open_leaves] = np.arange(len(sapling.open_leaves)) * BINS
+    starts = first_cells.take(leaves)
+    # Rows of closed leaves add nothing, wherever they point.
+    amounts[starts < 0] = 0
+    for cells, feature in zip(histogram, sapling.features):
+        np.add.at(cells.reshape(-1), starts + block.bins[feature], amounts)
 
 
 def add_totals(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
     """The summed errors and histograms of rows from :func:`total_blocks`; nothing if there are no rows."""
     sums: list[np.ndarray] = []
-    for arrays in _arrays(batches, np.float64, np.float32):
-        sums = sums or [np.zeros(len(values)) for values in arrays]
+    for arrays in _arrays(batches, np.float64, np.complex64):
+        sums = sums or [np.zeros(len(values), np.result_type(values, np.float64)) for values in arrays]
         for total, values in zip(sums, arrays):
             total += values
     return sums
@@ -120,4 +139,4 @@ def add_totals(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
 def merge_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a partition of rows from :func:`total_blocks` to one."""
     if sums := add_totals(batches):
-        yield _as_row({"errors": sums[0], "histograms": sums[1].astype(np.float32)})
+        yield _as_row({"errors": sums[0], "histograms": sums[1].astype(np.complex64)})

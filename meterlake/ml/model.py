@@ -38,11 +38,11 @@ class BoostedTrees(Transformer):
 
     def to_document(self) -> dict[str, Any]:
         """The model as plain numbers for JSON. Unlike a pickle, that is safe to load from anywhere."""
-        trees = [{"levels": tree.levels, "values": tree.values.tolist()} for tree in self.trees]
+        trees = [{"splits": tree.splits, "values": tree.values.tolist()} for tree in self.trees]
         return {"base": self.base, "edges": self.edges, "trees": trees}
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "BoostedTrees":
         """The model that :meth:`to_document` described."""
-        trees = [Tree(tree["levels"], np.array(tree["values"], float)) for tree in document["trees"]]
+        trees = [Tree(tree["splits"], np.array(tree["values"], float)) for tree in document["trees"]]
         return cls(document["base"], document["edges"], trees)

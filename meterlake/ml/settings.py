@@ -7,11 +7,15 @@ STOP_METRICS = ("mae", "mse")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Settings of one fit. It stops after ``patience`` rounds without a lower ``stop_metric``; never if 0."""
+    """Settings of one fit. It stops after ``patience`` rounds without a lower ``stop_metric``; never if 0.
+
+    A tree grows until it has ``max_leaves`` or no split gains; its depth is limited only if ``max_depth`` is set.
+    """
 
     learning_rate: float = 0.1
     max_rounds: int = 300
     max_leaves: int = 63
+    max_depth: int | None = None
     min_leaf_rows: int = 200
     l2_penalty: float = 1.0
     row_fraction: float = 1.0
@@ -29,11 +33,8 @@ class BoostingSettings:
             raise ValueError("a model needs at least one round, two leaves and one row per leaf")
         if self.l2_penalty < 0 or self.patience < 0:
             raise ValueError("neither the penalty nor the patience can be negative")
-
-    @property
-    def max_depth(self) -> int:
-        """The least depth that has room for ``max_leaves``."""
-        return (self.max_leaves - 1).bit_length()
+        if self.max_depth is not None and self.max_depth < 1:
+            raise ValueError("a depth limit must be at least 1")
 
 
 PRESETS = {
@@ -46,6 +47,7 @@ PRESETS = {
 SUBSAMPLED = BoostingSettings(
     max_rounds=500,
     max_leaves=2**8,
+    max_depth=8,
     min_leaf_rows=50,
     row_fraction=0.8,
     feature_fraction=0.8,

@@ -15,7 +15,7 @@ def plant(settings: BoostingSettings, generator: np.random.Generator) -> Sapling
     count = max(1, round(settings.feature_fraction * len(FEATURES)))
     features = np.sort(generator.permutation(len(FEATURES))[:count])
     salt = generator.integers(2**32, dtype=np.uint32) | np.uint32(1)
-    return Sapling(Tree([], np.zeros(1)), features, salt, settings.row_fraction)
+    return Sapling(Tree([], np.zeros(1)), features, salt, settings.row_fraction, open_leaves=[0], depth=0)
 
 
 def _mean(counts_and_sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
@@ -59,19 +59,23 @@ def _best_split(histogram: np.ndarray, features: np.ndarray, settings: BoostingS
     return _Split(gains[row, last_bin], int(column), int(threshold), left[:, row, last_bin])
 
 
-def deepen(sapling: Sapling, histogram: np.ndarray, settings: BoostingSettings) -> Sapling:
-    """Add a level, splitting the leaves that gain most for as long as the tree has room for more."""
-    totals = histogram[:, 0].sum(axis=2)
-    divisible = np.flatnonzero(totals[0] >= 2 * settings.min_leaf_rows).tolist()
-    splits = {leaf: _best_split(histogram[:, :, leaf], sapling.features, settings) for leaf in divisible}
-    gaining = sorted((leaf for leaf in splits if splits[leaf].gain > 0), key=lambda leaf: -splits[leaf].gain)
-    chosen = gaining[: settings.max_leaves - np.count_nonzero(totals[0])]
-
-    # A leaf that is not split hands all its rows to its left child.
-    left = totals.copy()
-    for leaf in chosen:
-        left[:, leaf] = splits[leaf].left_totals
-    children = np.stack([left, totals - left], axis=2).reshape(2, -1)
-    level = [(leaf, splits[leaf].column, splits[leaf].threshold) for leaf in chosen]
-    values = settings.learning_rate * _mean(children, settings)
-    return sapling._replace(tree=Tree([*sapling.tree.levels, level], values))
+def deepen(sapling: Sapling, totals: np.ndarray, settings: BoostingSettings) -> Sapling:
+    """Renew the leaf values and add a level, splitting the open leaves that gain most while there is room."""
+    by_leaf, histogram = (np.stack([part.real, part.imag]) for part in sapling.divide(totals))
+    best = {
+        leaf: _best_split(histogram[:, :, place], sapling.features, settings)
+        for place, leaf in enumerate(sapling.open_leaves)
+    }
+    gaining = sorted((leaf for leaf in best if best[leaf].gain > 0), key=lambda leaf: -best[leaf].gain)
+    leaves, splits, children = list(by_leaf.T), list(sapling.tree.splits), []
+    for leaf in gaining[: settings.max_leaves - len(leaves)]:
+        children += [leaf, len(leaves)]
+        splits.append((leaf, best[leaf].column, best[leaf].threshold))
+        leaves.append(leaves[leaf] - best[leaf].left_totals)
+        leaves[leaf] = best[leaf].left_totals
+
+    depth = sapling.depth + 1
+    may_grow = len(leaves) < settings.max_leaves and depth != settings.max_depth
+    divisible = [leaf for leaf in children if may_grow and leaves[leaf][0] >= 2 * settings.min_leaf_rows]
+    values = settings.learning_rate * _mean(np.array(leaves).T, settings)
+    return sapling._replace(tree=Tree(splits, values), open_leaves=divisible, depth=depth)

@@ -1,17 +1,20 @@
 """Complete training runs: read the data, fit, compare with the baselines, log, and save with a scorecard."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.ml.artifacts import Artifact, compare_reloaded, load_artifact, save_artifact, scorecard
 from meterlake.ml.baselines import fit_baselines
-from meterlake.ml.boosting import fit_boosted
+from meterlake.ml.boosting import fit_boosted, fit_prepared, prepared
 from meterlake.ml.importance import shuffle_importance
 from meterlake.ml.scoring import compare_models
 from meterlake.ml.settings import PRESETS, SUBSAMPLED, BoostingSettings
 from meterlake.operators.sampling import sample_exact
 from meterlake.schemas import CHANNEL_COLUMNS
+from meterlake.session import temporary_checkpoint
 from meterlake.sources.channels import decode_missing, read_channel
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,32 @@ def _log_scores(card: dict) -> None:
     log.info("baseline:mae=%s;", card["scores"]["baseline_rule"]["mae"])
 
 
+@contextmanager
+def channel_trainer(
+    spark: SparkSession, train_folder: str, validation_folder: str, seed: int, smoke_rows: int | None = None
+) -> Iterator[Callable[[str, BoostingSettings], Artifact]]:
+    """Read and prepare the train channel once. Yields a function of a model folder and settings that trains on it.
+
+    -1 means missing. The validation channel is only scored; it never influences a fit. For a quick trial of a
+    setup, ``smoke_rows`` uses a sample of that size from each channel.
+    """
+    train, valid = (decode_missing(read_channel(spark, folder)) for folder in (train_folder, validation_folder))
+    if smoke_rows:
+        train, valid = (sample_exact(rows, smoke_rows, seed) for rows in (train, valid))
+    with ExitStack() as kept:
+        with temporary_checkpoint(train) as parsed:
+            baselines, data = fit_baselines(parsed), kept.enter_context(prepared(parsed, seed))
+
+        def train_and_save(model_folder: str, settings: BoostingSettings) -> Artifact:
+            fit = fit_prepared(data, settings)
+            artifact = Artifact(fit.model, scorecard(fit, compare_models({"boosted": fit.model, **baselines}, valid)))
+            _log_scores(artifact.card)
+            save_artifact(spark, artifact, model_folder)
+            return artifact
+
+        yield train_and_save
+
+
 def train_from_channels(
     spark: SparkSession,
     train_folder: str,
@@ -32,19 +61,9 @@ def train_from_channels(
     settings: BoostingSettings = PRESETS["default"],
     smoke_rows: int | None = None,
 ) -> Artifact:
-    """Train with -1 meaning missing. The validation channel is only scored; it never influences the fit.
-
-    For a quick trial of a setup, ``smoke_rows`` uses a sample of that size from each channel.
-    """
-    train, valid = (decode_missing(read_channel(spark, folder)) for folder in (train_folder, validation_folder))
-    if smoke_rows:
-        train, valid = (sample_exact(rows, smoke_rows, settings.seed) for rows in (train, valid))
-    fit = fit_boosted(train, settings)
-    comparison = compare_models({"boosted": fit.model, **fit_baselines(train)}, valid)
-    artifact = Artifact(fit.model, scorecard(fit, comparison))
-    _log_scores(artifact.card)
-    save_artifact(spark, artifact, model_folder)
-    return artifact
+    """Train, score and save one model with a :func:`channel_trainer`."""
+    with channel_trainer(spark, train_folder, validation_folder, settings.seed, smoke_rows) as train:
+        return train(model_folder, settings)
 
 
 def train_against_validation(

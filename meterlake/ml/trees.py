@@ -31,23 +31,23 @@ def split_columns(bins: np.ndarray) -> np.ndarray:
 
 
 class Tree(NamedTuple):
-    """The ``(node, column, threshold)`` splits of each level, and the values of the nodes below the last.
+    """The ``(leaf, column, threshold)`` splits in the order they were made, and the value of each leaf.
 
-    Node ``n`` sends a row to ``2n + 1`` if it is split and the column exceeds the threshold, else to ``2n``.
+    All rows start in leaf 0. Split ``n``, counted from 1, moves the rows of its leaf whose column exceeds the
+    threshold to the new leaf ``n``.
     """
 
-    levels: Sequence[Sequence[tuple[int, int, int]]]
+    splits: Sequence[tuple[int, int, int]]
     values: np.ndarray
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The final node of each row of :func:`split_columns`."""
-        nodes = np.zeros(columns.shape[1], np.min_scalar_type(len(self.values) - 1))
-        for splits in self.levels:
-            goes_right = np.zeros(len(nodes), bool)
-            for node, column, threshold in splits:
-                goes_right |= (nodes == node) & (columns[column] > threshold)
-            nodes = nodes + nodes + goes_right.view(np.uint8)
-        return nodes.astype(np.intp)
+        """The leaf of each row of :func:`split_columns`. Comparing whole columns of bytes beats looking rows up."""
+        leaves = np.zeros(columns.shape[1], np.min_scalar_type(len(self.splits)))
+        for new, (leaf, column, threshold) in enumerate(self.splits, 1):
+            moves = leaves == leaf
+            moves &= columns[column] > threshold
+            leaves += moves.view(np.uint8) * leaves.dtype.type(new - leaf)
+        return leaves.astype(np.intp)
 
 
 def sum_of_trees(trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:

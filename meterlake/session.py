@@ -64,6 +64,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`checkpointed` rows whose files, and cache if any, are released when the ``with`` block ends."""
+    spark, stored = rows.sparkSession, checkpointed(rows)
+    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
+        folder = spark._jvm.org.apache.hadoop.fs.Path(written)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once. That pays for steps, like fits, that idle between many short jobs."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -19,6 +19,8 @@ from meterlake.ml.scoring import compare_models, predict
 from meterlake.ml.settings import BoostingSettings
 from meterlake.ml.splitting import deepen, plant
 from meterlake.schemas import CHANNEL_COLUMNS, FEATURES, TARGET
+from meterlake.session import shared_folder
+from tests.builders import files_below
 
 pytestmark = pytest.mark.training
 
@@ -54,7 +56,7 @@ def test_the_chosen_split_is_the_best_of_all(seed):
     chance = np.random.default_rng(seed)
     bins = chance.choice(np.uint8([0, 1, 2, 7, 255][seed % 2 :]), (len(FEATURES), 200))
     residuals = chance.normal(size=200)
-    histogram = np.array([[np.bincount(row, weights, trees.BINS) for row in bins] for weights in (None, residuals)])
+    histogram = [np.bincount(row, None, trees.BINS) + 1j * np.bincount(row, residuals, trees.BINS) for row in bins]
 
     def explained(goes_right: np.ndarray) -> float:
         sides = residuals[goes_right], residuals[~goes_right]
@@ -62,7 +64,7 @@ def test_the_chosen_split_is_the_best_of_all(seed):
         return sum(side.sum() ** 2 / (len(side) + SETTINGS.l2_penalty) for side in sides) if allowed else 0
 
     every_split = [np.where(row == 0, way, row > cut) for row in bins for cut in set(row) for way in (False, True)]
-    stump = deepen(plant(SETTINGS, chance), histogram[:, :, np.newaxis], SETTINGS).tree
+    stump = deepen(plant(SETTINGS, chance), np.append(histogram[0].sum(), histogram), SETTINGS).tree
     chosen = stump.leaves(trees.split_columns(bins))
     assert explained(chosen == 1) == pytest.approx(max(map(explained, every_split)))
 
@@ -93,16 +95,38 @@ def test_patience_keeps_the_trees_up_to_the_best_round(fit):
     assert boosting.rounds_without_gain([3, 2, 2, 4, 1, 1]) == [0, 0, 1, 2, 0, 1]
 
 
-def test_it_is_as_accurate_as_mllib_on_unseen_rows(spark, fit):
+def test_it_is_as_accurate_as_mllib_after_as_many_rounds(spark, fit):
     train, unseen = (spark.createDataFrame(_trips(3000, seed)) for seed in (1, 4))
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    learn = GBTRegressor(labelCol=TARGET, maxIter=10, maxDepth=4, stepSize=0.25, minInstancesPerNode=30, seed=1)
+    rounds = len(fit.model.trees)
+    # MLlib's gradient is twice the residual, so this is the same learning rate.
+    learn = GBTRegressor(labelCol=TARGET, maxIter=rounds, maxDepth=4, stepSize=0.15, minInstancesPerNode=30, seed=1)
     theirs = compare_models({"mllib": Pipeline(stages=[assemble, learn]).fit(train.fillna(-1))}, unseen.fillna(-1))
     ours = compare_models({"boosted": fit.model}, unseen).first()
     assert ours.rmse < 0.65
     assert ours.rmse <= theirs.first().rmse
 
 
+@pytest.mark.parametrize(("max_depth", "leaves"), [(None, 8), (2, 3)])
+def test_only_the_settings_limit_a_lopsided_tree(spark, max_depth, leaves):
+    steps = spark.range(800).select(*(F.lit(0.0).alias(name) for name in FEATURES), (F.col("id") % 8).alias("step"))
+    rows = steps.withColumns({"fare_amount": F.col("step"), TARGET: F.pow(F.lit(6.0), "step")})
+    settings = replace(SETTINGS, max_rounds=1, max_leaves=8, max_depth=max_depth, l2_penalty=0.0)
+    (tree,) = boosting.fit_boosted(rows, settings, holdout=rows).model.trees
+    assert len(tree.values) == leaves
+
+
+def test_a_large_fit_bins_all_rows_and_leaves_no_checkpoints(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
+    rows = spark.range(255_000).select(*(F.lit(0.0).alias(name) for name in FEATURES), F.col("id").alias(TARGET))
+    before = files_below(shared_folder(spark))
+    settings = replace(SETTINGS, max_rounds=3, max_leaves=2)
+    fit = boosting.fit_boosted(rows.withColumn("fare_amount", F.col(TARGET)), settings, holdout=rows.limit(5))
+    edges = fit.model.edges[FEATURES.index("fare_amount")]
+    assert edges == pytest.approx(range(1000, 255_000, 1000), abs=255_000 / 2000 + 1)
+    assert files_below(shared_folder(spark)) == before
+
+
 def test_missing_values_go_where_they_were_learned_or_with_the_majority(spark, fit):
     fixed = {"fare_amount": F.lit(40), "pickup_hour": F.lit(None)}
     rows = spark.createDataFrame(_trips(500, seed=5)).withColumns(fixed)
@@ -133,12 +157,13 @@ def test_the_json_form_predicts_the_same(spark, fit):
     assert predict(reloaded, rows).collect() == predict(fit.model, rows).collect()
 
 
-def test_a_single_row_gives_a_constant_and_no_row_an_error(spark):
+def test_too_few_rows_and_bad_tips_are_refused(spark):
     row = spark.createDataFrame(_trips(1, seed=10))
-    scored = predict(boosting.fit_boosted(row, replace(SETTINGS, max_leaves=2, patience=1)).model, row).first()
-    assert scored.predicted == scored.tip_amount
-    with pytest.raises(ValueError, match="no rows"):
-        boosting.fit_boosted(row.limit(0))
+    fit = boosting.fit_boosted(row, replace(SETTINGS, max_leaves=2, patience=1), holdout=row)
+    assert predict(fit.model, row).first().predicted == row.first().tip_amount
+    for rows in (row, row.limit(0)):
+        with pytest.raises(ValueError, match="too few rows"):
+            boosting.fit_boosted(rows)
     with pytest.raises(Exception, match="no finite tip"):
         boosting.fit_boosted(row.withColumn(TARGET, F.lit(float("nan"))))
 
