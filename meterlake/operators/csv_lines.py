@@ -5,20 +5,19 @@ Line 1 of a file is its header. Cells are unquoted, are not trimmed, and bind to
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import DECIMAL, INTEGER, typed_cell, whole, whole_number_cell
+from meterlake.operators.ordering import RUNNING_TOTAL, with_position, with_running_total
 from meterlake.operators.sizing import broadcast_if_small
 
-MAX_EXTRACT_LINES = 200_000
-
 _CELL_CLASSES = ("empty_cells", "integer_cells", "decimal_cells", "text_cells")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a file's first nor empty."""
-    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+def data_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
+    """The lines that are neither a file's header nor empty."""
+    return lines.where((F.col("line_no") > header_lines) & (F.col("line_text") != ""))
 
 
 def _with_cells(lines: DataFrame, expected: int) -> DataFrame:
@@ -64,11 +63,16 @@ def _without_headers(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(headers), ["file_name", "line_text"], "left_anti")
 
 
-def _cell_class(cell: Column) -> Column:
-    """The index of a cell's class in ``_CELL_CLASSES``."""
+def cell_class(cell: Column) -> Column:
+    """0 for an empty cell, 1 for an integer, 2 for another number and 3 for any other text."""
     return F.when(cell == "", 0).when(cell.rlike(whole(INTEGER)), 1).when(cell.rlike(whole(DECIMAL)), 2).otherwise(3)
 
 
+def type_of_class(highest: Column) -> Column:
+    """The type of a column from the highest :func:`cell_class` of its cells."""
+    return F.when(highest == 1, "bigint").when(highest == 2, "double").otherwise("string")
+
+
 def infer_types(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """Infer each column's type from all of its cells, and tell whether that differs from the declared one.
 
@@ -78,51 +82,38 @@ def infer_types(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     complete = _with_cells(_without_headers(lines), len(declared)).where(F.size("cells") == len(declared))
     counts = (
         complete.select(F.posexplode("cells").alias("at", "cell"))
-        .select((F.col("at") + 1).alias("position"), _cell_class(F.col("cell")).alias("class"))
+        .select((F.col("at") + 1).alias("position"), cell_class(F.col("cell")).alias("class"))
         .groupBy("position")
-        .agg(*[F.count_if(F.col("class") == index).alias(name) for index, name in enumerate(_CELL_CLASSES)])
+        .agg(
+            *[F.count_if(F.col("class") == index).alias(name) for index, name in enumerate(_CELL_CLASSES)],
+            F.max("class").alias("highest"),
+        )
     )
     columns = lines.sparkSession.range(1, len(declared) + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("position"),
         F.element_at(F.lit(list(declared)), F.col("id").cast("int")).alias("column_name"),
         F.element_at(F.lit(list(declared.values())), F.col("id").cast("int")).alias("declared_type"),
     )
-    inferred = (
-        F.when(F.col("text_cells") > 0, "string")
-        .when(F.col("decimal_cells") > 0, "double")
-        .when(F.col("integer_cells") > 0, "bigint")
-        .otherwise("string")
-    )
+    inferred = type_of_class(F.col("highest"))
     widened = F.when(F.col("declared_type") == "int", "bigint").otherwise(F.col("declared_type"))
     return (
         columns.join(F.broadcast(counts), "position", "left")
         .fillna(0, list(_CELL_CLASSES))
         .withColumns({"inferred_type": inferred, "differs": inferred != widened})
+        .drop("highest")
     )
 
 
-def first_lines(lines: DataFrame, count: int) -> DataFrame:
+def first_lines(lines: DataFrame, count: int, header_lines: int = 1) -> DataFrame:
     """The first ``count`` data lines by file name and line number, with their ``position`` from 1.
 
-    Lines are counted in blocks first. Only the blocks that reach into the extract are sorted, so the work of
-    the last task does not grow with the number of input partitions.
+    Lines are counted in blocks first, and only the blocks that reach into the extract are sorted. Blocks and
+    lines are both numbered in slices, so an extract may be of any size.
     """
-    if count > MAX_EXTRACT_LINES:
-        raise ValueError(f"an extract holds at most {MAX_EXTRACT_LINES} lines")
-    blocked = data_lines(lines).withColumn("block", F.floor(F.col("line_no") / max(count, 1)))
-    lines_before = F.sum("count").over(Window.orderBy("file_name", "block")) - F.col("count")
-    leading = (
-        blocked.groupBy("file_name", "block")
-        .count()
-        .orderBy("file_name", "block")
-        .limit(count)
-        .withColumn("lines_before", lines_before)
-        .where(F.col("lines_before") < count)
-    )
-    position = F.row_number().over(Window.orderBy("file_name", "line_no")).cast("bigint")
-    return (
-        blocked.join(F.broadcast(leading), ["file_name", "block"], "left_semi")
-        .orderBy("file_name", "line_no")
-        .limit(count)
-        .select(position.alias("position"), "file_name", "line_no", "line_text")
-    )
+    block = ["file_name", "block"]
+    blocked = data_lines(lines, header_lines).withColumn("block", F.floor(F.col("line_no") / max(count, 1)))
+    totals = with_running_total(blocked.groupBy(*block).count(), [], block, F.col("count"))
+    leading = totals.where(F.col(RUNNING_TOTAL) - F.col("count") < count).select(*block)
+    reached = blocked.join(broadcast_if_small(leading), block, "left_semi")
+    numbered = with_position(reached, [], ["file_name", "line_no"], "position")
+    return numbered.where(F.col("position") <= count).select("position", "file_name", "line_no", "line_text")

@@ -1,8 +1,8 @@
 """Column statistics that reveal gaps, impossible values, drift and leakage. Missing means null or NaN."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -11,6 +11,7 @@ from meterlake.operators.quantiles import median, value_ranks
 from meterlake.operators.splits import is_train
 from meterlake.operators.summaries import stack
 from meterlake.schemas import TARGET, ZONE
+from meterlake.session import checkpointed
 
 # A column that follows the target this closely probably contains it.
 LEAKAGE_CORRELATION = 0.9
@@ -25,18 +26,12 @@ def numeric_columns(rows: DataFrame, *left_out: str) -> list[str]:
     return [name for name in numeric if name not in left_out]
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One ``(column_name, value)`` row per cell, so that one small aggregate serves any number of columns."""
-    doubles = rows.select(*keep, *[F.col(name).cast("double") for name in columns])
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value").withColumn("value", nan_to_null("value"))
-
-
-def _for_every_column(statistics: DataFrame, columns: Sequence[str], *counts: str) -> DataFrame:
-    """Give every column a row, with zero ``counts``, even if the table was empty."""
-    names = statistics.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name")
-    )
-    return names.join(F.broadcast(statistics), "column_name", "left").fillna(0, list(counts))
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], statistics: Callable[[Column], list[Column]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row of ``statistics`` per group and ``column_name``, all from one wide aggregate."""
+    figures = [F.struct(F.lit(name).alias("column_name"), *statistics(nan_to_null(name))) for name in columns]
+    return rows.groupBy(*by).agg(F.array(*figures).alias("figures")).select(*by, F.inline("figures"))
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:
@@ -55,18 +50,17 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 
 def column_ranges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: its ``rows``, the values ``present``, and their minimum, mean and maximum."""
-    ranges = (
-        _cells(rows, columns, by)
-        .groupBy(*by, "column_name")
-        .agg(
+
+    def statistics(value: Column) -> list[Column]:
+        return [
             F.count("*").alias("rows"),
-            F.count("value").alias("present"),
-            F.min("value").alias("min_value"),
-            F.avg("value").alias("mean_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    return ranges if by else _for_every_column(ranges, columns, "rows", "present")
+            F.count(value).alias("present"),
+            F.min(value).alias("min_value"),
+            F.try_divide(F.sum(value), F.count(value)).alias("mean_value"),
+            F.max(value).alias("max_value"),
+        ]
+
+    return _per_column(rows, columns, statistics, by)
 
 
 def target_correlations(rows: DataFrame, target: str = TARGET, above: float = LEAKAGE_CORRELATION) -> DataFrame:
@@ -74,16 +68,16 @@ def target_correlations(rows: DataFrame, target: str = TARGET, above: float = LE
 
     It is null where either side is constant. A column is ``suspicious`` if it exceeds ``above``.
     """
-    columns = numeric_columns(rows, target)
-    pairs = _cells(rows.where(nan_to_null(target).isNotNull()), columns, [target]).where("value IS NOT NULL")
-    # Merged variances of a constant can be off zero by rounding; its extremes cannot.
-    varies = (F.min("value") < F.max("value")) & (F.min(target) < F.max(target))
-    pearson = F.try_divide(F.covar_pop("value", target), F.stddev_pop("value") * F.stddev_pop(target))
-    found = pairs.groupBy("column_name").agg(
-        F.count("*").alias("pairs"), F.when(varies, nan_to_null(pearson)).alias("correlation")
-    )
-    suspicious = (F.col("correlation") > above).eqNullSafe(True)
-    return _for_every_column(found, columns, "pairs").withColumn("suspicious", suspicious)
+
+    def statistics(value: Column) -> list[Column]:
+        paired = F.when(value.isNotNull(), F.col(target))
+        # Merged variances of a constant can be off zero by rounding; its extremes cannot.
+        varies = (F.min(value) < F.max(value)) & (F.min(paired) < F.max(paired))
+        pearson = F.try_divide(F.covar_pop(value, paired), F.stddev_pop(value) * F.stddev_pop(paired))
+        return [F.count(value).alias("pairs"), F.when(varies, nan_to_null(pearson)).alias("correlation")]
+
+    found = _per_column(rows.where(nan_to_null(target).isNotNull()), numeric_columns(rows, target), statistics)
+    return found.withColumn("suspicious", (F.col("correlation") > above).eqNullSafe(True))
 
 
 def target_by_split(features: DataFrame) -> DataFrame:
@@ -119,11 +113,16 @@ def _section(summary: DataFrame, subject: str, statistics: Mapping[str, str]) ->
 
 def feature_report(features: DataFrame) -> DataFrame:
     """All checks of a feature table as ``(section, subject, statistic, value, suspicious)`` rows."""
-    ranges = column_ranges(features, numeric_columns(features, TARGET))
+    numeric = numeric_columns(features)
+    # Of the other columns only their presence counts, so one pass gives both the gaps and the ranges.
+    presence = {name: F.when(F.isnotnull(name), 0) for name in features.columns if name not in numeric}
+    columns = checkpointed(column_ranges(features.withColumns(presence), features.columns))
+    gaps = columns.withColumn("missing", F.col("rows") - F.col("present")).where("missing > 0")
+    ranges = columns.where(F.col("column_name").isin(numeric) & (F.col("column_name") != TARGET))
     correlations = target_correlations(features.where(is_train()))
     sections = {
         "rows": _section(features.groupBy("split").count(), "split", {"count": "count"}),
-        "nulls": _section(missing_counts(features), "column_name", {"count": "missing"}),
+        "nulls": _section(gaps, "column_name", {"count": "missing"}),
         "range": _section(ranges, "column_name", {name: f"{name}_value" for name in ("min", "mean", "max")}),
         "target": _section(
             target_by_split(features), "split", {name: name for name in ("count", "mean", "median", "max")}

@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.sizing import broadcast_if_small
 from meterlake.session import checkpointed
 
 DRAW = "_draw"
@@ -12,6 +13,11 @@ DRAW = "_draw"
 _COPIES_PER_BUNDLE = 65_536
 
 
+def _contents(rows: DataFrame) -> list[Column | str]:
+    """What to hash of a row. The hash passes over nulls, so their places are hashed too."""
+    return [*rows.columns, *map(F.isnull, rows.columns)]
+
+
 def with_draw(rows: DataFrame, seed: int) -> DataFrame:
     """Add a ``DRAW`` that is uniform in [0, 1). Equal rows are separate rows and get separate draws.
 
@@ -27,21 +33,17 @@ def with_draw(rows: DataFrame, seed: int) -> DataFrame:
     )
     bundles = counted.withColumn("_first", F.lit(1).cast("bigint")).union(further_bundles)
     serials = F.sequence(F.col("_first"), F.least(F.col("_first") + _COPIES_PER_BUNDLE - 1, F.col("_copies")))
-    # The hash passes over nulls, so their places are hashed too.
-    hashed = F.xxhash64(F.lit(seed), "_serial", *rows.columns, *map(F.isnull, rows.columns))
+    hashed = F.xxhash64(F.lit(seed), "_serial", *_contents(rows))
     draw = F.shiftrightunsigned(hashed, 11) / float(2**53)
     return bundles.withColumn("_serial", F.explode(serials)).select(*rows.columns, draw.alias(DRAW))
 
 
-def sample_exact(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
-    """Exactly ``size`` rows drawn uniformly without replacement, or all rows if there are no more.
+def _smallest_draws(rows: DataFrame, total: int, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the smallest draws.
 
-    The sample is the rows with the smallest draws. Draws well below ``size / rows`` are taken unsorted, and
-    only a narrow band around it is ranked (Meng, "Scalable Simple Random Sampling", 2013).
+    Draws well below ``size / total`` are taken unsorted, and only a narrow band around it is ranked (Meng,
+    "Scalable Simple Random Sampling", 2013).
     """
-    total = rows.count()
-    if total <= size:
-        return rows
     margin = 5 * math.sqrt(size) + 10
     while True:
         candidates = checkpointed(with_draw(rows, seed).where(F.col(DRAW) < (size + margin) / total))
@@ -51,3 +53,18 @@ def sample_exact(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
             rest = candidates.where(~certain).orderBy(DRAW, *rows.columns).limit(size - taken)
             return candidates.where(certain).union(rest).drop(DRAW)
         margin *= 2
+
+
+def sample_exact(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
+    """Exactly ``size`` rows drawn uniformly without replacement, or all rows if there are no more.
+
+    The draw is made among 128-bit hashes of the rows, and only the winners are fetched in full.
+    """
+    total = rows.count()
+    if total <= size:
+        return rows
+    halves = {name: F.xxhash64(F.lit(name), *_contents(rows)) for name in ("_high", "_low")}
+    hashed, key = rows.withColumns(halves), list(halves)
+    winners = broadcast_if_small(_smallest_draws(hashed.select(*key), total, size, seed))
+    fetched = hashed.join(winners, key, "left_semi").dropDuplicates(key)
+    return checkpointed(fetched.join(winners, key).select(*rows.columns))

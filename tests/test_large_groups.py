@@ -140,3 +140,10 @@ def test_first_lines_run_on_into_the_next_file(spark):
     expected = sorted(row for row in rows if row[1] > 1 and row[2])[:25]
     found = first_lines(frame(spark, "trip_csv_lines", rows), 25)
     assert_same_rows(found, [(position, *row) for position, row in enumerate(expected, 1)])
+
+
+def test_an_extract_may_be_of_any_size(spark):
+    file_name, line_no = F.format_string("f%d", F.col("id") % 3), F.floor(F.col("id") / 3) + 2
+    lines = spark.range(300_000).select(file_name, line_no, F.lit("x")).toDF("file_name", "line_no", "line_text")
+    positions, last = first_lines(lines, 250_000).agg(F.count_distinct("position"), F.max(F.struct("*"))).first()
+    assert (positions, last) == (250_000, (250_000, "f2", 50_001, "x"))
