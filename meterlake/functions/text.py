@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 # What a cell must look like before it is cast. A bare cast would also take " 1", "1d", "NaN" or "2024".
@@ -65,3 +66,32 @@ def json_members(text: Column) -> Column:
 
     # Binding the parsed list to a lambda argument keeps Spark from parsing it once per use.
     return F.transform(F.array(items), members)[0].cast("array<struct<name string, value string>>")
+
+
+def compact_json_members(text: Column) -> Column:
+    """Like :func:`json_members` with each value as compact JSON: strings keep their quotes, numbers their spelling.
+
+    It walks the text token by token, so it suits the few rows of a report.
+    """
+
+    def unescaped(token: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")
+
+    def respelled(token: Column) -> Column:
+        return F.when(token.contains("\\"), F.btrim(F.to_json(unescaped(token)), F.lit("[]"))).otherwise(token)
+
+    def append(state: Column, token: Column) -> Column:
+        # Compact JSON holds neither tabs nor line feeds, so they can set the outermost members apart.
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        ends_member = (state["depth"] == 0) | (depth == 0) | ((depth == 1) & (token == ","))
+        written = F.when(ends_member, "\n").when((depth == 1) & (token == ":"), "\t").otherwise(respelled(token))
+        return F.struct(depth.alias("depth"), F.concat(state["text"], written).alias("text"))
+
+    def member(line: Column) -> Column:
+        name, value = (F.substring_index(line, "\t", side) for side in (1, -1))
+        return F.struct(F.get(unescaped(name), 0).alias("name"), value.alias("value"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"{JSON_STRING}|[-+.\w]+|\S"), 0)
+    start = F.struct(F.lit(0), F.lit("")).cast("struct<depth int, text string>")
+    lines = F.array_remove(F.split(F.aggregate(tokens, start, append)["text"], "\n"), "")
+    return F.when(json_members(text).isNotNull(), F.transform(lines, member))

@@ -6,32 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.entries import last_value
-from meterlake.functions.text import json_members, whole
+from meterlake.functions.text import compact_json_members, json_members, whole
 from meterlake.operators.ordering import top_per_group
 from meterlake.periods import Period
 
 UNKNOWN = "?"
 TARGET_WIDTH = 70
 
-_SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
-
 
 def masked_address(address: Column) -> Column:
     """Hide the last two pieces of anything with exactly three dots: ``192.0.x.x``."""
     return F.regexp_replace(address, whole(r"([^.]*\.[^.]*)\.[^.]*\.[^.]*"), "$1.x.x")
 
 
-def _with_emoji_restored(json_text: Column) -> Column:
-    """Spark's compact JSON escapes the characters beyond U+FFFF; this writes them out again."""
-    pieces = F.regexp_extract_all(json_text, F.lit(rf"(?s){_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
-
-    def restored(piece: Column) -> Column:
-        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
-        return F.when(piece.rlike(whole(_SURROGATE_PAIR)), character).otherwise(piece)
-
-    return F.array_join(F.transform(pieces, restored), "")
-
-
 def latest_calls(events: DataFrame, names: Sequence[str], period: Period, count: int = 5) -> DataFrame:
     """The latest ``count`` distinct calls of each of the ``names`` in a period."""
     wanted = events.where(period.contains("event_time") & F.col("event_name").isin(*names)).distinct()
@@ -40,14 +27,14 @@ def latest_calls(events: DataFrame, names: Sequence[str], period: Period, count:
 
 def describe_calls(events: DataFrame) -> DataFrame:
     """Replace the JSON ``detail`` by the actor, the masked address and the start of the call's parameters."""
-    members = F.col("members")
+    members, address = F.col("members"), last_value(json_members(F.col("detail")), "sourceIPAddress")
     identity = last_value(json_members(last_value(members, "userIdentity")), "arn")
-    parameters = _with_emoji_restored(last_value(members, "requestParameters"))
-    return events.withColumn("members", json_members(F.col("detail"))).select(
+    parameters = F.nullif(last_value(members, "requestParameters"), F.lit("null"))
+    return events.withColumn("members", compact_json_members(F.col("detail"))).select(
         "event_id",
         "event_name",
         "event_time",
         F.coalesce(F.substring_index(identity, "/", -1), F.lit(UNKNOWN)).alias("actor"),
-        F.coalesce(masked_address(last_value(members, "sourceIPAddress")), F.lit(UNKNOWN)).alias("source_address"),
+        F.coalesce(masked_address(address), F.lit(UNKNOWN)).alias("source_address"),
         F.coalesce(F.substring(parameters, 1, TARGET_WIDTH), F.lit("{}")).alias("target"),
     )

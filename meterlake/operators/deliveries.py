@@ -1,18 +1,22 @@
 """Records that are delivered at least once."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-_SALTS = 256
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def once_per_id(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, from a table or a stream in which rows with the same key are copies.
 
-    In a batch, each task drops its own copies before the shuffle. A stream cannot, so a storm of retries would
-    land in one task; it is first thinned out under a salted key.
+    In a batch, each task drops its own copies before the shuffle. In a stream Spark does not, so a storm of
+    retries would land in one task; it is first thinned out without any state. The state holds each id once.
     """
-    if rows.isStreaming:
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        rows = salted.dropDuplicates([key, "_salt"]).drop("_salt")
-    return rows.dropDuplicates([key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(ids, return_index=True)[1])
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates([key])

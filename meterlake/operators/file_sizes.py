@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import BYTES_PER_MB, BYTES_PER_TB
 from meterlake.operators.summaries import stack
-from meterlake.sources.parquet_files import footer_bytes, footer_column_bytes
+from meterlake.sources.folders import Folder
+from meterlake.sources.parquet_files import footer_column_bytes
 
 # Dollars that a pay-per-scan query service charges.
 PRICE_PER_TB_SCANNED = 5.0
@@ -18,9 +19,10 @@ def whole_file_bytes(files: DataFrame) -> DataFrame:
     return files.select(F.col("size_bytes").alias("bytes_scanned"))
 
 
-def column_bytes(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_bytes(files: DataFrame, folder: Folder, columns: Sequence[str]) -> DataFrame:
     """The ``bytes_scanned`` of each Parquet file: the compressed size that its footer records for ``columns``."""
-    return files.select(footer_column_bytes(footer_bytes(F.col("content")), columns).alias("bytes_scanned"))
+    key = F.substr("object_key", F.lit(len(folder.root) + 2))
+    return files.select(footer_column_bytes(key, columns, folder).alias("bytes_scanned"))
 
 
 def _times_less_than_csv(label: str, size: str) -> Column:

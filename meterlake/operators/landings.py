@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.entries import has_name
 from meterlake.functions.numbers import BYTES_PER_MB
-from meterlake.functions.text import json_members, typed_cell, url_decoded
+from meterlake.functions.text import JSON_STRING, json_members, typed_cell, url_decoded
 from meterlake.operators.alarms import ERROR_MARK
 from meterlake.operators.deliveries import once_per_id
-from meterlake.sources.parquet_files import fetch_footer_counts, footer_bytes, footer_counts, footer_types
+from meterlake.sources.folders import Folder
+from meterlake.sources.parquet_files import footer_bytes, footer_counts, footer_layout
 
 FOOTER_COUNTS = ("row_count", "column_count", "row_groups")
 
@@ -23,10 +24,28 @@ def is_parquet() -> Column:
     return F.col("object_key").endswith(".parquet")
 
 
+def is_csv() -> Column:
+    """Whether ``object_key`` claims to be a CSV file."""
+    return F.col("object_key").endswith(".csv")
+
+
+def is_visible() -> Column:
+    """Whether a table would read the file ``object_key``: its name starts with neither an underscore nor a dot."""
+    return ~F.substring_index("object_key", "/", -1).rlike(r"\A[_.]")
+
+
 def table_files(files: DataFrame, prefix: str) -> DataFrame:
-    """The Parquet files below ``prefix`` that a table over that folder would read: no hidden ones."""
-    key = F.col("object_key")
-    return files.where(key.startswith(prefix) & is_parquet() & ~F.substring_index(key, "/", -1).rlike(r"\A[_.]"))
+    """The Parquet files that a table over the folder ``prefix`` would read."""
+    return files.where(F.col("object_key").startswith(prefix) & is_parquet() & is_visible())
+
+
+def _records(body: Column) -> Column:
+    """The texts of a notification's ``Records``, with null in place of those that are not objects."""
+    # A string that holds JSON reads just like an object, but not once all strings are emptied.
+    outline = F.regexp_replace(body, f'"(Records)"|{JSON_STRING}', '"$1"')
+    texts, outlines = (F.from_json(text, "Records array<string>")["Records"] for text in (body, outline))
+    objects = F.zip_with(texts, F.coalesce(outlines, texts), lambda text, shape: F.when(shape.startswith("{"), text))
+    return F.when(has_name(json_members(body), "Records"), objects)
 
 
 def announced_files(events: DataFrame) -> DataFrame:
@@ -35,8 +54,7 @@ def announced_files(events: DataFrame) -> DataFrame:
     Broken notifications and records without a key give no row. Records are parsed one by one, so a
     misshapen one does not hide its neighbours.
     """
-    body = F.col("body")
-    records = F.when(has_name(json_members(body), "Records"), F.from_json(body, "Records array<string>")["Records"])
+    records = _records(F.col("body"))
     return (
         once_per_id(events.select("event_id", "ts", "body"), "event_id")
         .select("event_id", "ts", F.posexplode(F.transform(records, lambda text: F.from_json(text, _RECORD)["s3"])))
@@ -52,24 +70,18 @@ def announced_files(events: DataFrame) -> DataFrame:
     )
 
 
-def with_footer(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``size_mb`` and, for Parquet files, the ``footer``. No row is decoded."""
-    tails = files.withColumns(
-        {
-            "size_mb": F.length("content") / BYTES_PER_MB,
-            "content": F.when(is_parquet(), footer_bytes(F.col("content"))),
-        }
-    )
-    return tails.withColumn("footer", footer_counts(F.col("content"))).drop("content")
+def _footer_source(folder: Folder | None) -> Column:
+    return F.when(is_parquet(), F.col("object_key") if folder else footer_bytes(F.col("content")))
 
 
-def with_stored_footer(listing: DataFrame, root: str) -> DataFrame:
-    """Like :func:`with_footer` for a listing of the files below ``root``, whose tails alone are fetched."""
-    files = listing.select(
-        F.substr("object_key", F.lit(len(root) + 2)).alias("object_key"),
-        (F.col("size_bytes") / BYTES_PER_MB).alias("size_mb"),
-    )
-    return files.withColumn("footer", fetch_footer_counts(root, F.when(is_parquet(), F.col("object_key"))))
+def with_footer(files: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Each file's ``object_key``, ``size_mb`` and, for Parquet, its ``footer``. No row is decoded.
+
+    ``files`` holds their ``content``, or is the listing of a ``folder``.
+    """
+    size = F.col("size_bytes") if folder else F.length("content")
+    sized = files.select("object_key", (size / BYTES_PER_MB).alias("size_mb"), _footer_source(folder).alias("source"))
+    return sized.withColumn("footer", footer_counts(F.col("source"), folder)).drop("source")
 
 
 def with_verdict(files: DataFrame) -> DataFrame:
@@ -92,12 +104,10 @@ def with_verdict(files: DataFrame) -> DataFrame:
     return files.select("*", status.alias("status"), *counts, message.alias("message")).drop("footer")
 
 
-def schema_drift(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+def schema_drift(files: DataFrame, declared: Mapping[str, str], folder: Folder | None = None) -> DataFrame:
     """How many readable Parquet files store each column with each type, or lack a declared column."""
-    stored = F.transform(
-        footer_types(footer_bytes(F.col("content"))),
-        lambda column: F.struct(F.lower(column["name"]).alias("column_name"), column["type"].alias("found_type")),
-    )
+    stored = footer_layout(_footer_source(folder), folder)["columns"]
+    stored = stored.cast("array<struct<column_name string, found_type string>>")
     lacking = F.transform(
         F.array_except(F.lit(list(declared)), F.col("stored.column_name")),
         lambda name: F.struct(name.alias("column_name"), F.lit("absent").alias("found_type")),

@@ -1,16 +1,28 @@
-"""Trips that arrive or leave as CSV."""
+"""Trips that arrive or leave as CSV.
+
+With ``csv_folder``, a job reads the real files in that folder, at any depth, instead of the table of their lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import csv_lines
+from meterlake.operators.landings import is_visible
 from meterlake.periods import REPORT_MONTH, Period
 from meterlake.schemas import CSV_TRIP_COLUMNS, PICKUP, TRIP_COLUMNS
 from meterlake.sources.csv_files import export_csv, read_export, register_csv_table, write_line_files
+from meterlake.sources.folders import Folder, list_files, read_lines
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import read_spread, read_table, table_path
 
 
+def _feed(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    if not csv_folder:
+        return read_spread(spark, data_dir, "trip_csv_lines")
+    folder = Folder.at(spark, csv_folder)
+    return read_lines(list_files(spark, folder).where(is_visible()), folder)
+
+
 def csv_table_read(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Restore the delivered CSV files and read them as one typed table, in which bad cells are null."""
     lake = Lake(spark, lake_root)
@@ -22,28 +34,35 @@ def csv_table_read(spark: SparkSession, data_dir: str, *, lake_root: str | None
     return register_csv_table(spark, lake.table(folder), folder, CSV_TRIP_COLUMNS, header=True)
 
 
-def csv_to_parquet_convert(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+def csv_to_parquet_convert(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Convert the CSV feed to typed Parquet. Lines that would lose a value are kept aside with the reason."""
-    parsed = csv_lines.convert_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
+    parsed = csv_lines.convert_lines(_feed(spark, data_dir, csv_folder), CSV_TRIP_COLUMNS)
     text = F.when(F.col("rejected_because").isNotNull(), F.col("line_text"))
     accepted, _ = Lake(spark, lake_root).publish_screened("processed/trip_feed", parsed.withColumn("line_text", text))
     return accepted.select(*CSV_TRIP_COLUMNS)
 
 
-def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_rejected_lines(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """Tell the sender of each CSV file why lines cannot be converted, how many, and where the first one is."""
-    parsed = csv_lines.convert_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
+    parsed = csv_lines.convert_lines(_feed(spark, data_dir, csv_folder), CSV_TRIP_COLUMNS)
     return csv_lines.rejection_counts(parsed)
 
 
-def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_infer(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """Infer the CSV feed's column types from all its cells and compare them with the declared ones."""
-    return csv_lines.infer_types(read_spread(spark, data_dir, "trip_csv_lines"), TRIP_COLUMNS)
+    return csv_lines.infer_types(_feed(spark, data_dir, csv_folder), TRIP_COLUMNS)
+
 
+def first_lines_in_file_order(
+    spark: SparkSession, data_dir: str, *, lines: int = 20_000, csv_folder: str | None = None, header_lines: int = 1
+) -> DataFrame:
+    """Extract the first data lines of the CSV feed in file order, the same every time, for smoke runs.
 
-def first_lines_in_file_order(spark: SparkSession, data_dir: str, *, lines: int = 20_000) -> DataFrame:
-    """Extract the first data lines of the CSV feed in file order, the same every time, for smoke runs."""
-    return csv_lines.first_lines(read_table(spark, data_dir, "trip_csv_lines"), lines)
+    For a channel folder, whose files have no header, set ``header_lines`` to 0.
+    """
+    return csv_lines.first_lines(_feed(spark, data_dir, csv_folder), lines, header_lines)
 
 
 def trips_csv_export(

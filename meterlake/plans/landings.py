@@ -1,13 +1,15 @@
-"""The files uploaded to the lake and the notifications about them."""
+"""The files uploaded to the lake and the notifications about them.
+
+With ``bucket_root``, a job works on the real files in that folder instead of the table of landed files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import landings
 from meterlake.schemas import TRIP_COLUMNS
+from meterlake.sources.folders import Folder, list_files, spread_files
 from meterlake.sources.lake import Lake
-from meterlake.sources.listing import data_files
 from meterlake.sources.parquet_files import decode_files
-from meterlake.sources.storage import Storage
 from meterlake.sources.tables import read_spread, read_table
 
 TRIP_FOLDER = "raw/yellow/"
@@ -18,39 +20,51 @@ def landing_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.announced_files(read_table(spark, data_dir, "landing_events"))
 
 
-def parquet_footer_audit(spark: SparkSession, data_dir: str, *, bucket_root: str | None = None) -> DataFrame:
-    """Report size, rows, columns and row groups of every uploaded file, and which ones are corrupt.
+def _uploads(spark: SparkSession, data_dir: str, bucket_root: str | None) -> tuple[DataFrame, Folder | None]:
+    if not bucket_root:
+        return read_spread(spark, data_dir, "landed_files"), None
+    folder = Folder.at(spark, bucket_root)
+    return spread_files(list_files(spark, folder)), folder
 
-    With ``bucket_root``, the visible, non-empty files stored there are audited instead of the landed ones.
-    """
-    if bucket_root:
-        root = Storage(spark).qualified(bucket_root)
-        return landings.with_verdict(landings.with_stored_footer(data_files(spark, root), root))
-    files = read_spread(spark, data_dir, "landed_files").select("object_key", "content")
-    return landings.with_verdict(landings.with_footer(files))
+
+def parquet_footer_audit(spark: SparkSession, data_dir: str, *, bucket_root: str | None = None) -> DataFrame:
+    """Report size, rows, columns and row groups of every uploaded file, and which ones are corrupt."""
+    return landings.with_verdict(landings.with_footer(*_uploads(spark, data_dir, bucket_root)))
 
 
-def parquet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_schema_drift(spark: SparkSession, data_dir: str, *, bucket_root: str | None = None) -> DataFrame:
     """Show how the columns and types of the uploaded Parquet files depart from the declared trip schema."""
-    return landings.schema_drift(read_spread(spark, data_dir, "landed_files"), TRIP_COLUMNS)
+    files, folder = _uploads(spark, data_dir, bucket_root)
+    return landings.schema_drift(files, TRIP_COLUMNS, folder)
 
 
-def _take_in(spark: SparkSession, data_dir: str, lake_root: str | None, prefix: str) -> tuple[DataFrame, DataFrame]:
-    files = landings.table_files(read_spread(spark, data_dir, "landed_files"), prefix)
-    return Lake(spark, lake_root).publish_screened("processed/landed_trips", decode_files(files, TRIP_COLUMNS))
+def _take_in(lake: Lake, data_dir: str, bucket_root: str | None, prefix: str) -> tuple[DataFrame, DataFrame]:
+    files, folder = _uploads(lake.spark, data_dir, bucket_root)
+    decoded = decode_files(landings.table_files(files, prefix), TRIP_COLUMNS, folder)
+    return lake.publish_screened("processed/landed_trips", decoded)
 
 
 def landed_files_read(
-    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, prefix: str = TRIP_FOLDER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_root: str | None = None,
+    bucket_root: str | None = None,
+    prefix: str = TRIP_FOLDER,
 ) -> DataFrame:
     """Read the uploaded trip files as one table. Those that do not fit its schema are listed in the lake."""
-    trips, _ = _take_in(spark, data_dir, lake_root, prefix)
+    trips, _ = _take_in(Lake(spark, lake_root), data_dir, bucket_root, prefix)
     return trips
 
 
 def landed_files_rejected(
-    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, prefix: str = TRIP_FOLDER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_root: str | None = None,
+    bucket_root: str | None = None,
+    prefix: str = TRIP_FOLDER,
 ) -> DataFrame:
     """List the uploaded trip files that cannot join the table and why, so that they can be sent again."""
-    _, rejected = _take_in(spark, data_dir, lake_root, prefix)
+    _, rejected = _take_in(Lake(spark, lake_root), data_dir, bucket_root, prefix)
     return rejected.select("object_key", "rejected_because")

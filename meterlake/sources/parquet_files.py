@@ -1,16 +1,15 @@
 """Delivered Parquet files, any of which may be corrupt or laid out differently from the next.
 
 Spark's own reader cannot open a file held in a binary column, nor say which file failed and go on. Spark
-spreads the files over its tasks, and each task opens its share with Arrow.
+spreads the files over its tasks, and each task opens its share with Arrow. A file is given as its bytes, or,
+together with a ``folder``, as its key there; of a stored file only the parts that are needed are fetched.
 """
 
 import sys
 from collections.abc import Callable, Collection, Iterator, Mapping
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -19,11 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_
 from pyspark.sql.types import StructType
 
 from meterlake.schemas import ddl
+from meterlake.sources.folders import Folder
 
 # Sent to the tasks by value, this module needs no install on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COUNTS = "struct<row_count bigint, column_count int, row_groups int>"
+_LAYOUT = "struct<row_count bigint, columns array<struct<name string, type string>>>"
 _UNREADABLE = (pa.ArrowException, OSError, ValueError)
 _FILES_PER_OUTPUT_BATCH = 256
 _ROWS_PER_OUTPUT_BATCH = 65_536
@@ -46,12 +47,16 @@ def _counts(metadata: pq.FileMetaData) -> tuple[int, int, int]:
     return metadata.num_rows, metadata.num_columns, metadata.num_row_groups
 
 
-def _from_tail(tail: bytes) -> pq.FileMetaData:
-    return pq.read_metadata(pa.BufferReader(tail))
+def _layout(metadata: pq.FileMetaData) -> tuple[int, list[tuple[str, str]]]:
+    return metadata.num_rows, [(name.lower(), kind) for name, kind in _spark_types(metadata)]
+
+
+def _opened(source: bytes | str, folder: Folder | None) -> pa.NativeFile:
+    return folder.open(source) if folder else pa.BufferReader(source)
 
 
 def _footer_column(
-    source: Column, kind: str, extract: Callable[[pq.FileMetaData], Any], read: Callable = _from_tail
+    source: Column, folder: Folder | None, kind: str, extract: Callable[[pq.FileMetaData], Any]
 ) -> Column:
     """A struct of the ``value`` that ``extract`` takes from each footer, or else the ``error``. Null stays null."""
     outcome = StructType.fromDDL(f"value {kind}, error string")
@@ -59,7 +64,8 @@ def _footer_column(
 
     def attempt(item: Any) -> tuple:
         try:
-            return extract(read(item)), None
+            with _opened(item, folder) as file:
+                return extract(pq.read_metadata(file)), None
         except _UNREADABLE as problem:
             return None, str(problem) or type(problem).__name__
 
@@ -81,43 +87,30 @@ def footer_bytes(content: Column) -> Column:
     return F.substring(content, -size, size)
 
 
-def footer_counts(tail: Column) -> Column:
-    """The rows, leaf columns and row groups recorded in :func:`footer_bytes` as ``value``, or an ``error``."""
-    return _footer_column(tail, _COUNTS, _counts)
+def footer_counts(source: Column, folder: Folder | None = None) -> Column:
+    """The rows, leaf columns and row groups that a footer records as ``value``, or an ``error``."""
+    return _footer_column(source, folder, _COUNTS, _counts)
 
 
-def footer_types(tail: Column) -> Column:
-    """The ``name`` and Spark ``type`` of each column recorded in :func:`footer_bytes`; null if unreadable."""
-    return _footer_column(tail, "array<struct<name string, type string>>", _spark_types)["value"]
+def footer_layout(source: Column, folder: Folder | None = None) -> Column:
+    """A footer's ``row_count`` and ``columns``, each a lower-case ``name`` and a Spark ``type``; null if unreadable."""
+    return _footer_column(source, folder, _LAYOUT, _layout)["value"]
 
 
-def footer_column_bytes(tail: Column, columns: Collection[str]) -> Column:
-    """The compressed size of ``columns`` recorded in :func:`footer_bytes`; null if unreadable."""
+def footer_column_bytes(source: Column, columns: Collection[str], folder: Folder | None = None) -> Column:
+    """The compressed size that a footer records for ``columns``; null if unreadable."""
 
     def stored_size(metadata: pq.FileMetaData) -> int:
         groups = map(metadata.row_group, range(metadata.num_row_groups))
         chunks = (group.column(index) for group in groups for index in range(group.num_columns))
         return sum(chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
 
-    return _footer_column(tail, "bigint", stored_size)["value"]
-
-
-def fetch_footer_counts(root: str, key: Column) -> Column:
-    """Like :func:`footer_counts` for the stored file ``<root>/<key>``, of which only the tail is fetched."""
-    system, base = pyarrow.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-
-    def read_metadata(relative: str) -> pq.FileMetaData:
-        if ".." in relative.split("/"):
-            raise ValueError("the key leads out of the folder")
-        with system.open_input_file(f"{base}/{relative}") as file:
-            return pq.read_metadata(file)
-
-    return _footer_column(key, _COUNTS, _counts, read_metadata)
+    return _footer_column(source, folder, "bigint", stored_size)["value"]
 
 
-def _conforming_columns(content: bytes, declared: Mapping[str, str]) -> tuple[int, dict[str, pa.ChunkedArray]]:
+def _conforming_columns(source: pa.NativeFile, declared: Mapping[str, str]) -> tuple[int, dict[str, pa.ChunkedArray]]:
     """The row count and the declared columns of a file. Raises if it stores one with another type."""
-    file = pq.ParquetFile(pa.BufferReader(content))
+    file = pq.ParquetFile(source)
     stored_names = {}
     for name, kind in _spark_types(file.metadata):
         if name.lower() in stored_names:
@@ -136,8 +129,8 @@ def _padded(schema: pa.Schema, key: str, rows: int, columns: Mapping[str, object
     return pa.Table.from_arrays(arrays, schema=schema)
 
 
-def decode_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """The rows of ``(object_key, content)`` files under a declared schema, bound by name in any case.
+def decode_files(files: DataFrame, declared: Mapping[str, str], folder: Folder | None = None) -> DataFrame:
+    """The rows of ``(object_key, content)`` files, or of keys in a folder, bound to a schema by name in any case.
 
     An absent column is null and an undeclared one is not read. A file that is unreadable or stores a
     declared column with another type gives no data, but one row whose ``rejected_because`` is not null.
@@ -145,21 +138,23 @@ def decode_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     schema = StructType.fromDDL(ddl({"object_key": "string", **declared, "rejected_because": "string"}))
     arrow_schema = to_arrow_schema(schema)
 
-    def decode(key: str, content: bytes) -> pa.Table:
+    def decode(key: str, source: bytes | str) -> pa.Table:
         try:
-            return _padded(arrow_schema, key, *_conforming_columns(content, declared))
+            with _opened(source, folder) as file:
+                return _padded(arrow_schema, key, *_conforming_columns(file, declared))
         except _UNREADABLE as problem:
             return _padded(arrow_schema, key, 1, {"rejected_because": [str(problem)]})
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending, pending_rows = [], 0
-            for number, (key, content) in enumerate(zip(batch["object_key"], batch["content"]), start=1):
-                pending.append(decode(key.as_py(), content.as_py()))
+            for number, (key, source) in enumerate(zip(batch["object_key"], batch["source"]), start=1):
+                pending.append(decode(key.as_py(), source.as_py()))
                 pending_rows += pending[-1].num_rows
                 full = len(pending) == _FILES_PER_OUTPUT_BATCH or pending_rows >= _ROWS_PER_OUTPUT_BATCH
                 if full or number == batch.num_rows:
                     yield from pa.concat_tables(pending).combine_chunks().to_batches(_ROWS_PER_OUTPUT_BATCH)
                     pending, pending_rows = [], 0
 
-    return files.select("object_key", "content").mapInArrow(decode_all, schema)
+    source = F.col("object_key" if folder else "content").alias("source")
+    return files.select("object_key", source).mapInArrow(decode_all, schema)

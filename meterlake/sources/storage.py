@@ -5,7 +5,8 @@ import re
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def utc_now() -> str:
@@ -18,10 +19,17 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listing_digest(files: DataFrame) -> str:
+    """A text that changes with any row of a file listing, but not with the order of its rows."""
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count} files, digest {digest}"
+
+
 class Storage:
     """Small-file access through the session's Hadoop file systems. Table rows never pass through it."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -57,12 +65,12 @@ class Storage:
         return system.getContentSummary(location).getLength()
 
     def fingerprint(self, path: str) -> str:
-        """A text that changes when a file is rewritten, or when a folder's files change in number or size."""
+        """A text that changes when a file, or any data file of a folder, is added, removed or rewritten."""
         system, location = self._locate(path)
-        summary, status = system.getContentSummary(location), system.getFileStatus(location)
-        # Object stores make up the time of a folder.
-        written = f", written {status.getModificationTime()}" if status.isFile() else ""
-        return f"{self.qualified(path)}: {summary.getFileCount()} files, {summary.getLength()} bytes{written}"
+        if (status := system.getFileStatus(location)).isFile():
+            return f"{self.qualified(path)}: {status.getLen()} bytes, written {status.getModificationTime()}"
+        files = self._spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        return f"{self.qualified(path)}: {listing_digest(files.drop('content'))}"
 
     def read_json(self, path: str) -> Any:
         """Load one JSON document."""
@@ -91,3 +99,10 @@ class Storage:
         if self.exists(target):
             raise FileExistsError(target)
         self._hadoop.FileUtil.copy(*self._locate(source), *self._locate(target), False, self._configuration)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a place that is still free."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._locate(source)[1], location):
+            raise OSError(f"{source} cannot be moved to {target}")

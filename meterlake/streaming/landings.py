@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.alarms import is_error
-from meterlake.operators.landings import announced_files, is_parquet, with_verdict
-from meterlake.sources.parquet_files import fetch_footer_counts, footer_bytes, footer_counts
+from meterlake.operators.landings import announced_files, is_parquet, with_footer, with_verdict
+from meterlake.sources.folders import Folder
+from meterlake.sources.parquet_files import footer_counts
 from meterlake.streaming.logs import error_alarm
 from meterlake.streaming.runner import StreamJob
-from meterlake.streaming.tables import AppendTable
+from meterlake.streaming.tables import AppendTable, UpsertTable
 
 # Given distinct ``object_key`` rows, returns ``(object_key, footer)``. Keys of absent files may be left out.
 FooterLookup = Callable[[DataFrame], DataFrame]
@@ -23,23 +24,29 @@ _LANDING_LOG = (
 )
 
 
-def footers_in_table(files: Callable[[], DataFrame]) -> FooterLookup:
-    """Look footers up in an ``(object_key, content)`` table, which ``files`` reads afresh for each batch."""
+def footers_in_table(files: DataFrame, folder: str) -> FooterLookup:
+    """Look footers up in an index, kept in ``folder``, of a stream of ``(object_key, content)`` files.
+
+    The index catches up before each lookup, so a file's content is read once and never again.
+    """
+    footers = with_footer(files.where(is_parquet())).select("object_key", "footer")
+    table = UpsertTable(files.sparkSession, f"{folder}/table", footers.schema, ["object_key"])
+    index = StreamJob(footers, table, f"{folder}/checkpoint")
 
     def lookup(keys: DataFrame) -> DataFrame:
-        tails = files().where(is_parquet()).select("object_key", footer_bytes(F.col("content")).alias("tail"))
-        return keys.join(tails, "object_key").select("object_key", footer_counts(F.col("tail")).alias("footer"))
+        index.start().awaitTermination()
+        return table.read(keys)
 
     return lookup
 
 
-def footers_on_storage(root: str) -> FooterLookup:
-    """Fetch footers from the files themselves, which lie at their keys below ``root``."""
+def footers_on_storage(folder: Folder) -> FooterLookup:
+    """Fetch footers from the files themselves, which lie at their keys in ``folder``."""
 
     def lookup(keys: DataFrame) -> DataFrame:
         # Keys are tiny but each costs a round trip, so they are spread wider than their size suggests.
         spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
-        return spread.withColumn("footer", fetch_footer_counts(root, F.col("object_key")))
+        return spread.withColumn("footer", footer_counts(F.col("object_key"), folder))
 
     return lookup
 

@@ -1,12 +1,13 @@
 """Starting a stream into its table, for good or until the input at hand is used up."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.session import session_settings
+from meterlake.session import session_settings, temporary_checkpoint
 from meterlake.streaming.tables import AppendTable
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -62,14 +63,11 @@ class StreamJob:
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.reuses_batch:
-            batch.persist()
-        try:
+        # A cache would serve only the first of several uses of the batch in one plan.
+        with temporary_checkpoint(batch) if self.reuses_batch else nullcontext(batch) as rows:
             # Stateful queries turn adaptive execution off. A batch's own joins need it back to handle skew.
             with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                is_new = self.table.write(self.per_batch(batch) if self.per_batch else batch, batch_id)
+                is_new = self.table.write(self.per_batch(rows) if self.per_batch else rows, batch_id)
             if not is_new:
                 # State advances only as a batch is consumed, so a replayed one must still be run.
-                batch.write.format("noop").mode("append").save()
-        finally:
-            batch.unpersist()
+                rows.write.format("noop").mode("append").save()

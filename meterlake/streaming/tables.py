@@ -2,16 +2,20 @@
 
 A batch is stored as a data set of its own, named after its id. If Spark hands a batch over again after a
 stop, a finished one is skipped and a half-written one is written anew beside the remains.
+
+Every ``merge_every`` batches are merged into a segment, as many segments into a larger one, and so on. Their
+names follow from the number of batches, so a read opens a few folders and never lists the table's history.
 """
 
 from collections.abc import Sequence
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.ordering import top_per_group
-from meterlake.sources.lake import Dataset, finished_datasets
+from meterlake.sources.lake import Dataset
 from meterlake.sources.storage import Storage, glob_escape
 
 BATCH_ID = "_batch_id"
@@ -20,46 +24,69 @@ BATCH_ID = "_batch_id"
 class AppendTable:
     """The rows of all finished batches."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge_every: int = 20) -> None:
         self._spark = spark
         self._storage = Storage(spark)
         self._folder = folder
+        self._merge_every = merge_every
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = declared.names
         self._stored_schema = StructType(list(declared)).add(BATCH_ID, "long")
 
     def write(self, batch: DataFrame, batch_id: int) -> bool:
         """Store a batch and return true, or return false if it is there already."""
-        dataset = Dataset(self._storage, f"{self._folder}/batches/{batch_id}")
-        if dataset.latest():
-            return False
-        rows = batch.select(*self._columns, F.lit(batch_id).cast("long").alias(BATCH_ID))
-        dataset.publish(rows.write.parquet)
-        return True
+        is_new = not self._part(batch_id, 1).latest()
+        if is_new:
+            rows = batch.select(*self._columns, F.lit(batch_id).cast("long").alias(BATCH_ID))
+            self._part(batch_id, 1).publish(rows.write.parquet)
+        size = self._merge_every
+        while (batch_id + 1) % size == 0:
+            merged = self._reduced(self._scan(self._folders(batch_id + 1 - size, size)))
+            self._part(batch_id + 1 - size, size).ensure(merged.write.parquet)
+            size *= self._merge_every
+        return is_new
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._scan(*self._finished("batches").values()).drop(BATCH_ID)
+        return self._stored_rows().drop(BATCH_ID)
 
     def follow(self) -> DataFrame:
         """The stored rows as a stream. A batch that was stopped just before it finished comes twice."""
         reader = self._spark.readStream.schema(self._stored_schema)
         return reader.parquet(f"{glob_escape(self._folder)}/batches/*/v*").drop(BATCH_ID)
 
-    def _finished(self, kind: str) -> dict[int, str]:
-        found = finished_datasets(self._storage, f"{self._folder}/{kind}")
-        return {int(batch_id): folder for batch_id, folder in found.items()}
-
-    def _scan(self, *folders: str) -> DataFrame:
+    def _part(self, first: int, size: int) -> Dataset:
+        """The batch ``first``, or the segment of ``size`` batches from it on."""
+        name = f"batches/{first}" if size == 1 else f"segments/{first}-{first + size - 1}"
+        return Dataset(self._storage, f"{self._folder}/{name}")
+
+    def _folders(self, first: int, size: int) -> list[str]:
+        """The fewest folders that hold the finished ones of ``size`` batches from ``first`` on."""
+        if (whole := self._part(first, size).latest()) or size == 1:
+            return [whole] if whole else []
+        step = size // self._merge_every
+        parts = (self._folders(start, step) for start in range(first, first + size, step))
+        return list(chain.from_iterable(takewhile(bool, parts)))
+
+    def _stored_rows(self) -> DataFrame:
+        size = 1
+        while self._part(size, 1).latest():
+            size *= self._merge_every
+        return self._scan(self._folders(0, size))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """What a segment keeps of the rows that it merges."""
+        return rows.hint("rebalance")
+
 
 class UpsertTable(AppendTable):
     """One row per key: the one with the greatest ``version``, by default the one written last.
 
     A batch stores only the rows it changes, so its cost does not grow with the table. They are merged on
-    reading, and into a snapshot every ``snapshot_every`` batches so that reads stay short. A row whose
-    boolean column ``live`` is false withdraws its key.
+    reading and in segments. A row whose boolean column ``live`` is false withdraws its key.
     """
 
     def __init__(
@@ -70,28 +97,18 @@ class UpsertTable(AppendTable):
         keys: Sequence[str],
         version: str = BATCH_ID,
         live: str | None = None,
-        snapshot_every: int = 20,
+        merge_every: int = 20,
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, merge_every)
         self._keys = keys
         self._version = version
         self._live = live
-        self._snapshot_every = snapshot_every
 
-    def write(self, batch: DataFrame, batch_id: int) -> bool:
-        written = super().write(batch, batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0:
-            Dataset(self._storage, f"{self._folder}/snapshots/{batch_id}").ensure(self._merged().write.parquet)
-        return written
-
-    def read(self) -> DataFrame:
-        rows = self._merged().drop(BATCH_ID)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished batch, or just its rows for some ``keys``."""
+        stored = self._stored_rows()
+        rows = self._reduced(stored if keys is None else stored.join(keys, [*self._keys], "left_semi")).drop(BATCH_ID)
         return rows.where(F.col(self._live)).drop(self._live) if self._live else rows
 
-    def _merged(self) -> DataFrame:
-        snapshots = self._finished("snapshots")
-        covered = max(snapshots, default=-1)
-        folders = [folder for batch_id, folder in self._finished("batches").items() if batch_id > covered]
-        if snapshots:
-            folders.append(snapshots[covered])
-        return top_per_group(self._scan(*folders), self._keys, [F.desc(self._version)], 1)
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self._keys, [F.desc(self._version)], 1)

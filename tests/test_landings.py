@@ -117,7 +117,8 @@ def test_monitor_and_alarm(spark, awkward_dir, contents, tmp_path):
 def test_a_stored_folder_is_audited_and_sized(spark, tmp_path):
     (tmp_path / "my bucket/day=1 100%").mkdir(parents=True)
     sound = parquet_file(2, x=pa.array([1, 2, 3]))
-    for key, content in {"day=1 100%/a.parquet": sound, "cut.parquet": sound[:10], "notes.txt": b"hi"}.items():
+    broken = {"cut.parquet": sound[:10], "empty.parquet": b"", "_hidden.parquet": b"x"}
+    for key, content in {"day=1 100%/a.parquet": sound, "notes.txt": b"hi", **broken}.items():
         (tmp_path / "my bucket" / key).write_bytes(content)
     root = str(tmp_path / "my bucket")
     assert_same_rows(
@@ -125,6 +126,8 @@ def test_a_stored_folder_is_audited_and_sized(spark, tmp_path):
         [
             ("day=1 100%/a.parquet", len(sound) / 1e6, "LANDED", 3, 1, 2),
             ("cut.parquet", 10e-6, "ERROR", None, None, None),
+            ("empty.parquet", 0.0, "ERROR", None, None, None),
+            ("_hidden.parquet", 1e-6, "ERROR", None, None, None),
             ("notes.txt", 2e-6, "SKIP", None, None, None),
         ],
     )
@@ -132,6 +135,21 @@ def test_a_stored_folder_is_audited_and_sized(spark, tmp_path):
     assert_same_rows(sizes, [(1, len(sound) / 1e6), (2, 12e-6)])
 
 
+def test_the_monitor_reads_each_landed_file_only_once(spark, tmp_path):
+    noon, sound = at("2024-04-01 12:00"), parquet_file(x=pa.array([1]))
+
+    def statuses_after(event_id: int, key: str) -> list[str]:
+        land(tmp_path, "landed_files", [(key, noon, sound)])
+        data_dir = land(tmp_path, "landing_events", [(event_id, noon, notification("raw/a.parquet", key))])
+        log = streams.landing_monitor_stream(spark, data_dir, lake_root=str(tmp_path / "lake"))
+        return [row.status for row in log.collect()]
+
+    assert statuses_after(1, "raw/a.parquet") == ["LANDED"] * 2
+    # Deliberately corrupted, so that reading it again would fail.
+    (tmp_path / "landed_files.parquet/part-0.parquet").write_bytes(b"gone")
+    assert statuses_after(2, "raw/b.parquet") == ["LANDED"] * 4
+
+
 def test_files_on_storage_are_checked_once_across_a_restart(spark, tmp_path):
     (tmp_path / "bucket/raw").mkdir(parents=True)
     sound = parquet_file(2, x=pa.array([1, 2, 3]))

@@ -14,7 +14,7 @@ from meterlake.sources.storage import Storage
 from meterlake.sources.tables import read_table, stream_table
 from meterlake.streaming.logs import error_metric
 from meterlake.streaming.requests import request_scoring
-from meterlake.streaming.tables import UpsertTable
+from meterlake.streaming.tables import AppendTable, UpsertTable
 from tests.builders import at, frame, land, stored_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -103,13 +103,34 @@ def test_requests_are_answered_once_and_as_in_batch(spark, awkward_dir, tmp_path
     assert replies.count() == len({row["request_id"] for row in stored_rows(data_dir, "score_requests")})
 
 
-def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
+def _parts_read(table: AppendTable) -> set[str]:
+    return {"/".join(path.split("/")[-4:-2]) for path in table.read().inputFiles()}
+
+
+def test_segments_shorten_reads_without_changing_them(spark, tmp_path):
     schema = "key int, value int, live boolean"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], live="live", snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], live="live", merge_every=2)
     assert table.read().count() == 0
     batches = [[(1, 1, True), (2, 1, True), (None, 1, True)], [(1, 2, True), (2, 2, False)], [(None, 3, True)]]
     for batch_id, rows in enumerate(batches):
         assert table.write(frame(spark, schema, rows), batch_id)
     assert not table.write(frame(spark, schema, [(9, 9, True)]), 2)
     assert_same_rows(table.read(), [(1, 2), (None, 3)])
-    assert {"/".join(path.split("/")[-4:-2]) for path in table.read().inputFiles()} == {"snapshots/1", "batches/2"}
+    assert _parts_read(table) == {"segments/0-1", "batches/2"}
+
+
+def test_a_long_history_is_read_from_a_few_segments(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "value int", merge_every=3)
+    for batch_id in range(14):
+        table.write(frame(spark, "value int", [(batch_id,)]), batch_id)
+        assert sorted(row.value for row in table.read().collect()) == list(range(batch_id + 1))
+    assert _parts_read(table) == {"segments/0-8", "segments/9-11", "batches/12", "batches/13"}
+
+
+def test_a_storm_of_retries_leaves_each_id_in_the_state_once(spark, tmp_path):
+    for _ in range(3):
+        data_dir = land(tmp_path, "score_requests", [{"request_id": n % 2, "api": "csv"} for n in range(500)])
+    job = request_scoring(stream_table(spark, data_dir, "score_requests"), rule_of_thumb(), str(tmp_path / "job"))
+    query = job.start()
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2]
