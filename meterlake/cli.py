@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from meterlake.plans import (
     batch_scoring,
     csv_feed,
+    daily_scoring,
     evaluation,
     experiments,
     exploration,
@@ -22,6 +23,7 @@ from meterlake.plans import (
     landings,
     layouts,
     monitoring,
+    raw_folders,
     serving,
     streams,
     training,
@@ -34,11 +36,13 @@ _JOB_MODULES = (
     exploration,
     csv_feed,
     landings,
+    raw_folders,
     layouts,
     feature_table,
     training,
     evaluation,
     batch_scoring,
+    daily_scoring,
     serving,
     experiments,
     monitoring,

@@ -1,5 +1,7 @@
 """Missing values, and rounding that treats doubles as the decimals they were written as."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,23 @@ def rounded_mean(value: Column, digits: int) -> Column:
     return F.round(F.try_divide(F.sum(_millionths(value)), F.count(value) * 10.0 ** (6 - digits))) / 10**digits
 
 
+def as_written(cell: Column) -> Column:
+    """The text of a number as a decimal, to 24 places; null from 1e13 on."""
+    return F.when(F.abs(cell.cast("double")) < 1e-30, "0").otherwise(cell).try_cast("decimal(37,24)")
+
+
+def exact_mean(decimal: Column, double: Column, digits: int) -> Column:
+    """Aggregate: like :func:`rounded_mean` in exact arithmetic, given the values both as decimals and as doubles.
+
+    The doubles stand in for a group whose values or sum are too large for a decimal.
+    """
+    total, count = F.try_sum(decimal), F.nullif(F.count(decimal), F.lit(0))
+    half_units = F.call_function("div", F.abs(total), F.lit(Decimal(5).scaleb(-digits - 1)))
+    units = F.call_function("div", half_units + count, 2 * count)
+    exact = F.when(count == F.count(double), F.when(total < 0, -units).otherwise(units) / 10**digits)
+    return F.coalesce(exact, rounded_mean(double, digits))
+
+
 def cents(dollars: Column) -> Column:
     """An amount in whole cents, halves away from zero."""
     return F.rint(dollars * 100 + F.signum(dollars) * 1e-7)

@@ -1,9 +1,10 @@
 """Deciding which model is put to use: the test report, the quality gate and the published folders."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.ml.artifacts import CARD_FILE, MODEL_FILE, load_artifact
 from meterlake.ml.baselines import rule_of_thumb
@@ -17,6 +18,8 @@ from meterlake.sources.storage import Storage, utc_now
 APPROVED = "models/approved"
 CANDIDATE = "models/candidate"
 RUN_TABLE = "models/runs"
+PROVENANCE_FILE = "provenance.json"
+SCORING_RECORD = "_SCORED_WITH"
 
 
 class ModelRejected(Exception):
@@ -35,9 +38,38 @@ def evaluate_saved_model(spark: SparkSession, model_folder: str, test_folder: st
     return report
 
 
+def provenance(lake: Lake, model_folder: str) -> dict[str, str]:
+    """The run that trained a model and on which trips; nothing for a model that was trained outside a lake."""
+    path = f"{model_folder}/{PROVENANCE_FILE}"
+    return lake.storage.read_json(path) if lake.storage.exists(path) else {}
+
+
+def promoted_model(lake: Lake, rank: str) -> str | None:
+    """The folder of the ``candidate`` or the ``approved`` model; None if there is none, or only its card."""
+    folders = {"candidate": CANDIDATE, "approved": APPROVED}
+    if rank not in folders:
+        raise ValueError(f"a promoted model is one of: {', '.join(folders)}")
+    folder = lake.dataset(folders[rank]).latest()
+    return folder if folder and lake.storage.exists(f"{folder}/{MODEL_FILE}") else None
+
+
+def require_promoted(lake: Lake, rank: str) -> str:
+    """:func:`promoted_model` for jobs that must not fall back on another one."""
+    if not (folder := promoted_model(lake, rank)):
+        raise FileNotFoundError(f"the lake {lake.root} has no {rank} model")
+    return folder
+
+
+def record_scoring(lake: Lake, output_folder: str, model_folder: str) -> None:
+    """Note beside a scoring job's output which model, of which training run, made it."""
+    record = {"model": model_folder, "scored_at_utc": utc_now(), **provenance(lake, model_folder)}
+    lake.storage.write_json(f"{output_folder}/{SCORING_RECORD}", record)
+
+
 def _copy_artifact(lake: Lake, model_folder: str, target: str) -> None:
     for part in (MODEL_FILE, CARD_FILE):
         lake.storage.copy(f"{model_folder}/{part}", f"{target}/{part}")
+    lake.storage.write_json(f"{target}/{PROVENANCE_FILE}", provenance(lake, model_folder))
 
 
 def gate_model(lake: Lake, execution_id: str, model_folder: str, report_path: str, max_mae: float) -> dict:
@@ -71,6 +103,11 @@ def record_runs(lake: Lake, runs: DataFrame) -> None:
     runs.hint("rebalance").write.parquet(folder, mode="append")
 
 
+def recorded_runs(lake: Lake, artifacts: Sequence[str]) -> DataFrame:
+    """The rows of the run table for the given models."""
+    return lake.spark.read.parquet(lake.path(RUN_TABLE)).where(F.col("artifact").isin(*artifacts))
+
+
 def publish_candidate(lake: Lake, card: Mapping[str, Any], model_folder: str | None = None) -> str:
     """Make the run that ``card`` describes the candidate, with a copy of its model if that is in reach."""
 

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import rounded, rounded_mean
+from meterlake.functions.times import wall_clock
 from meterlake.operators.cleaning import modelling_population, real_trips
 from meterlake.operators.history import previous_value, rolling_mean, seconds_since_previous, with_history
+from meterlake.operators.ordering import top_per_group
 from meterlake.operators.sizing import broadcast_if_small
 from meterlake.operators.splits import is_train, is_valid, with_split
 from meterlake.periods import STUDY, StudyDates
 from meterlake.schemas import FEATURE_TABLE_COLUMNS, PICKUP, TARGET, ZONE
+from meterlake.session import checkpointed
 
 # Hours of the day, and days of the week counted from Monday = 1.
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)
@@ -96,15 +99,25 @@ def with_zone_history(trips: DataFrame) -> DataFrame:
     return with_history(trips, ZONE, PICKUP, columns, _TIEBREAK)
 
 
-def build_features(clean: DataFrame, valid_from: datetime = STUDY.valid_from) -> DataFrame:
-    """The feature table: one row per trip of the modelling population.
+def _history_since(trips: DataFrame, since: datetime) -> DataFrame:
+    """:func:`with_zone_history` of the trips from ``since`` on. Of earlier ones only each zone's last few are moved."""
+    is_wanted = F.col(PICKUP) >= wall_clock(since)
+    latest_first = [F.desc_nulls_first(name) for name in (PICKUP, *_TIEBREAK)]
+    lead_in = top_per_group(trips.where(~is_wanted), [ZONE], latest_first, ROLLING_TRIPS)
+    return with_zone_history(trips.where(is_wanted).union(checkpointed(lead_in))).where(is_wanted)
+
+
+def build_features(
+    clean: DataFrame, valid_from: datetime = STUDY.valid_from, since: datetime | None = None
+) -> DataFrame:
+    """The feature table: one row per trip of the modelling population, or just its rows from ``since`` on.
 
     Zone history runs across the split boundary. Only the columns it needs are shuffled; all other features
     are derived afterwards.
     """
     trips = modelling_population(clean).select(ZONE, PICKUP, *_TIEBREAK)
     return (
-        trips.transform(with_zone_history)
+        (_history_since(trips, since) if since else with_zone_history(trips))
         .transform(with_zone_encoding, fit_zone_encoding(with_split(trips, valid_from)))
         .transform(with_calendar)
         .transform(with_ratios)

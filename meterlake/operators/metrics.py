@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import rounded, rounded_mean, without_trailing_zeros
+from meterlake.functions.numbers import as_written, exact_mean, rounded, rounded_mean, without_trailing_zeros
 
 # Bands of the actual tip in dollars. The letters keep the labels in order.
 NO_TIP_BAND = "a. $0 (no tip)"
@@ -64,6 +64,28 @@ def error_by_band(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return bands.withColumn("error_share", share).drop("error")
 
 
+def written_mean(name: str, digits: int) -> Column:
+    """Aggregate over a column of numbers as text: their exact mean, rounded with halves away from zero."""
+    return exact_mean(as_written(F.col(name)), F.col(name).cast("double"), digits)
+
+
+def written_mae(digits: int) -> Column:
+    """Aggregate over ``actual`` and ``predicted`` as text: the exact MAE, rounded like :func:`written_mean`."""
+    actual, predicted = F.col("actual"), F.col("predicted")
+    approximate = F.abs(actual.cast("double") - predicted.cast("double"))
+    return exact_mean(F.abs(as_written(actual) - as_written(predicted)), approximate, digits)
+
+
+def written_error_by_band(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The trips, means and MAE of :func:`error_by_band` for numbers as text, exact to their last written digit."""
+    return cells.groupBy(*by, tip_band(F.col("actual").cast("double")).alias("tip_band")).agg(
+        F.count("*").alias("trips"),
+        written_mean("actual", 2).alias("avg_actual"),
+        written_mean("predicted", 2).alias("avg_predicted"),
+        written_mae(2).alias("mae"),
+    )
+
+
 def quality_gate(reports: DataFrame) -> DataFrame:
     """Add whether ``test_mae`` is within the bar ``max_mae``, and if not, a ``message`` that says why."""
     mae, bar = F.col("test_mae"), F.col("max_mae")

@@ -29,11 +29,14 @@ class Period:
         """Whether the date column ``day`` lies in the period, counted in whole days."""
         return (F.col(day) >= self.start.date()) & (F.col(day) < self.end.date())
 
+    def months(self) -> range:
+        """The months that the period touches, each as ``year * 12 + month``."""
+        last = max(self.end - timedelta(microseconds=1), self.start)
+        return range(self.start.year * 12 + self.start.month, last.year * 12 + last.month + 1)
+
     def month_partitions(self) -> Column:
         """Whether a ``year``/``month`` partition can hold rows of the period."""
-        last = self.end - timedelta(microseconds=1)
-        months = F.col("year") * 12 + F.col("month")
-        return months.between(self.start.year * 12 + self.start.month, last.year * 12 + last.month)
+        return (F.col("year") * 12 + F.col("month")).between(self.months()[0], self.months()[-1])
 
 
 @dataclass(frozen=True)

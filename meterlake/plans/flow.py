@@ -1,21 +1,23 @@
 """The stored stages between raw trips and predictions, which the trip and model jobs share."""
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.ml.artifacts import Artifact, load_artifact
+from meterlake.ml.promotion import PROVENANCE_FILE, promoted_model, provenance, record_scoring
 from meterlake.ml.scoring import score_batch
 from meterlake.ml.settings import PRESETS, BoostingSettings
-from meterlake.ml.trainers import train_from_channels
+from meterlake.ml.trainers import channel_trainer, train_from_channels
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.features import build_features
 from meterlake.operators.splits import holdout_channels, training_channels
 from meterlake.periods import STUDY, StudyDates
 from meterlake.schemas import CLEAN_TRIP_COLUMNS, FEATURE_TABLE_COLUMNS
-from meterlake.session import session_settings
+from meterlake.session import session_settings, side_by_side
 from meterlake.sources.catalog import TableLayout, register_table, write_table
 from meterlake.sources.channels import decode_missing, read_channel, write_channels
 from meterlake.sources.lake import Dataset, Lake
@@ -78,19 +80,22 @@ class TripFlow:
         layout = TableLayout(CLEAN_TRIP_COLUMNS)
         return self._table("processed/trips_clean", layout, lambda: self.cleaned.rows, self.cleaned.origin)
 
-    def monthly_table(self, buckets: int | None = ZONE_BUCKETS, from_raw: bool = False) -> MonthlyTable:
+    def monthly_table(
+        self, buckets: int | None = ZONE_BUCKETS, from_raw: bool = False, files_per_bucket: int = 1
+    ) -> MonthlyTable:
         """The clean trips by month. They are taken from the stored clean table unless ``from_raw``."""
+        table_in = partial(MonthlyTable, self.lake, buckets=buckets, files_per_bucket=files_per_bucket)
 
         def write(folder: str) -> None:
-            MonthlyTable(self.lake, folder, buckets).write((self.cleaned if from_raw else self.clean).rows)
+            table_in(folder).write((self.cleaned if from_raw else self.clean).rows, self._dates.period)
 
-        return MonthlyTable(self.lake, self._by_month(buckets).ensure(write, self.cleaned.origin), buckets)
+        return table_in(self._by_month(buckets).ensure(write, self.cleaned.origin))
 
     @cached_property
     def partitioned(self) -> Stage:
         """The clean table rewritten by month and bucketed by pickup zone."""
         table = self.monthly_table()
-        return Stage(table.read(), "; ".join([self.cleaned.origin, *sorted(table.reloads().values())]))
+        return Stage(table.read(), "; ".join(filter(None, [self.cleaned.origin, table.last_reload()])))
 
     @cached_property
     def features(self) -> Stage:
@@ -135,12 +140,41 @@ class TripFlow:
             root = channels or self.channels
             trainer(self.spark, f"{root}/train", f"{root}/validation", folder, settings)
 
-        built_from = f"{self.features.origin}; {trainer.__name__}; {settings}"
-        return self.lake.dataset(f"models/{job_name}").ensure(train, built_from)
-
-    def saved_tip_model(self) -> str:
-        """The folder of the tip model that was saved last. One is trained only if the lake has none."""
-        return self.lake.dataset(f"models/{TIP_MODEL}").latest() or self.model()
+        return self._trained(job_name, self._recipe(trainer, settings), train)
+
+    def models(self, runs: Mapping[str, BoostingSettings]) -> list[str]:
+        """:meth:`model` for several job names and settings with one seed, fitted side by side on rows prepared once."""
+        recipes = {name: self._recipe(train_from_channels, settings) for name, settings in runs.items()}
+        if due := [name for name in runs if not self._model_versions(name).current(recipes[name])]:
+            (seed,) = {settings.seed for settings in runs.values()}
+            with channel_trainer(self.spark, f"{self.channels}/train", f"{self.channels}/validation", seed) as train:
+                fits = {name: partial(train, settings=runs[name]) for name in due}
+                side_by_side(self.spark, *(partial(self._trained, name, recipes[name], fits[name]) for name in due))
+        return [self._model_versions(name).latest() for name in runs]
+
+    def serving_model(self) -> str:
+        """The folder of the approved model, or else the candidate, or else the tip model that was saved last.
+
+        One is trained only if the lake has none.
+        """
+        promoted = promoted_model(self.lake, "approved") or promoted_model(self.lake, "candidate")
+        return promoted or self._model_versions(TIP_MODEL).latest() or self.model()
+
+    def validation_model(self, model_folder: str | None = None) -> str:
+        """The folder of a model that may be judged on this flow's valid trips, because it has not learned from them.
+
+        That is the candidate, or else the tip model, if it was trained on the current features; otherwise one is
+        trained. A given ``model_folder`` is refused if its training reached into the valid trips.
+        """
+        if model_folder:
+            until = provenance(self.lake, model_folder).get("trained_before")
+            if until and datetime.fromisoformat(until) > self._dates.valid_from:
+                raise ValueError(f"the model in {model_folder} has learned from trips up to {until}")
+            return model_folder
+        for folder in (promoted_model(self.lake, "candidate"), self._model_versions(TIP_MODEL).latest()):
+            if folder and provenance(self.lake, folder).get("features") == self.features.origin:
+                return folder
+        return self.model()
 
     def score_validation(self, model_folder: str) -> DataFrame:
         """Actual and predicted tips for every line of the validation channel, not yet stored."""
@@ -149,12 +183,28 @@ class TripFlow:
 
     def predictions(self, job_name: str, model_folder: str) -> Stage:
         """The stored output of the scoring job ``job_name``."""
-        folder = self.lake.dataset(f"outputs/predictions/{job_name}").ensure(
-            lambda version: write_predictions(self.score_validation(model_folder), version),
-            f"{model_folder}; {self.channels}",
-        )
+
+        def write(version: str) -> None:
+            write_predictions(self.score_validation(model_folder), version)
+            record_scoring(self.lake, version, model_folder)
+
+        folder = self.lake.dataset(f"outputs/predictions/{job_name}").ensure(write, f"{model_folder}; {self.channels}")
         return Stage(register_predictions(self.spark, self.lake.table(folder), folder), folder)
 
+    def _model_versions(self, job_name: str) -> Dataset:
+        return self.lake.dataset(f"models/{job_name}")
+
+    def _recipe(self, trainer: Trainer, settings: BoostingSettings) -> str:
+        return f"{self.features.origin}; {trainer.__name__}; {settings}"
+
+    def _trained(self, job_name: str, recipe: str, train: Callable[[str], object]) -> str:
+        def write(folder: str) -> None:
+            train(folder)
+            trips = {"features": self.features.origin, "trained_before": self._dates.valid_from.isoformat()}
+            self.lake.storage.write_json(f"{folder}/{PROVENANCE_FILE}", {"job_name": job_name, "run": folder, **trips})
+
+        return self._model_versions(job_name).ensure(write, recipe)
+
     def _by_month(self, buckets: int | None) -> Dataset:
         suffix = f"_{buckets}_buckets" if buckets else ""
         return self.lake.dataset(f"processed/trips_by_month{suffix}")

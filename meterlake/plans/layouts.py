@@ -11,6 +11,7 @@ from meterlake.periods import REPORT_MONTH, STUDY, Period, StudyDates
 from meterlake.plans.flow import ZONE_BUCKETS, TripFlow
 from meterlake.schemas import CLEAN_TRIP_COLUMNS, CSV_TRIP_COLUMNS, MONTH_COLUMNS, PICKUP, TARGET, TRIP_COLUMNS
 from meterlake.sources.csv_files import export_csv, read_export
+from meterlake.sources.folders import Folder
 from meterlake.sources.lake import Lake
 from meterlake.sources.listing import data_files
 from meterlake.sources.monthly_table import select_period
@@ -31,10 +32,14 @@ def trips_partition_build(
     lake_root: str | None = None,
     dates: StudyDates = STUDY,
     buckets: int = ZONE_BUCKETS,
+    files_per_bucket: int = 1,
 ) -> DataFrame:
-    """Rewrite the clean table by month, bucketed by pickup zone, and report each partition."""
+    """Rewrite the clean table by month, bucketed by pickup zone, and report each partition.
+
+    One task writes each file. Raise ``files_per_bucket`` where a single zone is too much for one task.
+    """
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    months = flow.monthly_table(buckets).read().groupBy(*MONTH_COLUMNS)
+    months = flow.monthly_table(buckets, files_per_bucket=files_per_bucket).read().groupBy(*MONTH_COLUMNS)
     return months.agg(
         F.count("*").alias("trips"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
     )
@@ -101,13 +106,13 @@ def scan_bytes_by_layout(
     flow = TripFlow(spark, data_dir, lake_root, dates)
     by_month = data_files(spark, flow.monthly_table(buckets=None).folder, MONTH_COLUMNS)
     one_month = by_month.where(month.month_partitions())
-    answer = ["payment_type", TARGET]
+    root, answer = Folder.at(spark, flow.lake.root), ["payment_type", TARGET]
     scans = {
         "csv": file_sizes.whole_file_bytes(data_files(spark, _clean_as_csv(flow))),
-        "flat": file_sizes.column_bytes(data_files(spark, flow.clean.origin), [PICKUP, *answer]),
-        "partitioned_unpruned": file_sizes.column_bytes(by_month, [PICKUP, *answer]),
-        "partitioned_by_time": file_sizes.column_bytes(one_month, [PICKUP, *answer]),
-        "partitioned_by_keys": file_sizes.column_bytes(one_month, answer),
+        "flat": file_sizes.column_bytes(data_files(spark, flow.clean.origin), root, [PICKUP, *answer]),
+        "partitioned_unpruned": file_sizes.column_bytes(by_month, root, [PICKUP, *answer]),
+        "partitioned_by_time": file_sizes.column_bytes(one_month, root, [PICKUP, *answer]),
+        "partitioned_by_keys": file_sizes.column_bytes(one_month, root, answer),
     }
     return file_sizes.scan_costs(stack("layout", scans), price_per_tb)
 

@@ -26,7 +26,7 @@ def json_requests_score(
 ) -> DataFrame:
     """Validate each JSON request and write its reply: the saved model's tips, or what is wrong with it."""
     flow = TripFlow(spark, data_dir, lake_root)
-    model, card = load_artifact(spark, model_folder or flow.saved_tip_model())
+    model, card = load_artifact(spark, model_folder or flow.serving_model())
     replies = json_replies(score_requests(model, _parsed(spark, data_dir, "json")), card)
     folder = flow.lake.dataset("outputs/json_replies").publish(replies.write.json)
     return spark.read.schema(replies.drop("model", "expected_features").schema).json(folder)
@@ -36,7 +36,7 @@ def csv_requests_score(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, model_folder: str | None = None
 ) -> DataFrame:
     """Answer each CSV request with one line of the saved model's tip per line sent, or say what is wrong."""
-    model, _ = load_artifact(spark, model_folder or TripFlow(spark, data_dir, lake_root).saved_tip_model())
+    model, _ = load_artifact(spark, model_folder or TripFlow(spark, data_dir, lake_root).serving_model())
     return csv_replies(score_requests(model, _parsed(spark, data_dir, "csv")))
 
 

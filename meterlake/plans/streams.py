@@ -13,8 +13,9 @@ from meterlake.operators.runs import METRICS
 from meterlake.operators.summaries import totals_per_day
 from meterlake.periods import STUDY, StudyDates
 from meterlake.plans.flow import TripFlow
+from meterlake.sources.folders import Folder
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import read_table, stream_table
+from meterlake.sources.tables import stream_table
 from meterlake.streaming import landings, logs, requests, runs, trips
 from meterlake.streaming.runner import StreamJob
 
@@ -33,9 +34,10 @@ def error_alarm_stream(spark: SparkSession, data_dir: str, *, lake_root: str | N
 
 def _landing_monitor(lake: Lake, data_dir: str, bucket_root: str | None) -> StreamJob:
     if bucket_root:
-        footers = landings.footers_on_storage(lake.storage.qualified(bucket_root))
+        footers = landings.footers_on_storage(Folder.at(lake.spark, bucket_root))
     else:
-        footers = landings.footers_in_table(lambda: read_table(lake.spark, data_dir, "landed_files"))
+        files = stream_table(lake.spark, data_dir, "landed_files")
+        footers = landings.footers_in_table(files, lake.path("streams/footer_index"))
     events = stream_table(lake.spark, data_dir, "landing_events")
     return landings.landing_monitor(events, footers, lake.path("streams/landing_monitor"))
 
@@ -65,7 +67,7 @@ def requests_score_stream(
 ) -> DataFrame:
     """Answer JSON and CSV requests with the saved model as they arrive, each exactly once."""
     flow = TripFlow(spark, data_dir, lake_root)
-    model, _ = load_artifact(spark, model_folder or flow.saved_tip_model())
+    model, _ = load_artifact(spark, model_folder or flow.serving_model())
     arriving = stream_table(spark, data_dir, "score_requests")
     replies = requests.request_scoring(arriving, model, flow.lake.path("streams/replies")).catch_up()
     return replies.select("request_id", "api", F.isnull("error").alias("accepted"), "n", "predicted_tip")

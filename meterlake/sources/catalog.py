@@ -72,9 +72,8 @@ def unregister_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
-def point_partition_at(spark: SparkSession, name: str, partition: Mapping[str, int], folder: str) -> None:
-    """Make ``folder`` the content of one partition. Readers see either all old rows or all new ones."""
-    spec = ", ".join(f"{column} = {value:d}" for column, value in partition.items())
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_literal(folder)}")
-    spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_literal(folder)}")
-    spark.catalog.refreshTable(name)
+def refresh_partitions(spark: SparkSession, name: str) -> None:
+    """Bring a table, if it is registered, up to date with the partition folders and files in its location."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)

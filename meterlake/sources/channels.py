@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import nan_to_null, significant_digits
-from meterlake.schemas import CHANNEL_COLUMNS, FEATURES, ddl
+from meterlake.functions.text import DECIMAL, whole
+from meterlake.schemas import CHANNEL_COLUMNS, FEATURES
 from meterlake.sources.storage import Storage
 
 # How channels and CSV requests spell a missing value.
 MISSING = -1.0
 
+_NUMBER = f"(?:{DECIMAL}|-?Infinity)"
+_LINE = whole(",".join([_NUMBER] * len(CHANNEL_COLUMNS)))
 _COMPACT_DIGITS = 6
 _SHORT_COLUMNS = ("pickup_hour", "pickup_dow", "is_weekend", "is_rush_hour")
 
@@ -52,12 +55,17 @@ def write_channels(features: DataFrame, root: str, channels: Mapping[str, Column
 def read_channel(spark: SparkSession, folder: str, kind: str = "double") -> DataFrame:
     """Read all files at any depth of ``folder``, hidden ones apart, binding cells by position.
 
-    A folder without files is refused, and a cell that is not a number fails the read.
+    A folder without files is refused, and a cell that is not a number fails the read. Spark's CSV reader would
+    take ``1d`` for a number and an empty cell for null, so the lines are checked as text.
     """
     if not Storage(spark).holds_files(folder):
         raise FileNotFoundError(f"the channel folder {folder} holds no files")
-    reader = spark.read.schema(ddl(dict.fromkeys(CHANNEL_COLUMNS, kind)))
-    return reader.csv(folder, mode="FAILFAST", recursiveFileLookup=True)
+    line = F.col("value")
+    complaint = F.concat(F.lit(f"a channel line is not {len(CHANNEL_COLUMNS)} numbers: "), F.left(line, F.lit(200)))
+    is_row = F.when(line.rlike(_LINE), True).when(line != "", F.raise_error(complaint))
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(is_row)
+    cells = lines.select(F.split(line, ",").alias("cells"))
+    return cells.select(*(F.get("cells", at).try_cast(kind).alias(name) for at, name in enumerate(CHANNEL_COLUMNS)))
 
 
 def read_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:

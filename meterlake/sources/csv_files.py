@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import nan_to_null
-from meterlake.functions.text import typed_cell_sql, whole
+from meterlake.functions.text import typed_cell_sql
 from meterlake.schemas import ddl
+from meterlake.session import temporary_checkpoint
 from meterlake.sources.catalog import TableLayout, register_table
+from meterlake.sources.storage import Storage
 
 _EXPORT_OPTIONS = {
     "header": "true",
@@ -18,8 +20,10 @@ _EXPORT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The CSV reader gives up on a line with more cells than this, so further commas are stored as semicolons.
-_MAX_CELLS = 20_480
+# Options under which the CSV reader takes every line as it is. No cell starts with a comma, so none is quoted,
+# and only the multi-line parser keeps a line of blanks.
+_VERBATIM = {"quote": ",", "lineSep": "\n", "multiLine": "true"}
+_LINES_PER_FILE = 1_000_000
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
@@ -36,50 +40,49 @@ def read_export(spark: SparkSession, folder: str, columns: Mapping[str, str]) ->
 
 
 def write_line_files(lines: DataFrame, folder: str, folder_per: str, header: Iterable[str] | None = None) -> None:
-    """Restore the non-empty lines of a ``(file_name, line_no, line_text)`` table as CSV files.
+    """Restore the non-empty lines of a ``(file_name, line_no, line_text)`` table as CSV files, byte for byte.
 
-    Each value of ``folder_per`` gets a folder, named URL-encoded. A large one is written by many tasks as
-    several files, each of which starts with the ``header`` if one is given.
+    Each value of ``folder_per`` gets a folder named after its hash, so it may be of any length; ``_layout`` keeps
+    the values. Long files are divided, so each is written by one task. All start with ``header`` if it is given.
     """
-    readable = F.substring_index("line_text", ",", _MAX_CELLS)
-    line = F.concat(readable, F.replace(F.substr("line_text", F.length(readable) + 1), F.lit(","), F.lit(";")))
-    # The CSV reader would skip a line of blanks; with an empty cell after it, it stays a row.
-    line = F.when(line.rlike(whole(r"[\x00-\x20]+")), F.concat(line, F.lit(","))).otherwise(line)
-    (
-        lines.where(F.col("line_text") != "")
-        .withColumn(folder_per, F.url_encode(folder_per))
-        .hint("rebalance", folder_per)
-        .sortWithinPartitions(folder_per, "file_name", "line_no")
-        .select(folder_per, line.alias(",".join(header or ["line"])))
-        .write.partitionBy(folder_per)
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, comment="\x02")
-        .csv(folder, sep="\x01", quote="", header=header is not None, compression="none")
-    )
+    source = F.substring(F.sha2(folder_per, 256), 1, 32).alias("source")
+    piece = F.floor(F.col("line_no") / _LINES_PER_FILE).alias("piece")
+    file = ["source", "file_name", "piece"]
+    rows = lines.where(F.col("line_text") != "").select(source, F.col(folder_per).alias("value"), piece, *lines.columns)
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    with temporary_checkpoint(rows.groupBy(*file, "value").agg(F.max(commas).alias("commas"))) as files:
+        rows = rows.select(*file, "line_no", "line_text")
+        if header is not None:
+            rows = rows.unionByName(files.select(*file, F.lit(",".join(header)).alias("line_text")), True)
+        folders = ["source"] if header is None else ["source", "piece"]
+        in_order = rows.repartition(*file).sortWithinPartitions(*folders, "file_name", F.asc_nulls_first("line_no"))
+        in_order.select(*folders, "line_text").write.partitionBy(*folders).text(folder, "none", lineSep="\n")
+        files.select("source", "value").distinct().write.parquet(f"{folder}/_layout/sources")
+        widest = (files.agg(F.max("commas")).first()[0] or 0) + 1
+    Storage(lines.sparkSession).write_json(f"{folder}/_layout/most_cells.json", widest)
+
+
+def line_file_sources(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What each ``source`` of :func:`write_line_files` stands for, as the column ``name``."""
+    return spark.read.schema("source string, value string").parquet(f"{folder}/_layout/sources").toDF("source", name)
 
 
 def register_csv_table(
-    spark: SparkSession,
-    name: str,
-    folder: str,
-    columns: Mapping[str, str],
-    header: bool,
-    folder_per: str | None = None,
+    spark: SparkSession, name: str, folder: str, columns: Mapping[str, str], header: bool
 ) -> DataFrame:
-    """Declare unquoted CSV files as a typed table in which a cell that does not fit its column is null.
+    """Declare the files of :func:`write_line_files` as a typed table in which a cell that does not fit is null.
 
     Spark's CSV reader takes ``1d``, ``NaN`` or a padded cell for a number. The external table
-    ``<name>_cells`` therefore holds text, and the view ``name`` gives it the declared types. The folders of
-    :func:`write_line_files` become partitions only if ``folder_per`` names their column.
+    ``<name>_cells`` therefore holds text, and the view ``name`` gives it the declared types. A table of files
+    without a header is partitioned by their ``source``.
     """
-    partitions = (folder_per,) if folder_per else ()
+    partitions = () if header else ("source",)
+    most_cells = max(Storage(spark).read_json(f"{folder}/_layout/most_cells.json"), len(columns))
+    options = {"header": str(header), "recursiveFileLookup": str(header), "maxColumns": str(most_cells + 1)}
     layout = TableLayout(
-        dict.fromkeys([*columns, *partitions], "string"),
-        partitioned_by=partitions,
-        file_format="csv",
-        options={"header": str(header).lower(), "quote": "", "recursiveFileLookup": str(not partitions).lower()},
+        dict.fromkeys([*columns, *partitions], "string"), partitions, file_format="csv", options=_VERBATIM | options
     )
     register_table(spark, f"{name}_cells", folder, layout)
     typed = [f"{typed_cell_sql(column, kind)} AS `{column}`" for column, kind in columns.items()]
-    typed += [f"url_decode(coalesce(`{column}`, '')) AS `{column}`" for column in partitions]
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(typed)} FROM {name}_cells")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join([*typed, *partitions])} FROM {name}_cells")
     return spark.table(name)

@@ -34,20 +34,23 @@ class Dataset:
         self._read_only = read_only
         self.folder = folder
 
-    def _highest(self, pattern: str) -> int:
+    def _numbers(self, pattern: str) -> list[int]:
         numbers = (path.split("/")[0][1:] for path in self._storage.find(self.folder, pattern))
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        return sorted(int(number) for number in numbers if number.isdigit())
+
+    def finished(self) -> list[str]:
+        """The folders of all finished versions, oldest first."""
+        return [f"{self.folder}/v{number}" for number in self._numbers(f"v*/{_FINISHED}")]
 
     def latest(self) -> str | None:
         """The folder of the newest finished version, if there is one."""
-        number = self._highest(f"v*/{_FINISHED}")
-        return f"{self.folder}/v{number}" if number else None
+        return next(reversed(self.finished()), None)
 
     def publish(self, write: Callable[[str], object], built_from: str = "") -> str:
         """Let ``write`` fill a new version, which then takes the place of the previous one."""
         if self._read_only:
             raise PermissionError(f"{self.folder} would have to be built, but nothing may be written")
-        version = f"{self.folder}/v{self._highest('v*') + 1}"
+        version = f"{self.folder}/v{max(self._numbers('v*'), default=0) + 1}"
         write(version)
         self._storage.write_json(f"{version}/{_BUILT_FROM}", built_from)
         self._storage.write_text(f"{version}/{_FINISHED}", "")
@@ -63,13 +66,6 @@ class Dataset:
         return self.current(built_from) or self.publish(write, built_from)
 
 
-def finished_datasets(storage: Storage, parent: str) -> dict[str, str]:
-    """The newest finished version of every data set directly below ``parent``, by the data set's name."""
-    found = [path.split("/")[:2] for path in storage.find(parent, f"*/v*/{_FINISHED}")]
-    found.sort(key=lambda parts: int(parts[1][1:]))
-    return {name: f"{parent}/{name}/{version}" for name, version in found}
-
-
 class Lake:
     """The lake at ``root``; without a root, a new one in the session's shared folder."""
 

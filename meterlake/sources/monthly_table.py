@@ -1,25 +1,18 @@
 """The trip table with one folder per pickup month, so that a question about one month reads one folder."""
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.sizing import group_sizes
-from meterlake.periods import Period
-from meterlake.schemas import CLEAN_TRIP_COLUMNS, MONTH_COLUMNS, PICKUP, ZONE
-from meterlake.sources.catalog import (
-    TableLayout,
-    point_partition_at,
-    register_table,
-    unregister_table,
-    write_table,
-)
-from meterlake.sources.lake import Dataset, Lake, finished_datasets
+from meterlake.periods import STUDY, Period
+from meterlake.schemas import CLEAN_TRIP_COLUMNS, DROPOFF, MONTH_COLUMNS, PICKUP, ZONE
+from meterlake.session import session_settings
+from meterlake.sources.catalog import TableLayout, refresh_partitions, register_table, unregister_table, write_table
+from meterlake.sources.lake import Dataset, Lake
 
-# About one gigabyte of compressed trips.
-MAX_FILE_ROWS = 40_000_000
+# A task holds the rows of one file, so the writer need not sort them by folder and bucket first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def with_month(trips: DataFrame) -> DataFrame:
@@ -39,69 +32,70 @@ def select_period(partitioned: DataFrame, period: Period) -> DataFrame:
 class MonthlyTable:
     """Clean trips in a version folder of the lake, optionally bucketed by pickup zone.
 
-    Each bucket of a month is one file. Only a bucket of more than ``max_file_rows`` is shared between
-    several tasks and files, so that a busy zone does not hold up the write.
+    Each bucket of a month is written as ``files_per_bucket`` files, each by a task of its own.
     """
 
-    def __init__(self, lake: Lake, folder: str, buckets: int | None = None, max_file_rows: int = MAX_FILE_ROWS):
+    def __init__(self, lake: Lake, folder: str, buckets: int | None = None, files_per_bucket: int = 1) -> None:
         self._lake = lake
         self.folder = folder
-        self._max_file_rows = max_file_rows
+        self._files_per_bucket = files_per_bucket
         self._layout = TableLayout(
             CLEAN_TRIP_COLUMNS | MONTH_COLUMNS, tuple(MONTH_COLUMNS), ZONE if buckets else None, buckets or 1
         )
         self.name = lake.table(folder)
+        self._reloads = Dataset(lake.storage, f"{folder}/_reloads")
 
-    def write(self, clean: DataFrame) -> None:
-        """Create the table from clean trips."""
-        write_table(self._grouped_by_file(clean), self.name, self.folder, self._layout)
+    def write(self, clean: DataFrame, period: Period = STUDY.period) -> None:
+        """Create the table from clean trips. ``period`` tells for how many months to plan tasks."""
+        self._write(clean, period, self.name, self.folder)
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        self._register()
-        return self._lake.spark.table(self.name)
+        self._finish_reload()
+        return register_table(self._lake.spark, self.name, self.folder, self._layout)
 
-    def reloads(self) -> dict[str, str]:
-        """The folder that holds each replaced month now, by ``<year>-<month>``."""
-        return finished_datasets(self._lake.storage, f"{self.folder}/_reloads")
+    def last_reload(self) -> str | None:
+        """The folder of the latest replacement of a month, if there was one."""
+        return self._reloads.latest()
 
     def replace_month(self, clean: DataFrame, year: int, month: int) -> None:
         """Make the given month's rows of ``clean`` the whole of that month. Its other rows are ignored.
 
-        They are written to a new folder, and the partition is switched to it when it is complete. A stop
-        therefore never leaves half a month, and the previous folder remains for a rollback.
+        They are written aside, and change places with the month's folder once they are complete. The old folder
+        is kept for a rollback. If a stop interrupts the exchange, the next use of the table completes it.
         """
-        rows = self._grouped_by_file(clean.where(Period.month(year, month).contains(PICKUP)))
+        period = Period.month(year, month)
 
         def write(folder: str) -> None:
             # Spark writes buckets only through a table.
             staging = f"{self.name}_{uuid.uuid4().hex}"
-            write_table(rows, staging, folder, self._layout)
+            self._write(clean.where(period.contains(PICKUP)), period, staging, f"{folder}/new")
             unregister_table(self._lake.spark, staging)
-
-        version = Dataset(self._lake.storage, f"{self.folder}/_reloads/{year}-{month}").publish(write)
-        self._register()
-        self._switch(year, month, version)
-
-    def _register(self) -> None:
-        """Tell a catalog that does not know the table yet of it and of its replaced months."""
-        if not self._lake.spark.catalog.tableExists(self.name):
-            register_table(self._lake.spark, self.name, self.folder, self._layout)
-            for month, version in self.reloads().items():
-                self._switch(*map(int, month.split("-")), version)
-
-    def _switch(self, year: int, month: int, version: str) -> None:
-        folder = f"{version}/year={year}/month={month}"
-        point_partition_at(self._lake.spark, self.name, {"year": year, "month": month}, folder)
-
-    def _grouped_by_file(self, clean: DataFrame) -> DataFrame:
-        rows = with_month(clean)
+            # The marker also gives a month without trips its folder.
+            self._lake.storage.write_text(f"{folder}/new/year={year}/month={month}/_RELOADED", "")
+
+        self._finish_reload()
+        self._reloads.publish(write)
+        self._finish_reload()
+
+    def _finish_reload(self) -> None:
+        storage, reload = self._lake.storage, self.last_reload()
+        for partition in storage.find(f"{reload}/new", "year=*/month=*") if reload else ():
+            if storage.exists(f"{self.folder}/{partition}"):
+                storage.move(f"{self.folder}/{partition}", f"{reload}/replaced/{partition}")
+            storage.move(f"{reload}/new/{partition}", f"{self.folder}/{partition}")
+            refresh_partitions(self._lake.spark, self.name)
+
+    def _write(self, clean: DataFrame, period: Period, name: str, folder: str) -> None:
+        with session_settings(self._lake.spark, _UNSORTED_WRITE):
+            write_table(self._grouped_by_file(with_month(clean), len(period.months())), name, folder, self._layout)
+
+    def _grouped_by_file(self, rows: DataFrame, months: int) -> DataFrame:
         if not self._layout.bucketed_by:
             return rows.hint("rebalance", *MONTH_COLUMNS)
+        buckets, shares = self._layout.buckets, self._files_per_bucket
+        month = (F.col("year") * 12 + F.col("month")) % months
         # The same function by which Spark's writer assigns buckets.
-        bucket = [*MONTH_COLUMNS, F.pmod(F.hash(ZONE), F.lit(self._layout.buckets))]
-        sizes = group_sizes(rows, *bucket)
-        files_per_bucket = max(1, math.ceil(sizes.largest / self._max_file_rows))
-        shared = rows.withColumn("_share", F.spark_partition_id() % files_per_bucket)
-        # Twice as many tasks as files makes it rare for two files to fall to the same task.
-        return shared.repartition(max(1, 2 * sizes.groups * files_per_bucket), *bucket, "_share")
+        bucket = F.pmod(F.hash(ZONE), F.lit(buckets))
+        file = (month * buckets + bucket) * shares + F.pmod(F.hash(PICKUP, DROPOFF), F.lit(shares))
+        return rows.repartitionById(months * buckets * shares, file)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import typed_cell
+from meterlake.functions.text import DECIMAL, whole
 from meterlake.sources.catalog import TableLayout, register_table
 
 PREDICTION_COLUMNS = {"actual": "double", "predicted": "double"}
@@ -19,11 +19,9 @@ def register_predictions(spark: SparkSession, name: str, folder: str) -> DataFra
     return register_table(spark, name, folder, TableLayout(PREDICTION_COLUMNS, file_format="csv"))
 
 
-def parse_prediction_lines(lines: DataFrame) -> DataFrame:
-    """``job_name``, ``actual`` and ``predicted`` of every line. An absent or non-numeric cell is null."""
-    cells = lines.select("job_name", F.split("line_text", ",", len(PREDICTION_COLUMNS) + 1).alias("cells"))
-    values = [
-        typed_cell(F.get("cells", position), kind).alias(name)
-        for position, (name, kind) in enumerate(PREDICTION_COLUMNS.items())
-    ]
-    return cells.select("job_name", *values)
+def prediction_cells(lines: DataFrame) -> DataFrame:
+    """``job_name``, and ``actual`` and ``predicted`` as written, of every line. A cell that is no number is null."""
+    split = lines.select("job_name", F.split("line_text", ",", len(PREDICTION_COLUMNS) + 1).alias("cells"))
+    cells = {name: F.get("cells", position) for position, name in enumerate(PREDICTION_COLUMNS)}
+    numbers = {name: F.when(cell.rlike(whole(DECIMAL)), cell) for name, cell in cells.items()}
+    return split.withColumns(numbers).drop("cells")

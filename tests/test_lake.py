@@ -66,6 +66,16 @@ def test_new_raw_files_rebuild_a_stage(spark, lake, tmp_path):
     assert TripFlow(spark, data_dir, lake.root).clean.rows.count() == 2
 
 
+def test_a_rewrite_of_the_same_size_rebuilds_a_stage(spark, lake, tmp_path):
+    data_dir = land(tmp_path, "yellow_trips", [trip(tip_amount=2.0)])
+    assert TripFlow(spark, data_dir, lake.root).clean.rows.first().tip_amount == 2
+    land(tmp_path / "corrected", "yellow_trips", [trip(tip_amount=3.0)])
+    old, new = (folder / "yellow_trips.parquet/part-0.parquet" for folder in (tmp_path, tmp_path / "corrected"))
+    assert old.stat().st_size == new.stat().st_size
+    old.write_bytes(new.read_bytes())
+    assert TripFlow(spark, data_dir, lake.root).clean.rows.first().tip_amount == 3
+
+
 def test_the_raw_table_is_declared_once_and_dropped_without_its_files(spark, lake, tmp_path):
     location = table_path(land(tmp_path, "yellow_trips", [trip()] * 3), "yellow_trips")
     before = files_below(location)
@@ -84,14 +94,14 @@ def test_a_managed_table_is_not_dropped(spark, lake):
         catalog.unregister_table(spark, f"{lake.database}.managed")
 
 
-def test_each_bucket_is_one_file_until_it_grows_too_large(spark, lake, small_dir):
+def test_each_bucket_is_as_many_files_as_asked(spark, lake, small_dir):
     clean = clean_trips(read_table(spark, small_dir, "yellow_trips")).repartition(6)
     compact = MonthlyTable(lake, lake.path("compact/v1"), buckets=2)
-    divided = MonthlyTable(lake, lake.path("divided/v1"), buckets=2, max_file_rows=200)
-    for table, files in ((compact, range(6, 7)), (divided, range(12, 37))):
+    divided = MonthlyTable(lake, lake.path("divided/v1"), buckets=2, files_per_bucket=3)
+    for table, files in ((compact, 6), (divided, 18)):
         table.write(clean)
         paths = [path for path in files_below(table.folder) if path.suffix == ".parquet"]
-        assert len(paths) in files
+        assert len(paths) == files
         buckets = defaultdict(set)
         for path in paths:
             for zone in pq.ParquetFile(path).read()["pulocationid"].to_pylist():
@@ -134,6 +144,7 @@ def test_replacing_a_month_leaves_the_others_alone(spark, lake, buckets):
     for _ in range(2):
         table.replace_month(clean("2024-01-06", "2024-01-06", "2024-02-06"), 2024, 1)
         assert _trips_per_month(table) == {1: 2, 2: 1}
+        assert_same_rows(spark.read.parquet(table.folder), table.read())
     assert files_below(f"{table.folder}/year=2024/month=2") == february
 
     table.replace_month(clean("2024-03-01"), 2024, 3)
@@ -142,6 +153,22 @@ def test_replacing_a_month_leaves_the_others_alone(spark, lake, buckets):
     assert _trips_per_month(table) == {1: 2, 3: 1}
 
 
+def test_a_reload_that_stops_between_its_two_moves_is_completed(spark, lake, monkeypatch):
+    table, move = MonthlyTable(lake, lake.path("trips/v1"), 2), lake.storage.move
+    table.write(clean_trips(frame(spark, "yellow_trips", [trip(), trip("2024-02-05")])))
+
+    def move_only_aside(source: str, target: str) -> None:
+        if "replaced" not in target:
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lake.storage, "move", move_only_aside)
+        table.replace_month(clean_trips(frame(spark, "yellow_trips", [trip()] * 3)), 2024, 1)
+    assert _trips_per_month(table) == {1: 3, 2: 1}
+    assert spark.read.parquet(f"{table.last_reload()}/replaced").count() == 1
+
+
 def test_features_are_rebuilt_only_when_their_trips_change(spark, lake, tmp_path):
     data_dir = land(tmp_path, "yellow_trips", [trip(), trip("2024-02-05")])
     from_raw = TripFlow(spark, data_dir, lake.root).features
@@ -190,9 +217,10 @@ def test_a_channel_is_read_at_any_depth_and_strictly(spark, tmp_path):
     for name, content in {"top": line, "a=1/b/deep.csv": line, ".notes": "words\n"}.items():
         (tmp_path / name).write_text(content)
     assert channels.read_feature_matrix(spark, str(tmp_path)).collect() == [(-1, None, *[0.5] * 15)] * 2
-    (tmp_path / "bad").write_text(line.replace("0.5", "half", 1))
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        channels.read_feature_matrix(spark, str(tmp_path)).collect()
+    for cell in ("half", "1d", "7f", "", "NaN", " 1", "1,2"):
+        (tmp_path / "bad").write_text(line.replace("0.5", cell, 1))
+        with pytest.raises(Exception, match="is not 17 numbers"):
+            channels.read_feature_matrix(spark, str(tmp_path)).select("tip_amount").collect()
 
 
 def test_the_candidate_card_is_replaced_only_by_a_qualifying_run(spark, lake, awkward_dir):

@@ -1,17 +1,18 @@
 """The jobs that train or use a tip model. They share one lake, so each model is trained only once."""
 
 import logging
-import statistics
 from dataclasses import replace
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from meterlake.ml.artifacts import load_artifact, load_card
-from meterlake.ml.promotion import ModelRejected, approved_execution
+from meterlake.ml.promotion import SCORING_RECORD, ModelRejected, approved_execution
 from meterlake.ml.settings import PRESETS
 from meterlake.ml.trainers import train_from_channels
 from meterlake.operators.logs import final_metrics
+from meterlake.periods import STUDY
 from meterlake.plans import batch_scoring, evaluation, evaluation_sql, serving, serving_sql, streams, training
 from meterlake.plans.flow import TripFlow
 from meterlake.plans.shared_sql import MODEL_TRIPS
@@ -93,7 +94,7 @@ def test_batch_scoring_covers_every_valid_trip(run, lake, trained, tips):
     assert_same_rows(scored, rehearsed)
     assert sorted(row.actual for row in scored) == sorted(tips["valid"])
     assert all(0 <= row.predicted == round(row.predicted, 4) for row in scored)
-    assert statistics.fmean(abs(row.actual - row.predicted) for row in scored) == pytest.approx(trained.mae, abs=2e-4)
+    assert fmean(abs(row.actual - row.predicted) for row in scored) == pytest.approx(trained.mae, abs=2e-4)
 
     bands = sorted(run(batch_scoring.model_error_by_band))
     assert sum(band.trips for band in bands) == len(scored)
@@ -108,6 +109,26 @@ def test_a_smoke_run_trains_on_a_sample_of_given_channels(spark, awkward_dir, la
     assert outcome.train_rows == outcome.valid_rows == load_card(spark, outcome.artifact)["train_rows"] == 500
 
 
+def test_a_model_that_has_seen_valid_trips_is_not_judged_on_them(spark, small_dir, tmp_path):
+    later = replace(STUDY, valid_from=at("2024-03-28"), test_from=at("2024-03-30"))
+    leaky = TripFlow(spark, small_dir, str(tmp_path), later).model(settings=BRIEF)
+    with pytest.raises(ValueError, match="has learned from trips up to 2024-03-28"):
+        batch_scoring.batch_score_validation(spark, small_dir, lake_root=str(tmp_path), model_folder=leaky)
+    with pytest.raises(FileNotFoundError, match="no candidate"):
+        batch_scoring.candidate_score(spark, small_dir, lake_root=str(tmp_path))
+    fresh = TripFlow(spark, small_dir, str(tmp_path)).validation_model()
+    assert load_card(spark, fresh)["train_rows"] < 0.8 * load_card(spark, leaky)["train_rows"]
+
+
+def test_with_enough_rows_the_model_rivals_the_rule_and_leans_on_its_top_feature(spark, small_dir, tmp_path):
+    data_dir = str(Path(small_dir).with_name("sf0.01"))
+    outcome = training.tip_model_train(spark, data_dir, lake_root=str(tmp_path)).first()
+    assert outcome.train_rows >= 10_000
+    assert outcome.mae <= 1.1 * outcome.baseline_mae
+    ranking = evaluation.permutation_importance(spark, data_dir, lake_root=str(tmp_path))
+    assert max(row.importance for row in ranking.collect()) > 0.2
+
+
 def test_a_dry_run_builds_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(PermissionError):
         batch_scoring.batch_score_validation(spark, awkward_dir, lake_root=str(tmp_path), dry_run=True)
@@ -184,11 +205,22 @@ def test_the_sweep_records_its_runs_and_promotes_the_winner(spark, run, lake, tr
     assert_same_rows(kept, [(name, row.rounds) for name, row in runs.items()])
 
 
+def test_the_winner_of_the_sweep_is_the_model_that_scores(run, lake, tips):
+    (outcome,) = run(batch_scoring.sweep_promote_score)
+    assert (outcome.card_mae, outcome.candidate) == min(zip(outcome.run_maes, PRESETS, strict=True))
+    assert (outcome.rows_scored, outcome.mean_actual) == (len(tips["valid"]), pytest.approx(fmean(tips["valid"])))
+    assert outcome.mae == pytest.approx(outcome.card_mae, abs=2e-4)
+    run(batch_scoring.batch_score_validation)
+    for job in (batch_scoring.CANDIDATE_SCORING_JOB, batch_scoring.SCORING_JOB):
+        record = lake.storage.read_json(f"{lake.dataset(f'outputs/predictions/{job}').latest()}/{SCORING_RECORD}")
+        assert record["job_name"] == f"tips-{outcome.candidate}"
+
+
 def test_only_a_model_within_the_bar_is_published(spark, run, lake, awkward_dir, tips):
     (report,) = run(evaluation.holdout_evaluate)
     by_rule = f"""WITH {MODEL_TRIPS}
         SELECT count(*), avg(abs(tip_amount - coalesce(zone_tip_rate, 0.2) * fare_amount)),
-               avg(abs(tip_amount - {statistics.fmean(tips["train"])}))
+               avg(abs(tip_amount - {fmean(tips["train"])}))
         FROM rated WHERE tpep_pickup_datetime >= DATE '2024-03-16'"""
     rows, rule_mae, mean_mae = run_sql(by_rule, awkward_dir).fetchone()
     assert (report.test_rows, report.rule_mae) == (rows, pytest.approx(rule_mae, abs=1e-4))
@@ -202,6 +234,7 @@ def test_only_a_model_within_the_bar_is_published(spark, run, lake, awkward_dir,
     by_status = {outcome["status"]: outcome["execution_id"] for outcome in outcomes}
     assert by_status["Failed"] != by_status["Succeeded"] == approved_execution(lake)
     assert load_artifact(spark, lake.dataset("models/approved").latest()).card["settings"]["max_leaves"] == 255
+    assert TripFlow(spark, awkward_dir, lake.root).serving_model() == lake.dataset("models/approved").latest()
     with pytest.raises(ModelRejected, match="above the bar of 1$"):
         run(evaluation.promote_model, max_mae=1.0)
 
