@@ -11,7 +11,7 @@ from meterlake.operators.landings import is_visible
 from meterlake.periods import REPORT_MONTH, Period
 from meterlake.schemas import CSV_TRIP_COLUMNS, PICKUP, TRIP_COLUMNS
 from meterlake.sources.csv_files import export_csv, read_export, register_csv_table, write_line_files
-from meterlake.sources.folders import Folder, list_files, read_lines
+from meterlake.sources.folders import folder_at, list_files, read_lines
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import read_spread, read_table, table_path
 
@@ -19,7 +19,7 @@ from meterlake.sources.tables import read_spread, read_table, table_path
 def _feed(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
     if not csv_folder:
         return read_spread(spark, data_dir, "trip_csv_lines")
-    folder = Folder.at(spark, csv_folder)
+    folder = folder_at(spark, csv_folder)
     return read_lines(list_files(spark, folder).where(is_visible()), folder)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import landings
 from meterlake.schemas import TRIP_COLUMNS
-from meterlake.sources.folders import Folder, list_files, spread_files
+from meterlake.sources.folders import Folder, folder_at, list_files, spread_files
 from meterlake.sources.lake import Lake
 from meterlake.sources.parquet_files import decode_files
 from meterlake.sources.tables import read_spread, read_table
@@ -23,7 +23,7 @@ def landing_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def _uploads(spark: SparkSession, data_dir: str, bucket_root: str | None) -> tuple[DataFrame, Folder | None]:
     if not bucket_root:
         return read_spread(spark, data_dir, "landed_files"), None
-    folder = Folder.at(spark, bucket_root)
+    folder = folder_at(spark, bucket_root)
     return spread_files(list_files(spark, folder)), folder
 
 

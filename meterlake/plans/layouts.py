@@ -11,7 +11,7 @@ from meterlake.periods import REPORT_MONTH, STUDY, Period, StudyDates
 from meterlake.plans.flow import ZONE_BUCKETS, TripFlow
 from meterlake.schemas import CLEAN_TRIP_COLUMNS, CSV_TRIP_COLUMNS, MONTH_COLUMNS, PICKUP, TARGET, TRIP_COLUMNS
 from meterlake.sources.csv_files import export_csv, read_export
-from meterlake.sources.folders import Folder
+from meterlake.sources.folders import folder_at
 from meterlake.sources.lake import Lake
 from meterlake.sources.listing import data_files
 from meterlake.sources.monthly_table import select_period
@@ -106,7 +106,7 @@ def scan_bytes_by_layout(
     flow = TripFlow(spark, data_dir, lake_root, dates)
     by_month = data_files(spark, flow.monthly_table(buckets=None).folder, MONTH_COLUMNS)
     one_month = by_month.where(month.month_partitions())
-    root, answer = Folder.at(spark, flow.lake.root), ["payment_type", TARGET]
+    root, answer = folder_at(spark, flow.lake.root), ["payment_type", TARGET]
     scans = {
         "csv": file_sizes.whole_file_bytes(data_files(spark, _clean_as_csv(flow))),
         "flat": file_sizes.column_bytes(data_files(spark, flow.clean.origin), root, [PICKUP, *answer]),

@@ -12,7 +12,7 @@ from meterlake.operators.landings import is_csv, is_parquet, is_visible
 from meterlake.schemas import TRIP_COLUMNS, ddl
 from meterlake.session import session_settings, temporary_checkpoint
 from meterlake.sources.catalog import TableLayout, register_table, write_table
-from meterlake.sources.folders import Folder, list_files
+from meterlake.sources.folders import folder_at, list_files
 from meterlake.sources.lake import Lake
 from meterlake.sources.storage import listing_digest
 
@@ -35,7 +35,7 @@ def raw_folder_consolidate(
     Rejected files and lines are kept in ``_rejected`` beside the table. While no delivery changes, a rerun
     writes nothing.
     """
-    lake, folder = Lake(spark, lake_root), Folder.at(spark, data_dir)
+    lake, folder = Lake(spark, lake_root), folder_at(spark, data_dir)
     is_wanted = F.exists(F.lit(list(prefixes)), lambda prefix: F.col("object_key").startswith(prefix))
     files = list_files(spark, folder).where(is_wanted & is_visible() & (is_parquet() | is_csv()))
 
@@ -60,7 +60,7 @@ def lake_folder_crawl(
     ``declared`` is that schema, such as ``"id bigint, fare double"``. The definitions are stored in the lake, in
     place of those from the previous crawl of the same folder.
     """
-    folder = Folder.at(spark, data_dir)
+    folder = folder_at(spark, data_dir)
     columns = {field.name.lower(): field.dataType.simpleString() for field in StructType.fromDDL(declared)}
     tables = discover_tables(list_files(spark, folder), folder, columns)
     crawl = hashlib.sha256(folder.root.encode()).hexdigest()[:12]

@@ -13,7 +13,7 @@ from meterlake.operators.runs import METRICS
 from meterlake.operators.summaries import totals_per_day
 from meterlake.periods import STUDY, StudyDates
 from meterlake.plans.flow import TripFlow
-from meterlake.sources.folders import Folder
+from meterlake.sources.folders import folder_at
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import stream_table
 from meterlake.streaming import landings, logs, requests, runs, trips
@@ -34,7 +34,7 @@ def error_alarm_stream(spark: SparkSession, data_dir: str, *, lake_root: str | N
 
 def _landing_monitor(lake: Lake, data_dir: str, bucket_root: str | None) -> StreamJob:
     if bucket_root:
-        footers = landings.footers_on_storage(Folder.at(lake.spark, bucket_root))
+        footers = landings.footers_on_storage(folder_at(lake.spark, bucket_root))
     else:
         files = stream_table(lake.spark, data_dir, "landed_files")
         footers = landings.footers_in_table(files, lake.path("streams/footer_index"))

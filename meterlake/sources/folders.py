@@ -41,13 +41,6 @@ class Folder:
     system: pyarrow.fs.FileSystem
     base: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Folder":
-        """The folder at a path as Spark would understand it."""
-        root = Storage(spark).qualified(root)
-        system, base = pyarrow.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-        return cls(root, system, base.rstrip("/"))
-
     def open(self, key: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
         if ".." in key.split("/"):
@@ -61,6 +54,13 @@ class Folder:
                 yield f"{key}/{entry.base_name}".lstrip("/"), entry.size, entry.mtime_ns
 
 
+def folder_at(spark: SparkSession, root: str) -> Folder:
+    """The folder at a path as Spark would understand it."""
+    root = Storage(spark).qualified(root)
+    system, base = pyarrow.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
+    return Folder(root, system, base.rstrip("/"))
+
+
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """``object_key``, ``size_bytes`` and ``modified_ns`` of every file at any depth, empty and hidden ones too.
 
