@@ -18,6 +18,7 @@ BLOCK_BYTES = 1024
 CROWD = 1000
 
 _BLOCKS_PER_STRETCH = 256
+_MOST_BUSY_ROUTES = 100_000
 
 
 def without_white_space(text: Column) -> Column:
@@ -57,15 +58,17 @@ def _named(parts: DataFrame, crowd: int) -> DataFrame:
     """Add an integer ``name`` that is equal for two rows exactly when their ``content`` is.
 
     A hash only routes contents to tasks. Routes taken by more than ``crowd`` rows are first reduced to their
-    distinct contents, which get negative names, so a mass of copies never meets in one task.
+    distinct contents, which get negative names, so a mass of copies never meets in one task. Should there be
+    over 100,000 such routes, only the busiest go that way, as no other can have over a 100,000th of the rows.
     """
     parts = parts.withColumn("route", F.xxhash64("content"))
-    busy = stored(parts.groupBy("route").count().where(F.col("count") > crowd).select("route"))
+    crowded = parts.groupBy("route").count().where(F.col("count") > crowd)
+    busy = stored(crowded.orderBy(F.desc("count")).limit(_MOST_BUSY_ROUTES).select("route"))
     if busy.isEmpty():
         return _ranked(parts)
-    common = parts.join(busy, "route", "left_semi")
+    rare, common = (parts.join(F.broadcast(busy), "route", how) for how in ("left_anti", "left_semi"))
     names = _ranked(common.select("route", "content").distinct()).select("content", (-1 - F.col("name")).alias("name"))
-    return _ranked(parts.join(busy, "route", "left_anti")).unionByName(common.join(stored(names), "content"))
+    return _ranked(rare).unionByName(common.join(stored(names), "content"))
 
 
 def _paired(named: DataFrame) -> DataFrame:

@@ -76,9 +76,9 @@ def _verified(members: DataFrame, block: list[str], similarity: Similarity) -> D
 
     # Sorting puts the probes first, and the pivot first among them.
     member = F.struct(~F.col("probe"), F.col("tag") != F.col("pivot"), "node", "component", "text")
-    blocks = members.groupBy(*block).agg(
-        F.sort_array(F.collect_list(member)).alias("members"), F.sum("weight").alias("weight")
-    )
+    # After a join by pivot, Spark would otherwise leave all blocks of a group in that pivot's task.
+    blocks = members.repartition(*block).groupBy(*block)
+    blocks = blocks.agg(F.sort_array(F.collect_list(member)).alias("members"), F.sum("weight").alias("weight"))
     return blocks.select("members", "weight").mapInArrow(verify, "one binary, other binary")
 
 
