@@ -7,7 +7,7 @@ import pytest
 
 from meterlake.plans import csv_feed, landings, raw_folders
 from meterlake.schemas import TRIP_COLUMNS
-from meterlake.sources.folders import Folder, list_files, read_lines
+from meterlake.sources.folders import folder_at, list_files, read_lines
 from meterlake.sources.lake import Lake
 from tests.builders import at, files_below, parquet_file, stored_rows
 from tests.comparison import assert_same_rows
@@ -29,7 +29,7 @@ def _line(**cells: object) -> str:
 @pytest.mark.parametrize("range_bytes", [1, 4, 1000])
 def test_lines_keep_their_numbers_however_files_are_divided(spark, tmp_path, range_bytes):
     texts = {"a": "one\n\nthrée\r\na rather long line\n\n", "_b/c": "\nno end", "d": "\n", "e": ""}
-    folder = Folder.at(spark, _store(tmp_path, texts))
+    folder = folder_at(spark, _store(tmp_path, texts))
     expected = [
         (key, number, line)
         for key, text in texts.items()
