@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -37,7 +38,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Role(IntEnum):
-    """What the markup makes of a block: not part of the article, unknown, or part of it."""
+    """What the markup makes of a block: not part of the article, unknown, or part of it, as its top headline is."""
 
     FURNITURE = 0
     UNMARKED = 1
@@ -45,18 +46,32 @@ class Role(IntEnum):
 
 
 class Block(NamedTuple):
-    """A run of text on its own lines; ``path`` is a checksum of the elements around it."""
+    """A run of text on its own lines; ``path`` is a checksum of the elements around it and of their classes.
+
+    An unmarked block also has the ``parent`` of its element: that one's path, and the range of its blocks.
+    """
 
     text: str
     path: int
     role: Role
+    parent: tuple[int, int, int] | None
+
+
+@dataclass
+class _Box:
+    """A block-level element: its path, and the numbers of its first block and of the first one after it."""
+
+    path: int
+    start: int
+    end: int | None = None
 
 
 class _Scope(NamedTuple):
     """An open element, and what holds for the text inside it. ``article`` numbers the page's articles from 1."""
 
-    tag: str = ""
-    path: int = 0
+    tag: str
+    box: _Box
+    parent: _Box
     unseen: bool = False
     furniture: bool = False
     header: bool = False
@@ -82,7 +97,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.found: list[tuple[str, _Scope, bool]] = []
-        self._scopes, self._open, self._articles = [_Scope()], Counter(), 0
+        page = _Box(path=0, start=0)
+        self._scopes, self._open, self._articles = [_Scope("", page, page)], Counter(), 0
         self._parts: list[str] = []
         self._first_scope: _Scope | None = None
         self._linked = 0
@@ -90,14 +106,17 @@ class _BlockReader(HTMLParser):
     def _inside(self, tag: str, attributes: dict[str, str | None]) -> _Scope:
         outer, role = self._scopes[-1], attributes.get("role")
         is_main, is_article = "main" in (tag, role), "article" in (tag, role)
-        names = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
+        is_named = bool(attributes) and tag not in ("html", "body")
+        names = _naming_words(attributes) if is_named else set()
+        kind = ".".join([tag, *_NAME_PARTS.findall(attributes.get("class") or "")]) if is_named else tag
+        box = _Box(zlib.crc32(kind.encode(), outer.box.path), len(self.found))
         # An article within an article is a comment on it.
         marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (is_article and outer.article > 0)
         opens_article = not outer.article and (is_article or attributes.get("itemprop") == "articleBody")
         self._articles += opens_article
         return _Scope(
             tag,
-            zlib.crc32(tag.encode(), outer.path) if tag in _BREAKING else outer.path,
+            *((box, outer.box) if tag in _BREAKING else (outer.box, outer.parent)),
             outer.unseen or tag in _UNSEEN or (bool(attributes) and _is_hidden(attributes)),
             not is_main and (outer.furniture or marked or not _FURNITURE_WORDS.isdisjoint(names)),
             not is_main and (outer.header or tag == "header" or "header" in names),
@@ -109,9 +128,11 @@ class _BlockReader(HTMLParser):
 
     def _close(self, tag: str) -> None:
         while self._open[tag]:
-            closed = self._scopes.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._scopes.pop()
+            self._open[closed.tag] -= 1
+            if closed.tag in _BREAKING:
+                closed.box.end = len(self.found) + bool(self._first_scope)
+            if closed.tag == tag:
                 break
 
     def end_block(self) -> None:
@@ -140,7 +161,7 @@ class _BlockReader(HTMLParser):
         scope = self._scopes[-1]
         if scope.unseen:
             return
-        if not data.isspace():
+        if data.strip():
             if self._first_scope and scope.furniture and not self._first_scope.furniture:
                 return
             if self._first_scope and self._first_scope.furniture and not scope.furniture:
@@ -182,7 +203,12 @@ def page_blocks(html: str) -> list[Block]:
         if not is_content(scope, mostly_links):
             return Role.FURNITURE
         if not article and not has_main:
-            return Role.UNMARKED
+            return Role.ARTICLE if scope.heading == "h1" else Role.UNMARKED
         return Role.ARTICLE if (scope.article == article if article else scope.main) else Role.FURNITURE
 
-    return [Block(text, scope.path, role(scope, mostly_links)) for text, scope, mostly_links in reader.found if text]
+    def block(text: str, scope: _Scope, mostly_links: bool) -> Block:
+        own_role, parent = role(scope, mostly_links), scope.parent
+        reach = (parent.path, parent.start, parent.end or len(reader.found))
+        return Block(text, scope.box.path, own_role, reach if own_role == Role.UNMARKED else None)
+
+    return [block(*found) for found in reader.found]

@@ -31,10 +31,11 @@ PART_BYTES = 4 * 2**20
 # With fewer pages in a part, a share of them would be a single page, and everything would be proposed.
 _LEAST_PAGES_PER_PART = 64
 _PAGE_OVERHEAD_BYTES = 64
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "path": pa.int64(), "role": pa.int8()}))
+_PARENT = pa.struct({"path": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "path": pa.int64(), "role": pa.int8(), "parent": _PARENT}))
 _PARSED_COLUMNS = (
     "host string, parts bigint, host_pages bigint, part bigint, page_id bigint, url string, "
-    "texts string, paths array<bigint>, roles array<tinyint>"
+    "texts string, paths array<bigint>, roles array<tinyint>, parents array<struct<path: bigint, start: int, end: int>>"
 )
 
 
@@ -108,9 +109,10 @@ class _Streams:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, by="html"):
         blocks = pa.array([page_blocks(html) for html in rows["html"].to_pylist()], _BLOCKS)
-        texts, paths, roles = (pa.ListArray.from_arrays(blocks.offsets, field) for field in blocks.values.flatten())
-        rows = rows.drop_columns("html").append_column("texts", pc.binary_join(texts, "\n"))
-        yield rows.append_column("paths", paths).append_column("roles", roles)
+        texts, *marks = (pa.ListArray.from_arrays(blocks.offsets, field) for field in blocks.values.flatten())
+        page = rows.drop_columns("html")
+        names = [*page.column_names, "texts", "paths", "roles", "parents"]
+        yield pa.record_batch([*page.columns, pc.binary_join(texts, "\n"), *marks], names)
 
 
 def _report(part: pa.Table, substrings: np.ndarray, pages: np.ndarray) -> pa.Table:
@@ -134,6 +136,25 @@ def _count(part: pa.Table, proposals: pa.Table, rules: BoilerplateRules) -> pa.T
     return _report(part, proposals["substring"].to_numpy()[pages > 0], pages[pages > 0])
 
 
+def _in_main_element(part: pa.Table, kept_words: Ragged) -> np.ndarray:
+    """Which unmarked blocks lie where their page's article is: in an element like the one with most kept words.
+
+    An earlier element with half as many wins, since it is the comments that follow an article.
+    """
+    parents = part["parents"].combine_chunks().flatten()
+    unmarked = np.flatnonzero(parents.is_valid())
+    paths, starts, ends = (field.to_numpy() for field in parents.drop_null().flatten())
+    pages = kept_words.owners()[unmarked]
+    elements = np.unique(np.column_stack([pages, starts, paths]), axis=0, return_inverse=True)[1].ravel()
+    words, most = np.bincount(elements, kept_words.values[unmarked])[elements], np.zeros(len(kept_words))
+    np.maximum.at(most, pages, words)
+    rivals, main_paths = np.flatnonzero(2 * words >= most[pages]), np.zeros(len(kept_words), np.int64)
+    found, firsts = np.unique(pages[rivals], return_index=True)
+    main_paths[found] = paths[rivals[firsts]]
+    is_main, base = paths == main_paths[pages], kept_words.starts[pages]
+    return covered(len(parents), (base + starts)[is_main], (base + ends)[is_main])
+
+
 def _extract(part: pa.Table, repeats: pa.Table, rules: BoilerplateRules) -> pa.Table:
     if not len(part):
         return part.select(["page_id", "url", "texts"]).rename_columns(["page_id", "url", "text"])
@@ -147,6 +168,7 @@ def _extract(part: pa.Table, repeats: pa.Table, rules: BoilerplateRules) -> pa.T
     unique = possible & ~np.where(in_article, is_template, is_recurring)
     is_copy = streams.page_words(unique) < rules.least_unique * streams.page_words(possible)
     kept = np.where(is_copy, possible, unique)
+    kept &= in_article | _in_main_element(part, streams.roles.holding(streams.word_counts * kept))
     texts = pc.binary_join(streams.roles.where(kept).to_lists(streams.texts.filter(kept)), "\n")
     return part.select(["page_id", "url"]).append_column("text", texts)
 
@@ -178,7 +200,7 @@ def extract_main_text(
 
     Besides what ``rules`` finds repeated, blocks go that the markup itself sets apart from the article: menus,
     headers, footers, sidebars, notices, adverts, forms and comments. Those need not repeat, and a host may have
-    a single page.
+    a single page. Where the markup names no article, the element with the most unique text stands in for it.
 
     A null or empty page gives an empty text, and broken markup is read as far as it goes. Pages whose url is
     null or names no host share one nameless host. Repeated rows count as distinct pages, and each gives a row.

@@ -11,7 +11,6 @@ documents costs no more per occurrence than any other.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -84,6 +84,18 @@ def test_a_marked_article_loses_the_template_but_not_what_it_shares_with_a_few(s
     assert texts_by_id(spark, rows) == {n: "\n".join(blocks) for n, blocks in articles.items()}
 
 
+def test_unique_text_outside_the_articles_element_goes_although_nothing_names_it(spark):
+    def page(n):
+        title, first, item, second = article = [prose(10 * n + part, size) for part, size in enumerate([4, 60, 5, 20])]
+        comments = "".join(f'<div class="qq"><p>{prose(1000 * n + seed + 999, 70)}</div>' for seed in range(3))
+        body = f'<div class="xa"><p>{first}<ul><li>{item}</ul></div><div class="xa"><p>{second}</div>'
+        sides = f'<div class="xb"><p>{prose(-1, 500)}</div><div class="xc"><p>{prose(10 * n + 5, 15)}</div>'
+        return f'{sides}<div><h1>{title}</h1>{body}<div class="xd">{comments}</div></div>', "\n".join(article)
+
+    rows = [(n, "http://a.example/", page(n)[0]) for n in range(1, 4)]
+    assert texts_by_id(spark, rows) == {n: page(n)[1] for n in range(1, 4)}
+
+
 def test_copies_of_a_page_keep_their_article(spark):
     article = prose(1, 50)
     marked = [(n, "http://a.example/", f"<article>{article}</article>") for n in range(8)]

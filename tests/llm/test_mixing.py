@@ -3,8 +3,6 @@
 from collections import Counter
 from itertools import accumulate, cycle
 
-import pytest
-
 from meterlake.llm import jobs
 from meterlake.llm.mixing import Recipe, mix_documents, mix_plan, named_weights
 from tests.comparison import assert_same_rows
