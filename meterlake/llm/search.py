@@ -46,13 +46,14 @@ class SortedLists:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Self:
-        """Sort the rows of ``vectors`` by each dimension."""
-        rising = np.argsort(vectors.T, axis=1).astype(np.int32)
+        """Sort the rows of ``vectors``, whole numbers of any type, by each dimension."""
+        rising = np.argsort(vectors.T, axis=1)
         return cls(ids, vectors, np.stack([rising[:, ::-1], rising]))
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the k best rows other than ``own_id``, and how deep the lists were read."""
-        directions, dimensions, weights = (query < 0).astype(np.intp), np.arange(len(query)), query.tolist()
+        directions, dimensions = (query < 0).astype(np.intp), np.arange(len(query))
+        weights = query.astype(np.int64).tolist()
         unseen = self.ids != own_id
         best_ids = best_scores = np.empty(0, np.int64)
         depth, step = 0, k
@@ -62,13 +63,13 @@ class SortedLists:
             before = unseen.copy()
             unseen[entries] = False
             met = np.flatnonzero(before != unseen)
-            scores = self.vectors[met] @ query
+            scores = (self.vectors.take(met, axis=0) @ query).astype(np.int64)
             if len(best_ids) == k:
                 met, scores = met[scores >= best_scores[-1]], scores[scores >= best_scores[-1]]
             ids, scores = np.concatenate([best_ids, self.ids[met]]), np.concatenate([best_scores, scores])
             best = np.lexsort((ids, -scores))[:k]
             best_ids, best_scores = ids[best], scores[best]
-            bound = math.sumprod(weights, self.vectors[entries[:, -1], dimensions].tolist())
+            bound = math.sumprod(weights, self.vectors[entries[:, -1], dimensions].astype(np.int64).tolist())
             # A row that only equals the k-th score could still win by its id.
             if len(best_ids) == k and bound < int(best_scores[-1]):
                 break
@@ -82,12 +83,19 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return matrix
 
 
+def _exact_type(largest: int) -> type:
+    """The fastest number type that holds every whole number up to ``largest``."""
+    return np.float32 if largest <= 2**24 else np.float64 if largest <= 2**53 else np.int64
+
+
 def _search_block(block: pa.Table, k: int) -> pa.Table:
     queries, candidates = block.filter(block["asks"]), block.filter(pc.invert(block["asks"]))
     width = max(pc.max(pc.list_value_length(block["vector"])).as_py(), 1)
-    index = SortedLists.of(candidates["vec_id"].to_numpy(), _matrix(candidates, width))
+    asking, asked = _matrix(queries, width), _matrix(candidates, width)
+    kind = _exact_type(width * int(np.abs(asking).max(initial=1)) * int(np.abs(asked).max(initial=1)))
+    index = SortedLists.of(candidates["vec_id"].to_numpy(), asked.astype(kind))
     found = [np.empty((3, 0), np.int64)]
-    for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries, width), strict=True):
+    for query_id, query in zip(queries["vec_id"].to_numpy(), asking.astype(kind), strict=True):
         ids, scores, _ = index.search(query, k, query_id)
         found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
