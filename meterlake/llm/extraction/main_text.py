@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.extraction.blocks import Role, page_blocks
 from meterlake.llm.extraction.suffix_array import pages_holding, repeated_substrings, window_starts
+from meterlake.llm.support.batches import use_small_batches
 from meterlake.llm.support.documents import whole_text
 from meterlake.llm.support.ragged import Ragged, covered
 from meterlake.llm.support.texts import scrambled, slices, split_words, string_hashes, window_hashes
@@ -206,6 +207,7 @@ def extract_main_text(
     null or names no host share one nameless host. Repeated rows count as distinct pages, and each gives a row.
     An empty table gives no rows.
     """
+    use_small_batches(pages.sparkSession)
     parsed, report = _parts(pages, part_bytes), "host string, parts bigint, substring bigint, pages bigint"
 
     def parts() -> GroupedData:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.support.batches import use_small_batches
 from meterlake.llm.support.documents import text_bytes, whole_text
 from meterlake.llm.support.ragged import Ragged
 from meterlake.llm.support.texts import slices
@@ -107,6 +108,13 @@ def fill_sequences(lengths: Sequence[int], capacity: int, max_slack: int) -> Ite
         yield sequence
 
 
+def _token_ids(encoder: TextEncoder, pool: pa.RecordBatch, end_id: int) -> Ragged:
+    parts = (encoder.encode(rows["text"]) for rows in slices([pool]))
+    ended = ((np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1) for ids in parts)
+    values, lengths = zip(*ended, strict=True)
+    return Ragged.of_lengths(np.concatenate(values, dtype="<u4"), np.concatenate(lengths))
+
+
 def _pieces(pool: pa.RecordBatch, ids: Ragged, sequences: list[list[Piece]], first_sequence: int) -> pa.RecordBatch:
     pieces = [piece for sequence in sequences for piece in sequence]
     items, starts, lengths = np.array(pieces, np.int64).T
@@ -148,6 +156,7 @@ def pack_documents(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive and max_slack must not be negative")
+    use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
@@ -155,8 +164,7 @@ def pack_documents(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, next_sequence = TextEncoder(definition.value), None
         for pool in slices(batches, pool_bytes):
-            ids = encoder.encode(pool["text"])
-            ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4"), ids.lengths + 1)
+            ids = _token_ids(encoder, pool, end_id)
             sequences = list(fill_sequences(ids.lengths.tolist(), capacity, max_slack))
             # Row ids start at another multiple of 2 ** 33 in each task, and so do sequence ids.
             next_sequence = pool["row_id"][0].as_py() if next_sequence is None else next_sequence

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.support.batches import use_small_batches
 from meterlake.llm.support.documents import document_key, text_bytes, whole_text
 from meterlake.llm.support.ragged import Ragged, covered
 from meterlake.llm.support.repeats import entries_sharing_a_key
@@ -120,6 +121,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    use_small_batches(documents.sparkSession)
     anchoring = Anchoring(window)
     # Should two documents hash to one owner, they get each other's anchors, which only adds windows to count.
     owner = F.xxhash64("document").alias("owner")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.llm.support.batches import use_small_batches
 from meterlake.llm.support.components import connected_components
 from meterlake.llm.support.documents import digest
 from meterlake.llm.support.ragged import Ragged
@@ -145,6 +146,7 @@ def similar_classes(texts: DataFrame, similarity: Similarity, block_bytes: int =
 
     ``texts`` has one column, ``text``; each must have at least one shingle.
     """
+    use_small_batches(texts.sparkSession)
     members = stored(_groups(texts, similarity))
     split = members.groupBy("pivot").agg(_blocks_for(F.col("weight"), block_bytes).alias("blocks"))
     split = stored(split.where("blocks > 1"))

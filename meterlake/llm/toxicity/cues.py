@@ -72,5 +72,6 @@ def mark_cues(labelled: DataFrame, cues: pa.Array) -> DataFrame:
             is_cue = (feature_numbers(tokens.vocabulary, cues) >= 0).any(axis=0)
             yield rows.append_column("spans", tokens.spans(is_cue[tokens.words.values]))
 
-    marked = labelled.where("toxic").select("text").mapInArrow(mark, f"text string, spans {SPANS}")
+    # Stored, since two Python steps in one task would double the number of workers that each executor keeps.
+    marked = stored(labelled.where("toxic").select("text").mapInArrow(mark, f"text string, spans {SPANS}"))
     return marked.unionByName(labelled.where("NOT toxic").select("text", F.array().cast(SPANS).alias("spans")))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.support.batches import use_small_batches
 from meterlake.llm.support.documents import whole_text
 from meterlake.llm.support.fitting import fit_logistic, sigmoid
 from meterlake.llm.support.ragged import Ragged
@@ -77,6 +78,7 @@ def fit_toxicity(
     ``max_labelled`` documents. Null labels and labels of unknown documents are ignored; of contradicting ones, 1
     wins. Without labels of both kinds no word is tagged and all texts get one score; without any, it is low.
     """
+    use_small_batches(documents.sparkSession)
     known = labels.where(F.col("toxic").isNotNull()).join(documents.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     sample = stored(known.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
@@ -92,6 +94,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     other. Spans are half-open ranges of code points. A null or empty text gets the score of a text without toxic
     words. An empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     assessed = documents.select("doc_id", model.assessment(whole_text()).alias("found"))
     predicted = (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted")
     return assessed.select("doc_id", "found.score", predicted, "found.spans")
@@ -99,4 +102,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``documents``, with all their columns, that :func:`score_toxicity` does not predict to be toxic."""
+    use_small_batches(documents.sparkSession)
     return documents.where(model.assessment(whole_text())["score"] < THRESHOLD)
