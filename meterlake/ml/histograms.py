@@ -34,7 +34,7 @@ class Sapling(NamedTuple):
     def divide(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Its totals per leaf; and per feature, open leaf and bin.
 
-        A total is a complex number, rows plus ``1j`` times their residuals, so that one addition keeps both.
+        A total is a complex number: its rows, plus ``1j`` times the sum of their residuals.
         """
         by_leaf, histogram = np.split(totals, [len(self.tree.values)])
         return by_leaf, histogram.reshape(len(self.features), len(self.open_leaves), BINS)
@@ -111,19 +111,24 @@ def total_blocks(
 
 
 def _count(totals: np.ndarray, block: Block, sapling: Sapling, leaves: np.ndarray, residuals: np.ndarray) -> None:
-    by_leaf, histogram = sapling.divide(totals)
-    amounts = (~block.held & (block.keys * sapling.salt < sapling.row_fraction * 2**32)).astype(np.complex128)
-    amounts.imag = amounts.real * residuals
-    np.add.at(by_leaf, leaves, amounts)
-    if not sapling.open_leaves:
-        return
-    first_cells = np.full(len(by_leaf), -1)
-    first_cells[sapling.open_leaves] = np.arange(len(sapling.open_leaves)) * BINS
-    starts = first_cells.take(leaves)
-    # Rows of closed leaves add nothing, wherever they point.
-    amounts[starts < 0] = 0
-    for cells, feature in zip(histogram, sapling.features):
-        np.add.at(cells.reshape(-1), starts + block.bins[feature], amounts)
+    """Add a block to a sapling's totals.
+
+    Each row adds its residual plus a ``unit`` well above all residuals together. So one sum per cell tells both
+    its rows, in whole units, and their residuals, as what is left.
+    """
+    unit = 2.0 ** np.ceil(np.log2(4 * np.abs(residuals).sum() + 1))
+    amounts = (residuals + unit) * (~block.held & (block.keys * sapling.salt < sapling.row_fraction * 2**32))
+    sums = [np.bincount(leaves, amounts, len(sapling.tree.values))]
+    if cells := len(sapling.open_leaves) * BINS:
+        # Rows of closed leaves are counted beyond the end and cut off.
+        first_cells = np.full(len(sapling.tree.values), cells)
+        first_cells[sapling.open_leaves] = np.arange(0, cells, BINS)
+        starts = first_cells.take(leaves)
+        sums += [np.bincount(starts + block.bins[feature], amounts, cells)[:cells] for feature in sapling.features]
+    both = np.concatenate(sums)
+    rows = np.rint(both / unit)
+    totals.real += rows
+    totals.imag += both - rows * unit
 
 
 def add_totals(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
