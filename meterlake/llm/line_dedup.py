@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.support.documents import WHITE_SPACE, digest, document_key, id_order, whole_text
+from meterlake.llm.support.documents import digest, document_key, has_words, id_order, whole_text
 from meterlake.llm.support.ragged import Ragged
 from meterlake.llm.support.scratch import stored
 from meterlake.llm.support.shingles import Shingling, Similarity
@@ -39,7 +39,7 @@ def minhash(sets: Ragged, size: int) -> np.ndarray:
 
 
 def _lower_case_characters(texts: pa.Array) -> Ragged:
-    characters = code_points(pc.utf8_lower(texts))
+    characters = code_points(pc.utf8_lower(pc.ascii_trim_whitespace(texts)))
     return characters.holding(characters.values + 1)
 
 
@@ -80,8 +80,7 @@ def remove_similar_lines(
     """
     split = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    lines = texts.select("document", F.posexplode(split).alias("number", "line"))
-    lines = lines.select("document", "number", F.btrim("line", F.lit(WHITE_SPACE)).alias("text")).where("text != ''")
+    lines = texts.select("document", F.posexplode(split).alias("number", "text")).where(has_words(F.col("text")))
     surplus = stored(_surplus_lines(lines, similarity or character_similarity(), block_bytes))
 
     removed = F.coalesce("removed", F.array())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from meterlake.llm.support.documents import WORD, digest, document_key, id_order, rows_of, whole_text
+from meterlake.llm.support.documents import digest, document_key, has_words, id_order, rows_of, whole_text
 from meterlake.llm.support.ragged import Ragged
 from meterlake.llm.support.scratch import stored
 from meterlake.llm.support.shingles import Shingling, Similarity
@@ -101,9 +101,9 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity | None = None)
 
 def _grouped(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    has_words = F.col("text").rlike(WORD)
-    classes = similar_classes(texts.where(has_words).select("text"), similarity, block_bytes)
-    nodes = texts.select("document", F.when(has_words, digest("text")).alias("node")).distinct()
+    is_linkable = has_words(F.col("text"))
+    classes = similar_classes(texts.where(is_linkable).select("text"), similarity, block_bytes)
+    nodes = texts.select("document", F.when(is_linkable, digest("text")).alias("node")).distinct()
     component = F.coalesce("component", "node").alias("component")
     members = stored(nodes.join(classes, "node", "left").select("document", component))
     firsts = stored(members.groupBy("component").agg(F.min(F.struct(*id_order()))["document"].alias("first")))

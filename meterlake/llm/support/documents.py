@@ -1,7 +1,8 @@
 """What all operators agree on about a table of documents: an integer ``doc_id`` and a string ``text``.
 
-A null text is an empty text. Ids should be unique, but need not be: a *document* is an id, possibly null,
-together with a text. Operators select the columns they read, so further columns may have any name.
+A null text is an empty text, and where a text is decoded, bytes that are not UTF-8 are replaced. Ids should be
+unique, but need not be: a *document* is an id, possibly null, together with a text. Operators select the columns
+they read, so further columns may have any name.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str = "text") -> Column:
-    """The text of a row: empty for null, and with bytes that are not UTF-8 replaced."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+    """The text of a row: empty for null."""
+    return F.coalesce(column, F.lit(""))
 
 
 def document_key() -> Column:
@@ -31,6 +32,11 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def has_words(text: Column) -> Column:
+    """Whether the text is more than ASCII white space. Only its beginning is looked at."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")

@@ -56,7 +56,7 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64("text").alias("tag"),
         digest("text").alias("node"),
         F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-        "text",
+        F.make_valid_utf8("text").alias("text"),
     )
     return groups.join(described, "tag")
 

@@ -18,13 +18,29 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
+def _decodable(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spark lets strings hold any bytes; this replaces those that are not UTF-8."""
+
+    def repaired(column: pa.Array) -> pa.Array:
+        if column.type not in (pa.string(), pa.large_string()):
+            return column
+        values = column.cast(pa.large_binary()).to_pylist()
+        return pa.array([None if value is None else value.decode(errors="replace") for value in values], column.type)
+
+    try:
+        batch.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.record_batch([repaired(column) for column in batch.columns], batch.schema)
+    return batch
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, by: str = "text") -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches of about ``size`` bytes, which bounds a task's working memory.
 
     Column ``by`` holds each row's text, or its size. Rows stay whole and in order.
     """
     waiting, done = [], 0
-    for batch in batches:
+    for batch in map(_decodable, batches):
         sizes = batch[by] if pa.types.is_integer(batch[by].type) else pc.binary_length(batch[by])
         totals = np.cumsum([done, *(sizes.to_numpy() + _ROW_OVERHEAD_BYTES)], dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(totals // size)) + 1)]

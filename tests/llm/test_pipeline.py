@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterlake.llm import jobs
@@ -57,6 +58,13 @@ def test_every_stage_takes_an_empty_table(spark, small_dir):
         assert stage(spark, documents(spark, [], COLUMNS), small_dir).collect() == []
 
 
+def test_every_stage_takes_bytes_that_are_not_utf8(spark, small_dir):
+    docs = documents(spark, [(1, ORIGINAL, "a"), (2, edited(ORIGINAL, 1, 1), "a")], COLUMNS)
+    # Deliberately corrupted text.
+    docs = docs.withColumn("text", F.concat("text", F.lit(b" \xff\xc3 end").cast("string")))
+    assert [stage(spark, docs, small_dir).count() for _, stage in corpus_pipeline.STAGES] == [2, 2, 1, 3, 2]
+
+
 def test_a_whole_run_ends_in_full_sequences(spark, small_dir):
     filled = corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").sum("length").collect()
     assert len(filled) > 10 and sum(not 4096 - 64 <= length <= 4096 for _, length in filled) <= 1
