@@ -50,7 +50,8 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sized = buckets.join(stored(buckets.groupBy("bucket").count()), "bucket")
     standing = F.struct(F.sum("count").over(Window.partitionBy("tag")), "tag").alias("standing")
     pivots = sized.select("bucket", standing).groupBy("bucket").agg(F.max("standing")["tag"].alias("pivot"))
-    groups = stored(buckets.join(stored(pivots), "bucket").select("pivot", "tag").distinct())
+    # The groups grow with the corpus, so they are never broadcast.
+    groups = stored(buckets.join(stored(pivots), "bucket").select("pivot", "tag").distinct()).hint("merge")
     wanted = texts.join(groups, F.xxhash64("text") == F.col("tag"), "left_semi").distinct()
     described = wanted.select(
         F.xxhash64("text").alias("tag"),
