@@ -108,11 +108,17 @@ def fill_sequences(lengths: Sequence[int], capacity: int, max_slack: int) -> Ite
         yield sequence
 
 
+def _workers_encoder(tokenizer: dict) -> TextEncoder:
+    """A worker keeps a broadcast value from task to task, and so the encoder in it keeps the words it has seen."""
+    if "encoder" not in tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer["encoder"] = TextEncoder(tokenizer["definition"])
+    return tokenizer["encoder"]
+
+
 def _token_ids(encoder: TextEncoder, pool: pa.RecordBatch, end_id: int) -> Ragged:
-    parts = (encoder.encode(rows["text"]) for rows in slices([pool]))
-    ended = ((np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1) for ids in parts)
-    values, lengths = zip(*ended, strict=True)
-    return Ragged.of_lengths(np.concatenate(values, dtype="<u4"), np.concatenate(lengths))
+    ids = encoder.encode(pool["text"])
+    return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4", copy=False), ids.lengths + 1)
 
 
 def _pieces(pool: pa.RecordBatch, ids: Ragged, sequences: list[list[Piece]], first_sequence: int) -> pa.RecordBatch:
@@ -158,11 +164,10 @@ def pack_documents(
         raise ValueError("capacity must be positive and max_slack must not be negative")
     use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = context.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, next_sequence = TextEncoder(definition.value), None
+        encoder, next_sequence = _workers_encoder(tokenizer.value), None
         for pool in slices(batches, pool_bytes):
             ids = _token_ids(encoder, pool, end_id)
             sequences = list(fill_sequences(ids.lengths.tolist(), capacity, max_slack))

@@ -1,5 +1,6 @@
 """Token ids of many texts, by a tokenizer in the JSON format of the ``tokenizers`` library."""
 
+from array import array
 from itertools import batched
 
 import numpy as np
@@ -12,7 +13,7 @@ from meterlake.llm.support.ragged import Ragged
 from meterlake.llm.support.texts import split_words
 
 _REMEMBERED_WORDS = 1_000_000
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 16
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -43,14 +44,30 @@ class TextEncoder:
             found.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(found)
 
-    def _ids_of_words(self, words: pa.Array) -> Ragged:
-        remembered = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+    def _encoded_words(self, words: pa.Array) -> pa.Array:
+        """Like :meth:`_encoded`, but cheaper: several words make one text, and offsets tell their ids apart."""
+        ids, token_starts, counts = array("I"), array("q"), []
+        for text in map(" ".join, batched(words.to_numpy(zero_copy_only=False), _STRINGS_PER_CALL)):
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            token_starts.fromlist([start for start, _ in encoding.offsets])
+            counts.append(len(encoding))
+        word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        places = np.asarray(token_starts) + np.repeat(word_starts[:-1:_STRINGS_PER_CALL], counts)
+        owners = np.searchsorted(word_starts, places, "right") - 1
+        return Ragged.of_lengths(np.asarray(ids), np.bincount(owners, minlength=len(words))).to_lists()
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        # The lookup table is built of the few words at hand, not of the many remembered ones.
+        places = pc.index_in(self._words, words)
+        remembered = np.full(len(words), -1)
+        remembered[places.drop_null()] = np.flatnonzero(places.is_valid())
         new = words.filter(remembered < 0)
         remembered[remembered < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encoded(new)])
+        word_ids = pa.concat_arrays([self._word_ids, self._encoded_words(new)])
         if len(self._words) < _REMEMBERED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return Ragged.of_lists(word_ids.take(remembered))
+        return word_ids.take(remembered)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """One row of ids per text."""
@@ -58,4 +75,4 @@ class TextEncoder:
             return Ragged.of_lists(self._encoded(texts))
         vocabulary, words = split_words(texts)
         ids = self._ids_of_words(vocabulary.cast(pa.string())).take(words.values)
-        return Ragged(ids.values, ids.offsets[words.offsets])
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64))
