@@ -1,11 +1,15 @@
 """Which features a model relies on, measured by how its error rises when each is shuffled."""
 
+from functools import partial
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import rounded
+from meterlake.ml.model import BoostedTrees, model_inputs
 from meterlake.ml.scoring import predict
+from meterlake.ml.swapping import RISES, sum_rises
 from meterlake.operators.ordering import with_place
 from meterlake.operators.sampling import DRAW, with_draw
 from meterlake.schemas import FEATURES, TARGET
@@ -37,26 +41,44 @@ def with_donor(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
     return seated.select(*rows.columns, "repeat", F.coalesce(F.lead(features).over(circle), first).alias("donor"))
 
 
+def _rises(model: Transformer, paired: DataFrame) -> DataFrame:
+    """``RISES`` for any model, which is shown a copy of each row per feature."""
+    places = F.explode(F.lit(list(range(len(FEATURES)))))
+    swapped = {
+        name: F.when(F.col("at") == at, F.col("donor")[name]).otherwise(F.col(name)) for at, name in enumerate(FEATURES)
+    }
+    variants = predict(model, paired, "unshuffled").withColumn("at", places).withColumns(swapped)
+    rise = F.abs(F.col(TARGET) - F.col("shuffled")) - F.abs(F.col(TARGET) - F.col("unshuffled"))
+    return predict(model, variants.drop("donor"), "shuffled").select(
+        "at",
+        (F.col("repeat") == 0).cast("bigint").alias("first_repeats"),
+        rise.isNotNull().cast("bigint").alias("judged"),
+        rise.alias("rise"),
+    )
+
+
+def _rises_of_trees(model: BoostedTrees, paired: DataFrame) -> DataFrame:
+    """``RISES`` for boosted trees, whose tasks swap bins and so need no copies of the rows."""
+    donor = F.struct(*(F.col("donor")[name].cast("float").alias(name) for name in FEATURES))
+    pairs = paired.select(
+        F.col(TARGET).cast("double").alias("tip"), "repeat", F.struct(model_inputs()).alias("own"), donor.alias("donor")
+    )
+    return pairs.mapInArrow(partial(sum_rises, base=model.base, edges=model.edges, trees=model.trees), RISES)
+
+
 def shuffle_importance(model: Transformer, rows: DataFrame, repeats: int = 3, seed: int = 42) -> DataFrame:
     """Per feature, the mean rise in absolute error when its values are shuffled among the rows, and its place.
 
     All features and repeats are scored in one pass.
     """
-    paired = predict(model, with_donor(rows.select(TARGET, *FEATURES), repeats, seed), "unshuffled")
-    variants = paired.withColumn("at", F.explode(F.lit(list(range(len(FEATURES)))))).withColumns(
-        {
-            name: F.when(F.col("at") == at, F.col("donor")[name]).otherwise(F.col(name))
-            for at, name in enumerate(FEATURES)
-        }
-    )
-    rise = F.abs(F.col(TARGET) - F.col("shuffled")) - F.abs(F.col(TARGET) - F.col("unshuffled"))
+    paired = with_donor(rows.select(TARGET, *FEATURES), repeats, seed)
+    rises = _rises_of_trees(model, paired) if isinstance(model, BoostedTrees) else _rises(model, paired)
     importances = (
-        predict(model, variants.drop("donor"), "shuffled")
-        .groupBy("at")
+        rises.groupBy("at")
         .agg(
-            F.get(F.lit(list(FEATURES)), F.col("at")).alias("feature"),
-            F.count_if(F.col("repeat") == 0).alias("valid_rows"),
-            rounded(F.avg(rise), 4).alias("importance"),
+            F.get(F.lit(list(FEATURES)), F.col("at").cast("int")).alias("feature"),
+            F.coalesce(F.sum("first_repeats"), F.lit(0)).alias("valid_rows"),
+            rounded(F.try_divide(F.sum("rise"), F.sum("judged")), 4).alias("importance"),
         )
         .drop("at")
     )

@@ -1,7 +1,7 @@
 """Regression trees over binned features, applied to a batch of rows at a time."""
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BINS = 256
 
 
+def in_batches_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size`` and a last, shorter one. No more is read than the next one needs."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            joined, rows = pa.concat_batches(waiting), rows % size
+            yield from (joined.slice(start, size) for start in range(0, len(joined) - rows, size))
+            waiting = [joined.slice(len(joined) - rows)]
+    if rows:
+        yield pa.concat_batches(waiting)
+
+
 def bin_count(cuts: Sequence[float]) -> int:
     """How many bins a feature with these edges has, the one for missing values included."""
     return len(cuts) + 2

@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from meterlake.ml.settings import BoostingSettings
 from meterlake.ml.splitting import deepen, plant
 from meterlake.schemas import CHANNEL_COLUMNS, FEATURES, TARGET
 from meterlake.session import shared_folder
-from tests.builders import files_below
+from tests.builders import files_below, plan_of
 
 pytestmark = pytest.mark.training
 
@@ -191,3 +191,11 @@ def test_importance_is_the_rise_in_error_and_zero_for_unused_features(spark):
     assert found.pop("fare_amount") == pytest.approx(np.abs(rate * (fare - fare[:, None])).mean(), rel=0.05)
     assert found.pop("zone_tip_rate") == pytest.approx(np.abs(fare * (rate - rate[:, None])).mean(), rel=0.05)
     assert list(found.values()) == [0] * 14
+
+
+def test_trees_are_ranked_like_any_model_but_without_copies_of_the_rows(spark, fit):
+    some_tips = F.when(F.col("pickup_hour") > 0, F.col(TARGET))
+    rows = spark.createDataFrame(_trips(1500, seed=13)).withColumn(TARGET, some_tips)
+    ranked = shuffle_importance(fit.model, rows)
+    assert "predicted_tip" not in plan_of(ranked)
+    assert sorted(ranked.collect()) == sorted(shuffle_importance(PipelineModel([fit.model]), rows).collect())
