@@ -199,3 +199,14 @@ def test_trees_are_ranked_like_any_model_but_without_copies_of_the_rows(spark, f
     ranked = shuffle_importance(fit.model, rows)
     assert "predicted_tip" not in plan_of(ranked)
     assert sorted(ranked.collect()) == sorted(shuffle_importance(PipelineModel([fit.model]), rows).collect())
+
+
+def test_only_splits_reach_the_driver_from_a_fit_of_several_tasks(spark, fit, monkeypatch):
+    rows, fetched = spark.createDataFrame(_trips(3000, seed=1)), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    with boosting.prepared(rows, SETTINGS.seed) as data:
+        spread = boosting.fit_prepared(replace(data, tasks=5), replace(SETTINGS, max_rounds=3))
+    assert max(table.nbytes for table in fetched) < 5000
+    assert spread.model.to_document()["trees"] == fit.model.to_document()["trees"][:3]
+    assert spread.holdout_curve == fit.holdout_curve[:3]
