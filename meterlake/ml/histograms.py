@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 
-from meterlake.ml.trees import BINS, SplitColumns, Tree, split_columns, sum_of_trees, to_bins
+from meterlake.ml.trees import BINS, SplitColumns, Tree, in_batches_of, split_columns, sum_of_trees, to_bins
 
 # Sent to the tasks by value, this module needs no install on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,8 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOTALS = "sapling bigint, task bigint, errors array<double>, totals binary"
 
 _BLOCK_ROWS = 65_536
-# So many blocks, about 60 MB, are held and counted together.
-_SPAN_BLOCKS = 32
+# So many blocks, about 30 MB, are held and counted together.
+_SPAN_BLOCKS = 16
 # Enough for the five youngest saplings. The histograms of more would not stay in the processor's cache.
 _MOST_COMBINATIONS = 1024
 
@@ -85,10 +85,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def pack_blocks(batches: Iterable[pa.RecordBatch], edges: Sequence[Sequence[float]]) -> Iterator[pa.RecordBatch]:
-    """Turn a bounded partition of ``(residual, key, held, features...)`` rows into blocks."""
-    if not (batches := list(batches)):
-        return
-    for rows in pa.Table.from_batches(batches).combine_chunks().to_batches(_BLOCK_ROWS):
+    """Turn a partition of ``(residual, key, held, features...)`` rows into blocks, holding one at a time."""
+    for rows in in_batches_of(batches, _BLOCK_ROWS):
         rows = rows.take(np.argsort(rows["held"].to_numpy(zero_copy_only=False), stable=True))
         residuals, keys, held = (column.to_numpy(zero_copy_only=False) for column in rows.columns[:3])
         yield _block_row(Block(to_bins(rows.columns[3:], edges), residuals, keys.astype(np.uint32), held))

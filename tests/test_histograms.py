@@ -1,6 +1,7 @@
 """A task's share of boosting, against plain row-by-row arithmetic."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterlake.ml import histograms
@@ -75,3 +76,17 @@ def test_young_saplings_and_narrow_features_are_counted_together(monkeypatch):
     monkeypatch.setattr(histograms._Tally, "by_bins", lambda *given: counted.append(given[1]) or by_bins(*given))
     histograms.sum_blocks([_block(chance, 100, 0)], [], [_sapling(chance, size) for size in (16, 8, 4, 2, 1)], WIDTHS)
     assert counted == [[0], [3], [6, 1], [5, 2], [4, 7]]
+
+
+def test_rows_are_packed_without_holding_their_partition(monkeypatch):
+    monkeypatch.setattr(histograms, "_BLOCK_ROWS", 25)
+    numbers = np.arange(110)
+    rows = pa.table({"residual": numbers / 2, "key": numbers, "held": numbers % 3 == 0, "fare": numbers / 1})
+    unread = iter(rows.to_batches(10))
+    next(histograms.pack_blocks(unread, [[50.5]]))
+    assert len(list(unread)) == 8
+
+    blocks = list(histograms._blocks(histograms.pack_blocks(rows.to_batches(60), [[50.5]])))
+    assert [len(block.keys) for block in blocks] == [25, 25, 25, 25, 10]
+    packed = [row for block in blocks for row in zip(block.keys, block.residuals, block.held, block.bins[0])]
+    assert sorted(packed) == [(number, number / 2, number % 3 == 0, 1 + (number > 50)) for number in range(110)]
