@@ -14,15 +14,16 @@ from meterlake.session import session_settings, temporary_checkpoint
 from meterlake.sources.catalog import TableLayout, register_table, write_table
 from meterlake.sources.folders import folder_at, list_files
 from meterlake.sources.lake import Lake
+from meterlake.sources.parcels import pack, unpack
 from meterlake.sources.storage import listing_digest
 
 DELIVERY_FOLDERS = ("raw/yellow/", "raw/yellow_csv/")
 
 _CONSOLIDATED = TableLayout(TRIP_COLUMNS | {"object_key": "string"})
 _REJECTIONS = {"object_key": "string", "line_no": "bigint", "line_text": "string", "rejected_because": "string"}
-# A gigabyte of shuffled trips makes a Parquet file of about 300 MB.
+# Packed trips take a little less room than the file that they make, so this is about the size of a file.
 _LARGE_FILES = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
@@ -42,7 +43,8 @@ def raw_folder_consolidate(
     def write(version: str) -> None:
         with temporary_checkpoint(screen_deliveries(files, folder)) as rows, session_settings(spark, _LARGE_FILES):
             trips = rows.where("rejected_because IS NULL").select(*_CONSOLIDATED.columns)
-            write_table(trips.hint("rebalance"), lake.table(version), version, _CONSOLIDATED)
+            by_file = unpack(pack(trips).hint("rebalance"), trips.schema)
+            write_table(by_file, lake.table(version), version, _CONSOLIDATED)
             rejections = rows.where("rejected_because IS NOT NULL").select(*_REJECTIONS)
             rejections.hint("rebalance").write.parquet(f"{version}/_rejected/rows")
 
