@@ -10,6 +10,7 @@ from meterlake.schemas import CLEAN_TRIP_COLUMNS, DROPOFF, MONTH_COLUMNS, PICKUP
 from meterlake.session import session_settings
 from meterlake.sources.catalog import TableLayout, refresh_partitions, register_table, unregister_table, write_table
 from meterlake.sources.lake import Dataset, Lake
+from meterlake.sources.parcels import ADDRESS, pack, unpack
 
 # A task holds the rows of one file, so the writer need not sort them by folder and bucket first.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
@@ -98,4 +99,4 @@ class MonthlyTable:
         # The same function by which Spark's writer assigns buckets.
         bucket = F.pmod(F.hash(ZONE), F.lit(buckets))
         file = (month * buckets + bucket) * shares + F.pmod(F.hash(PICKUP, DROPOFF), F.lit(shares))
-        return rows.repartitionById(months * buckets * shares, file)
+        return unpack(pack(rows, file).repartitionById(months * buckets * shares, ADDRESS), rows.schema)

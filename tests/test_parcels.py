@@ -5,9 +5,9 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from meterlake.plans import raw_folders
-from meterlake.sources import parcels
-from tests.builders import frame, parquet_file, plan_of, trip
+from meterlake.plans import layouts, raw_folders
+from meterlake.sources import monthly_table, parcels
+from tests.builders import frame, land, parquet_file, plan_of, trip
 from tests.comparison import assert_same_rows
 
 SHUFFLES_PARCELS = re.compile(r"MapInArrow _unpack.*\n.*Exchange.*\n.*MapInArrow _pack")
@@ -37,3 +37,11 @@ def test_deliveries_are_merged_as_parcels(spark, tmp_path, monkeypatch):
     account = raw_folders.raw_folder_consolidate(spark, str(tmp_path / "in"), lake_root=str(tmp_path / "lake"))
     assert_same_rows(account.select("trips", "fare_total"), [(2, 3.0)])
     assert [bool(SHUFFLES_PARCELS.search(plan)) for plan in plans] == [True]
+
+
+def test_buckets_are_gathered_as_parcels(spark, tmp_path, monkeypatch):
+    plans = _watch_writes(monkeypatch, monthly_table)
+    data_dir = land(tmp_path / "in", "yellow_trips", [trip(), trip(), trip("2024-03-10 02:30:00")])
+    months = layouts.trips_partition_build(spark, data_dir, lake_root=str(tmp_path / "lake"))
+    assert_same_rows(months.select("month", "trips"), [(1, 2), (3, 1)])
+    assert [bool(SHUFFLES_PARCELS.search(plan)) for plan in plans] == [True]
