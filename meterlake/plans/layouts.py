@@ -14,7 +14,7 @@ from meterlake.sources.csv_files import export_csv, read_export
 from meterlake.sources.folders import folder_at
 from meterlake.sources.lake import Lake
 from meterlake.sources.listing import data_files
-from meterlake.sources.monthly_table import select_period
+from meterlake.sources.monthly_table import files_needed, select_period
 from meterlake.sources.tables import read_spread, read_table
 
 
@@ -53,12 +53,17 @@ def month_partition_reload(
     dates: StudyDates = STUDY,
     month: Period = REPORT_MONTH,
 ) -> DataFrame:
-    """Replace one month of the partitioned table with the CSV feed's trips and report every partition."""
+    """Replace one month of the partitioned table with the CSV feed's trips and report every partition.
+
+    Large buckets are written as several files, each by a task of its own.
+    """
     flow = TripFlow(spark, data_dir, lake_root, dates)
-    table = flow.monthly_table(from_raw=True)
     delivery = parse_lines(read_spread(spark, data_dir, "trip_csv_lines"), CSV_TRIP_COLUMNS)
     # Stored first: the cleaning filter would otherwise be pushed into the parsing and repeat it per rule.
     staged = flow.lake.publish_rows("processed/trip_deliveries", delivery)
+    written = (flow.raw.rows, dates.period), (staged, month)
+    files = max(files_needed(trips.count(), period, ZONE_BUCKETS) for trips, period in written)
+    table = flow.monthly_table(from_raw=True, files_per_bucket=files)
     table.replace_month(clean_trips(staged, dates.period), month.start.year, month.start.month)
     months = table.read().groupBy(*MONTH_COLUMNS)
     return months.agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fare_total"))

@@ -1,5 +1,6 @@
 """The trip table with one folder per pickup month, so that a question about one month reads one folder."""
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from meterlake.sources.catalog import TableLayout, refresh_partitions, register_
 from meterlake.sources.lake import Dataset, Lake
 from meterlake.sources.parcels import ADDRESS, pack, unpack
 
+_TRIPS_PER_FILE = 8_000_000
+
 # A task holds the rows of one file, so the writer need not sort them by folder and bucket first.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
@@ -30,6 +33,11 @@ def select_period(partitioned: DataFrame, period: Period) -> DataFrame:
     return partitioned.where(period.month_partitions() & period.contains(PICKUP))
 
 
+def files_needed(trips: int, period: Period, buckets: int) -> int:
+    """The ``files_per_bucket`` that keep an average file, and with it the work of a task, at a bounded size."""
+    return max(1, math.ceil(trips / (len(period.months()) * buckets * _TRIPS_PER_FILE)))
+
+
 class MonthlyTable:
     """Clean trips in a version folder of the lake, optionally bucketed by pickup zone.
 

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from meterlake.plans import layouts, raw_folders
+from meterlake.schemas import TRIP_COLUMNS
 from meterlake.sources import monthly_table, parcels
-from tests.builders import frame, land, parquet_file, plan_of, trip
+from tests.builders import files_below, frame, land, parquet_file, plan_of, trip
 from tests.comparison import assert_same_rows
 
 SHUFFLES_PARCELS = re.compile(r"MapInArrow _unpack.*\n.*Exchange.*\n.*MapInArrow _pack")
@@ -45,3 +46,16 @@ def test_buckets_are_gathered_as_parcels(spark, tmp_path, monkeypatch):
     months = layouts.trips_partition_build(spark, data_dir, lake_root=str(tmp_path / "lake"))
     assert_same_rows(months.select("month", "trips"), [(1, 2), (3, 1)])
     assert [bool(SHUFFLES_PARCELS.search(plan)) for plan in plans] == [True]
+
+
+def test_a_reload_divides_large_buckets_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_table, "_TRIPS_PER_FILE", 10)
+    january, february = ([trip(f"2024-0{month}-05 12:{minute:02}:00") for minute in range(60)] for month in (1, 2))
+    cells = [TRIP_COLUMNS, *([str(row.get(name, "")) for name in TRIP_COLUMNS] for row in january)]
+    land(tmp_path / "in", "trip_csv_lines", [("a.csv", *line) for line in enumerate(map(",".join, cells), 1)])
+    data_dir = land(tmp_path / "in", "yellow_trips", [trip(), *february])
+    months = layouts.month_partition_reload(spark, data_dir, lake_root=str(tmp_path / "lake"))
+    assert_same_rows(months, [(2024, 1, 60, 600.0), (2024, 2, 60, 600.0)])
+    files = [path for path in files_below(tmp_path / "lake") if path.suffix == ".parquet"]
+    folders = [path.parent.name for path in files if "_reloads" not in path.parts]
+    assert (folders.count("month=1"), folders.count("month=2")) == (3, 3)
