@@ -19,7 +19,7 @@ from meterlake.ml.scoring import compare_models, predict
 from meterlake.ml.settings import BoostingSettings
 from meterlake.ml.splitting import deepen, plant
 from meterlake.schemas import CHANNEL_COLUMNS, FEATURES, TARGET
-from meterlake.session import shared_folder
+from meterlake.session import session_settings, shared_folder
 from tests.builders import files_below, plan_of
 
 pytestmark = pytest.mark.training
@@ -210,3 +210,29 @@ def test_only_splits_reach_the_driver_from_a_fit_of_several_tasks(spark, fit, mo
     assert max(table.nbytes for table in fetched) < 5000
     assert spread.model.to_document()["trees"] == fit.model.to_document()["trees"][:3]
     assert spread.holdout_curve == fit.holdout_curve[:3]
+
+
+@pytest.mark.parametrize(("row_fraction", "key_bytes"), [(1.0, 0), (0.8, 4 * 400)])
+def test_keys_travel_only_to_fits_that_pick_rows(spark, monkeypatch, row_fraction, key_bytes):
+    sent, deepened = set(), boosting._deepened
+
+    def watched(blocks, *rest):
+        sent.add(blocks.agg(F.sum(F.length("keys"))).first()[0])
+        return deepened(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "_deepened", watched)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
+    settings = replace(SETTINGS, max_rounds=2, max_leaves=2, row_fraction=row_fraction)
+    boosting.fit_boosted(spark.createDataFrame(_trips(400, seed=14)), settings)
+    assert sent == {key_bytes}
+
+
+@pytest.mark.parametrize(("chosen", "in_fit"), [(None, "4m"), ("9m", "9m")])
+def test_blocks_are_sent_singly_during_a_fit_unless_the_session_has_chosen(spark, chosen, in_fit):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {setting: chosen or "1m"}):
+        if not chosen:
+            spark.conf.unset(setting)
+        with boosting.prepared(spark.createDataFrame(_trips(400, seed=14)), SETTINGS.seed):
+            assert spark.conf.get(setting) == in_fit
+        assert spark.conf.get(setting, None) == chosen

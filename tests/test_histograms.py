@@ -90,3 +90,11 @@ def test_rows_are_packed_without_holding_their_partition(monkeypatch):
     assert [len(block.keys) for block in blocks] == [25, 25, 25, 25, 10]
     packed = [row for block in blocks for row in zip(block.keys, block.residuals, block.held, block.bins[0])]
     assert sorted(packed) == [(number, number / 2, number % 3 == 0, 1 + (number > 50)) for number in range(110)]
+
+
+def test_counting_in_pieces_changes_no_total(monkeypatch):
+    chance = np.random.default_rng(3)
+    blocks, saplings = [_block(chance, 900, 99)], [_sapling(chance, leaves, 0.6) for leaves in (40, 7, 1)]
+    at_once = histograms.sum_blocks(blocks, [], saplings, WIDTHS)
+    monkeypatch.setattr(histograms, "_PIECE_ROWS", 128)
+    np.testing.assert_equal(histograms.sum_blocks(blocks, [], saplings, WIDTHS), at_once)
