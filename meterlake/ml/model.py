@@ -1,6 +1,6 @@
 """The trained tip model."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -9,9 +9,12 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.ml.trees import Tree, split_columns, sum_of_trees, to_bins
+from meterlake.ml.trees import Tree, in_batches_of, split_columns, sum_of_trees, to_bins
 from meterlake.schemas import FEATURES
 
+# On Spark's batches of 10,000 rows, the calls that each split makes would take longer than the work they do.
+_BATCH_ROWS = 131_072
+
 
 def model_inputs() -> list[Column]:
     """The features as 32-bit floats, so that a value lands in the same bin in training and in scoring."""
@@ -28,11 +31,12 @@ class BoostedTrees(Transformer):
         self.trees = trees
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        base, edges, trees = self.base, self.edges, self.trees
+        base, edges, trees, size = self.base, self.edges, self.trees, _BATCH_ROWS
 
         @F.arrow_udf("double")
-        def predicted_tip(features: pa.Array) -> pa.Array:
-            return pa.array(base + sum_of_trees(trees, split_columns(to_bins(features.flatten(), edges))))
+        def predicted_tip(features: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in in_batches_of(map(pa.RecordBatch.from_struct_array, features), size):
+                yield pa.array(base + sum_of_trees(trees, split_columns(to_bins(rows.columns, edges))))
 
         return dataset.withColumn("prediction", predicted_tip(F.struct(*model_inputs())))
 

@@ -236,3 +236,14 @@ def test_blocks_are_sent_singly_during_a_fit_unless_the_session_has_chosen(spark
         with boosting.prepared(spark.createDataFrame(_trips(400, seed=14)), SETTINGS.seed):
             assert spark.conf.get(setting) == in_fit
         assert spark.conf.get(setting, None) == chosen
+
+
+def test_predictions_stay_with_their_rows_when_batches_are_regrouped(spark, fit, monkeypatch):
+    monkeypatch.setattr("meterlake.ml.model._BATCH_ROWS", 64)
+    rows, model = _trips(300, seed=15), fit.model
+    expected = model.base + sum(tree.values[leaves] for tree, leaves in zip(model.trees, _leaves(model, rows)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        once = predict(model, spark.createDataFrame(rows).coalesce(1))
+        twice = predict(BoostedTrees(1.5, model.edges, []), once, "constant").toArrow()
+    assert twice["predicted"].to_pylist() == expected.tolist()
+    assert twice["constant"].to_pylist() == [1.5] * 300
