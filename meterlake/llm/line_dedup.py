@@ -11,7 +11,7 @@ from meterlake.llm.support.ragged import Ragged
 from meterlake.llm.support.scratch import stored
 from meterlake.llm.support.shingles import Shingling, Similarity
 from meterlake.llm.support.similar_texts import BLOCK_BYTES, similar_classes
-from meterlake.llm.support.texts import code_points, scrambled
+from meterlake.llm.support.texts import PIECE_VALUES, code_points, scrambled
 
 _UNSET = np.iinfo(np.uint64).max
 
@@ -24,8 +24,11 @@ def minhash(sets: Ragged, size: int) -> np.ndarray:
     densification), so two sets still agree in each slot with the probability of their Jaccard similarity.
     """
     least = np.full(len(sets) * size, _UNSET, np.uint64)
-    bins = ((sets.values >> 32) * size >> 32).view(np.int64)
-    np.minimum.at(least, np.repeat(np.arange(len(sets)) * size, sets.lengths) + bins, sets.values)
+    first_slots = np.repeat(np.arange(len(sets)) * size, sets.lengths)
+    for start in range(0, len(first_slots), PIECE_VALUES):
+        hashes = sets.values[start : start + PIECE_VALUES]
+        bins = ((hashes >> 32) * size >> 32).view(np.int64)
+        np.minimum.at(least, first_slots[start : start + PIECE_VALUES] + bins, hashes)
     signatures, empty = least.copy(), np.flatnonzero(least == _UNSET)
     slots = empty % size
     lots = scrambled(np.arange(1, size * size + 1, dtype=np.uint64)).reshape(size, size)
@@ -56,13 +59,16 @@ def character_similarity(
 
 def _surplus_lines(lines: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Per ``document``, the numbers of the lines that are not the first of their class."""
-    classes = similar_classes(lines.select("text"), similarity, block_bytes)
-    nodes = lines.select("document", "number", digest("text").alias("node"))
+    nodes = stored(lines.select("document", "number", digest("text").alias("node")))
+    classes = similar_classes(lines.select("text"), similarity, block_bytes, nodes.count())
+    # Most lines have neither a copy nor a similar line, and need not be ranked.
+    copied = nodes.groupBy("node").count().where("count > 1")
     component = F.coalesce("component", "node").alias("component")
-    members = stored(nodes.join(classes, "node", "left").select("document", "number", component))
+    related = stored(copied.join(classes, "node", "full").select("node", component))
+    members = stored(nodes.join(related, "node").drop("node"))
     place = F.struct(*id_order(), "number")
-    firsts = members.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    surplus = members.join(stored(firsts.where("count > 1")), "component").where(place != F.col("first"))
+    firsts = stored(members.groupBy("component").agg(F.min(place).alias("first")))
+    surplus = members.join(firsts, "component").where(place != F.col("first"))
     return surplus.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 

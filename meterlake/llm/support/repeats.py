@@ -16,16 +16,31 @@ from meterlake.llm.support.texts import slices
 
 _ENTRIES_PER_SHARD = 2**20
 _ENTRIES_PER_DEAL = 2**19
+_SPREAD = 0x9E3779B97F4A7C15
+
+
+def _may_repeat(keys: np.ndarray) -> np.ndarray:
+    """Flags all keys that occur twice, and few others. That is far quicker than putting whole entries in order."""
+    in_order = np.sort(keys)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    bits = min(len(repeated).bit_length() + 5, 24)
+
+    def cells(some: np.ndarray) -> np.ndarray:
+        return (some.view(np.uint64) * _SPREAD >> (64 - bits)).view(np.int64)
+
+    marks = np.zeros(2**bits, bool)
+    marks[cells(repeated)] = True
+    return marks.take(cells(keys))
 
 
 def _by_key(entries: np.ndarray, distinct: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of ``entries`` by key; in that order, which ones follow an equal key, and which share their key."""
     order = np.argsort(entries[:, 0])
     if distinct:
-        in_order = entries[order]
-        order = order[np.concatenate([[True], (in_order[1:] != in_order[:-1]).any(axis=1)])]
-    keys = entries[order, 0]
-    follows = np.concatenate([[False], keys[1:] == keys[:-1]])
+        in_order = entries.take(order, axis=0)
+        order = np.append(order[:1], order[1:][(in_order[1:] != in_order[:-1]).any(axis=1)])
+    keys, follows = entries[order, 0], np.zeros(len(order), bool)
+    follows[1:] = keys[1:] == keys[:-1]
     return order, follows, follows | np.roll(follows, -1)
 
 
@@ -47,13 +62,17 @@ def _bundles(entries: np.ndarray, shards: int, distinct: bool) -> pa.RecordBatch
     Only one entry of such a key goes to the key's own shard, to settle those from other tasks. The rest are
     spread over all shards, so a key that most rows have makes no shard larger.
     """
-    order, follows, settled = _by_key(entries, distinct)
-    shard = (entries[order, 0] % shards + follows * np.arange(len(order))) % shards
-    labels = (2 * shard + settled).astype(np.min_scalar_type(2 * shards))
-    by_label = np.argsort(labels, kind="stable")
-    labels, starts = np.unique(labels[by_label], return_index=True)
-    bundles = [bundle.tobytes() for bundle in np.split(entries[order[by_label]], starts[1:])]
-    return pa.record_batch({"shard": labels.astype(np.int64) // 2, "settled": labels % 2 == 1, "entries": bundles})
+    suspects = np.flatnonzero(_may_repeat(entries[:, 0]))
+    order, follows, settled = _by_key(entries.take(suspects, axis=0), distinct)
+    kept, own, redundant = suspects[order], entries[:, 0] % shards, 2 * shards
+    labels = 2 * own.astype(np.min_scalar_type(redundant))
+    labels[suspects] = redundant
+    labels[kept] = 2 * ((own[kept] + follows * np.arange(len(kept))) % shards) + settled
+    sizes = np.bincount(labels)[:redundant]
+    used = np.flatnonzero(sizes)
+    dealt = entries.take(np.argsort(labels, kind="stable"), axis=0)
+    bundles = [bundle.tobytes() for bundle in np.split(dealt, np.cumsum(sizes[used]))[:-1]]
+    return pa.record_batch({"shard": used // 2, "settled": used % 2 == 1, "entries": bundles})
 
 
 def entries_sharing_a_key(
@@ -83,7 +102,8 @@ def entries_sharing_a_key(
 
         is_settled = shard["settled"].to_numpy()
         found, unsettled = unbundled(is_settled), unbundled(~is_settled)
-        if len(unsettled):
+        is_suspect = _may_repeat(np.concatenate([unsettled[:, 0], found[:, 0]]))[: len(unsettled)]
+        if len(unsettled := unsettled.compress(is_suspect, axis=0)):
             order, _, shared = _by_key(unsettled, distinct)
             shared |= np.isin(unsettled[order, 0], found[:, 0])
             found = np.concatenate([found, unsettled[order[shared]]])

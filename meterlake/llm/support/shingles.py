@@ -9,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 
 from meterlake.llm.support.ragged import Ragged, ranges
-from meterlake.llm.support.texts import scrambled, window_hashes
+from meterlake.llm.support.texts import all_window_hashes, scrambled
+
+# Up to so many sets are compared with another one by one, which is quicker than gathering them first.
+_FEW_SETS = 8
 
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
@@ -18,6 +21,29 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
     return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
 
 
+def _ranked(values: np.ndarray, labels: np.ndarray, label_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """In the order of the values, their dense ranks from 0 and their labels. A value and its label must fit 63 bits."""
+    packed = values << label_bits
+    packed |= labels
+    packed.sort()
+    labels = packed & (2**label_bits - 1)
+    packed >>= label_bits
+    np.cumsum(packed[1:] != packed[:-1], out=packed[1:])
+    packed[:1] = 0
+    return packed, labels
+
+
+def _renumbered(values: np.ndarray, kinds: int) -> tuple[np.ndarray, int]:
+    """:func:`_numbered` for values below ``kinds`` that mostly differ, where sorting beats a hash table."""
+    place_bits = len(values).bit_length()
+    if kinds << place_bits > 2**63:
+        return _numbered(values)
+    numbers = np.arange(len(values))
+    ranks, places = _ranked(values, numbers, place_bits)
+    numbers[places] = ranks
+    return numbers, int(ranks[-1]) + 1
+
+
 @dataclass(frozen=True)
 class Shingling:
     """Runs of ``width`` units. A text with fewer units is one shingle, and a text with none has none.
@@ -28,20 +54,22 @@ class Shingling:
     units: Callable[[pa.Array], Ragged]
     width: int
 
-    def _windows(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
-        """All units, with short texts filled up by zeros, and where each text's shingles start among them."""
+    def _windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All units, with short texts filled up by zeros; which of their windows are shingles; and how many a text."""
         units = self.units(texts)
         missing = np.maximum(self.width - units.lengths, 0) * (units.lengths > 0)
         if missing.any():
             filled = np.insert(units.values, np.repeat(units.offsets[1:], missing), 0)
             units = Ragged.of_lengths(filled, units.lengths + missing)
         counts = np.maximum(units.lengths - self.width + 1, 0)
-        return units.values, Ragged.of_lengths(ranges(units.starts, counts), counts)
+        is_shingle = np.ones(len(units.values), bool)
+        is_shingle[ranges(units.starts + counts, units.lengths - counts)] = False
+        return units.values, is_shingle[: len(is_shingle) - self.width + 1], counts
 
     def hashes(self, texts: pa.Array) -> Ragged:
         """A 64-bit hash of each shingle of each text, repeats included."""
-        units, starts = self._windows(texts)
-        return starts.holding(window_hashes(units, starts.values, self.width))
+        units, is_shingle, counts = self._windows(texts)
+        return Ragged.of_lengths(all_window_hashes(units, self.width)[is_shingle], counts)
 
     def distinct_hashes(self, texts: pa.Array) -> Ragged:
         """:meth:`hashes` without repeats within a text."""
@@ -54,16 +82,27 @@ class Shingling:
 
     def sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct shingles, numbered by comparing their units. The numbers hold only among these texts."""
-        units, starts = self._windows(texts)
+        units, is_shingle, counts = self._windows(texts)
         units, alphabet = _numbered(units)
-        shingles, kinds = units[starts.values], alphabet
+        shingles, kinds = units[: len(is_shingle)].copy(), alphabet
+        place_bits, owner_bits = len(shingles).bit_length(), len(counts).bit_length()
         for ahead in range(1, self.width):
-            if kinds * alphabet >= 2**63:
-                shingles, kinds = _numbered(shingles)
-            shingles, kinds = shingles * alphabet + units[starts.values + ahead], kinds * alphabet
-        shingles, kinds = _numbered(shingles)
-        owned = np.sort(starts.owners() * kinds + shingles)
-        return starts.holding(owned % max(kinds, 1)).where(np.diff(owned, prepend=-1) > 0)
+            is_too_wide = kinds * alphabet ** (self.width - ahead) << owner_bits > 2**63
+            if is_too_wide and kinds * alphabet << place_bits > 2**63:
+                shingles, kinds = _renumbered(shingles, kinds)
+            shingles *= alphabet
+            shingles += units[ahead : ahead + len(shingles)]
+            kinds *= alphabet
+        if kinds << owner_bits > 2**63:
+            shingles, kinds = _numbered(shingles)
+        numbers, owned = _ranked(shingles[is_shingle], np.repeat(np.arange(len(counts)), counts), owner_bits)
+        owned <<= place_bits
+        owned |= numbers
+        owned.sort()
+        is_new = np.ones(len(owned), bool)
+        is_new[1:] = owned[1:] != owned[:-1]
+        owned = owned[is_new]
+        return Ragged(owned & (2**place_bits - 1), np.searchsorted(owned, np.arange(len(counts) + 1) << place_bits))
 
 
 @dataclass(frozen=True)
@@ -114,10 +153,14 @@ class SetLinker:
         self._marks = np.zeros(sets.values.max(initial=0) + 1, bool)
 
     def _similar(self, probe: int, others: np.ndarray) -> np.ndarray:
-        theirs = self._sets.take(others)
-        self._marks[self._sets[probe]] = True
-        shared = np.add.reduceat(self._marks[theirs.values], theirs.starts, dtype=np.int64)
-        self._marks[self._sets[probe]] = False
+        own = self._sets[probe]
+        self._marks[own] = True
+        if len(others) <= _FEW_SETS:
+            shared = np.array([np.count_nonzero(self._marks.take(self._sets[other])) for other in others.tolist()])
+        else:
+            theirs = self._sets.take(others)
+            shared = np.add.reduceat(self._marks[theirs.values], theirs.starts, dtype=np.int64)
+        self._marks[own] = False
         return shared * self._denominator >= (self._sizes[probe] + self._sizes[others] - shared) * self._numerator
 
     def spanning_links(self, members: np.ndarray, probes: int, classes: np.ndarray) -> list[tuple[int, int]]:

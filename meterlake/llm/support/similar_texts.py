@@ -29,24 +29,25 @@ BLOCK_BYTES = 2**20
 
 # Short texts count as this long, which also limits the members of a block.
 _LEAST_WEIGHT = 1024
-# Signatures are computed in slices small enough to stay in a processor's cache.
-_SIGNING_BYTES = 2**18
+# Texts are signed and compared in slices small enough to stay in a processor's cache.
+_SIGNING_BYTES = 2**19
+_COMPARING_BYTES = 2**17
 
 
-def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(texts: DataFrame, count: int, similarity: Similarity) -> DataFrame:
     """The members of every ``bucket`` that holds different texts. A member is a ``tag``, the hash of its text."""
 
     def band_entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys = [similarity.band_keys(some["text"]).ravel() for some in slices([rows], _SIGNING_BYTES)]
         return np.concatenate(keys), np.repeat(rows["tag"].to_numpy(), similarity.bands)
 
-    tagged, entries = texts.select(F.xxhash64("text").alias("tag"), "text"), texts.count() * similarity.bands
+    tagged, entries = texts.select(F.xxhash64("text").alias("tag"), "text"), count * similarity.bands
     return entries_sharing_a_key(tagged, band_entries, ["bucket", "tag"], entries, distinct=True).distinct()
 
 
-def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _groups(texts: DataFrame, count: int, similarity: Similarity) -> DataFrame:
     """One row per ``pivot`` and different text in its group."""
-    buckets = stored(_shared_buckets(texts, similarity))
+    buckets = stored(_shared_buckets(texts, count, similarity))
     sized = buckets.join(stored(buckets.groupBy("bucket").count()), "bucket")
     standing = F.struct(F.sum("count").over(Window.partitionBy("tag")), "tag").alias("standing")
     pivots = sized.select("bucket", standing).groupBy("bucket").agg(F.max("standing")["tag"].alias("pivot"))
@@ -66,7 +67,7 @@ def _verified(members: DataFrame, block: list[str], similarity: Similarity) -> D
     """Links within each ``block``, from members that ``probe`` to any member of another ``component``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, by="weight"):
+        for rows in slices(batches, _COMPARING_BYTES, by="weight"):
             idle, _, nodes, components, texts = rows["members"].flatten().flatten()
             blocks = Ragged.of_lengths(np.arange(len(nodes)), rows["members"].value_lengths().to_numpy())
             probes = blocks.holding(~idle.to_numpy(zero_copy_only=False)).sums()
@@ -142,13 +143,16 @@ def _tiles(members: DataFrame, classes: DataFrame, similarity: Similarity, block
     return probing.withColumn("probe", F.lit(True)).unionByName(probed.withColumn("probe", F.lit(False)))
 
 
-def similar_classes(texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def similar_classes(
+    texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES, count: int | None = None
+) -> DataFrame:
     """The ``component`` of every text that is linked to a different one. A text appears as ``node``, its digest.
 
-    ``texts`` has one column, ``text``; each must have at least one shingle.
+    ``texts`` has one column, ``text``; each must have at least one shingle. A caller that knows their ``count``
+    saves a pass over them.
     """
     use_small_batches(texts.sparkSession)
-    members = stored(_groups(texts, similarity))
+    members = stored(_groups(texts, texts.count() if count is None else count, similarity))
     split = members.groupBy("pivot").agg(_blocks_for(F.col("weight"), block_bytes).alias("blocks"))
     split = stored(split.where("blocks > 1"))
     blocks = F.when(F.col("tag") == F.col("pivot"), _every("blocks")).otherwise(F.array(_own("blocks")))

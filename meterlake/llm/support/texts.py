@@ -12,6 +12,8 @@ import xxhash
 from meterlake.llm.support.ragged import Ragged
 
 SLICE_BYTES = 2**20
+# Arithmetic in several steps is done on so many 64-bit values at a time, which stay in a processor's cache.
+PIECE_VALUES = 2**14
 
 _ROW_OVERHEAD_BYTES = 32
 _BASE = 0x9E3779B97F4A7C15
@@ -42,7 +44,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, by: str =
     waiting, done = [], 0
     for batch in map(_decodable, batches):
         sizes = batch[by] if pa.types.is_integer(batch[by].type) else pc.binary_length(batch[by])
-        totals = np.cumsum([done, *(sizes.to_numpy() + _ROW_OVERHEAD_BYTES)], dtype=np.int64)
+        totals = np.cumsum(np.append(done, sizes.to_numpy() + _ROW_OVERHEAD_BYTES), dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(totals // size)) + 1)]
         for start, end in pairwise(cuts):
             yield pa.concat_batches([*waiting, batch[start:end]])
@@ -99,3 +101,16 @@ def window_hashes(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     windows = totals[width:] - totals[:-width]
     windows *= _powers(_INVERSE_BASE, len(windows))
     return scrambled(windows[starts])
+
+
+def all_window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """:func:`window_hashes` for every start that leaves room for a window, computed piece by piece."""
+    hashes = np.empty(max(len(values) - width + 1, 0), np.uint64)
+    rising, falling = _powers(_BASE, PIECE_VALUES + width), _powers(_INVERSE_BASE, PIECE_VALUES)
+    totals = np.zeros(PIECE_VALUES + width, np.uint64)
+    for start in range(0, len(hashes), PIECE_VALUES):
+        piece = values[start : start + PIECE_VALUES + width - 1]
+        count = len(piece) - width + 1
+        np.cumsum(piece * rising[: len(piece)], out=totals[1 : len(piece) + 1])
+        hashes[start : start + count] = scrambled((totals[width : width + count] - totals[:count]) * falling[:count])
+    return hashes

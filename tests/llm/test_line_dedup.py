@@ -56,6 +56,18 @@ def test_banding_finds_pairs_right_on_the_threshold(union):
     assert met.any(axis=1).mean() > 0.99
 
 
+@pytest.mark.parametrize("letters", [2, 200, 400, 5000])
+def test_numbered_sets_overlap_as_the_shingles_do_in_any_alphabet(letters):
+    # Made up for the test: random characters, and stretches of them that overlap.
+    draw = random.Random(letters)
+    text = "".join(chr(0x4E00 + draw.randrange(letters)) for _ in range(4000))
+    lines = [text, "", text[:3], text[:7] * 9, *(text[draw.randrange(900) :][: draw.randrange(400)] for _ in range(40))]
+    numbered = character_similarity().shingling.sets(pa.array(lines))
+    found, expected = [set(numbered[row].tolist()) for row in range(len(lines))], list(map(shingles, lines))
+    assert numbered.lengths.tolist() == list(map(len, expected))
+    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+
+
 def test_odd_rows_match_brute_force(spark):
     line, long = prose(1, 40), prose(2, 40_000)
     rows = [

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterlake.llm.support import repeats
 from meterlake.llm.support.components import connected_components
 from meterlake.llm.support.repeats import _bundles, entries_sharing_a_key
 from meterlake.llm.support.scratch import stored
-from meterlake.llm.support.texts import slices, window_hashes
+from meterlake.llm.support.texts import PIECE_VALUES, all_window_hashes, slices, window_hashes
 from meterlake.session import shared_folder
 from tests.llm.builders import classes_by_brute_force
 
@@ -30,6 +31,12 @@ def test_window_hashes_are_equal_exactly_for_equal_windows():
     assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes, strict=True)))
 
 
+@pytest.mark.parametrize("length", [0, 6, 7, PIECE_VALUES + 6, 2 * PIECE_VALUES + 7])
+def test_hashing_in_pieces_changes_no_hash(length):
+    values = np.random.default_rng(1).integers(2**64, size=length, dtype=np.uint64)
+    assert all_window_hashes(values, 7).tolist() == window_hashes(values, np.arange(length - 6), 7).tolist()
+
+
 def test_components_of_a_chain_a_star_and_a_random_graph_over_many_tasks(spark):
     draw = random.Random(1)
     links = [*pairwise(range(150)), *((leaf, 150) for leaf in range(151, 300))]
@@ -61,6 +68,20 @@ def test_a_key_that_all_entries_have_is_spread_over_all_shards():
     assert [len(bundle) for bundle in bundles["entries"].to_pylist()] == [100 * 16] * 16
 
 
+def test_entries_with_a_key_of_their_own_are_dealt_without_being_ordered(monkeypatch):
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63, size=10_000)
+    entries = np.column_stack([np.append(keys, keys[:50]), np.arange(10_050)])
+    ordered, by_key = [], repeats._by_key
+    monkeypatch.setattr(repeats, "_by_key", lambda *given: ordered.append(len(given[0])) or by_key(*given))
+    dealt = [
+        (value, key, bundle["settled"])
+        for bundle in _bundles(entries, 200, distinct=True).to_pylist()
+        for key, value in np.frombuffer(bundle["entries"], "<i8").reshape(-1, 2).tolist()
+    ]
+    assert sorted(dealt) == [(value, key, value % 10_000 < 50) for key, value in entries.tolist()]
+    assert sum(ordered) < 1000
+
+
 def test_stored_tables_lie_in_the_shared_folder(spark):
     files = stored(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
