@@ -98,3 +98,13 @@ def test_counting_in_pieces_changes_no_total(monkeypatch):
     at_once = histograms.sum_blocks(blocks, [], saplings, WIDTHS)
     monkeypatch.setattr(histograms, "_PIECE_ROWS", 128)
     np.testing.assert_equal(histograms.sum_blocks(blocks, [], saplings, WIDTHS), at_once)
+
+
+@pytest.mark.parametrize("row_fraction", [1.0, 0.6])
+def test_only_the_picked_rows_of_open_leaves_get_histograms(monkeypatch, row_fraction):
+    chance, made, by_bins = np.random.default_rng(4), [], histograms._Tally.by_bins
+    monkeypatch.setattr(histograms._Tally, "by_bins", lambda *given: made.append(by_bins(*given)) or made[-1])
+    quarters = Tree([(0, 0, 127), (0, 3, 127), (1, 3, 127)], np.zeros(4))
+    sapling = _sapling(chance, 4, row_fraction)._replace(tree=quarters, open_leaves=[3, 1])
+    histograms.sum_blocks([_block(chance, 500, 0)], [], [sapling], WIDTHS)
+    assert {len(rows) for rows, _ in made} == {2}
