@@ -1,15 +1,17 @@
 """Channels: the headerless, all-numeric CSV folders that trainers read. The target comes first."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meterlake.functions.numbers import nan_to_null, significant_digits
 from meterlake.functions.text import DECIMAL, whole
-from meterlake.schemas import CHANNEL_COLUMNS, FEATURES
+from meterlake.schemas import CHANNEL_COLUMNS, FEATURES, ddl
+from meterlake.sources.number_lines import parse_lines
 from meterlake.sources.storage import Storage
 
 # How channels and CSV requests spell a missing value.
@@ -17,8 +19,6 @@ MISSING = -1.0
 
 _NUMBER = f"(?:{DECIMAL}|-?Infinity)"
 _LINE = whole(",".join([_NUMBER] * len(CHANNEL_COLUMNS)))
-# Of cells made of these characters, a cast takes exactly the decimal numbers.
-_PLAIN_LINE = whole("[-+.,0123456789eE]*+")
 _COMPACT_DIGITS = 6
 _SHORT_COLUMNS = ("pickup_hour", "pickup_dow", "is_weekend", "is_rush_hour")
 
@@ -61,19 +61,13 @@ def read_channel(spark: SparkSession, folder: str, kind: str = "double") -> Data
 
     A folder without files is refused, and a cell that is not a number fails the read. Spark's CSV reader would
     take ``1d`` for a number and an empty cell for null, so the lines are checked as text. The slow, full
-    pattern is needed only where a line has other characters than those of decimals, or a cast fails.
+    pattern is needed only where a batch of lines has other characters than those of decimals, or a cast fails.
     """
     if not Storage(spark).holds_files(folder):
         raise FileNotFoundError(f"the channel folder {folder} holds no files")
-    line = F.col("value")
-    complaint = F.concat(F.lit(f"a channel line is not {len(CHANNEL_COLUMNS)} numbers: "), F.left(line, F.lit(200)))
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(line != "")
-    # Exploding a single element keeps Spark from parsing the line again for every cell that the check looks at.
-    parsed = lines.withColumn("cells", F.explode(F.array(F.split(line, ",").try_cast(f"array<{kind}>"))))
-    cells = {name: F.get("cells", at) for at, name in enumerate(CHANNEL_COLUMNS)}
-    is_filled = reduce(and_, map(F.isnotnull, cells.values()), F.size("cells") == len(cells))
-    is_row = F.when(is_filled & line.rlike(_PLAIN_LINE) | line.rlike(_LINE), True).otherwise(F.raise_error(complaint))
-    return parsed.where(is_row).select(*(cell.alias(name) for name, cell in cells.items()))
+    schema = StructType.fromDDL(ddl(dict.fromkeys(CHANNEL_COLUMNS, kind)))
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value") != "")
+    return lines.mapInArrow(partial(parse_lines, schema=to_arrow_schema(schema), pattern=_LINE), schema)
 
 
 def read_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,16 @@
 import re
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import DECIMAL
 from meterlake.schemas import FEATURES, TARGET
 from meterlake.sources import channels
+from meterlake.sources.number_lines import parse_lines
+from tests.builders import plan_of
 
 
 def _channel(folder, last_cells: list[str]) -> str:
@@ -39,3 +43,26 @@ def test_a_cast_of_plain_characters_takes_exactly_the_decimals(spark, kind):
     rows = spark.createDataFrame([(cell,) for cell in cells], "cell string")
     taken = {row.cell for row in rows.where(F.col("cell").try_cast(kind).isNotNull()).collect()}
     assert taken == {cell for cell in cells if re.fullmatch(DECIMAL, cell)}
+
+
+@pytest.mark.parametrize("kind", ["double", "float"])
+def test_whole_batches_are_parsed_to_the_same_digits_as_by_a_cast(spark, tmp_path, kind):
+    chance = np.random.default_rng(1)
+    cells = list(map(repr, (chance.normal(size=2000) * 10.0 ** chance.integers(-50, 50, 2000)).tolist()))
+    cells += ["-0.0", "1e-999", "-1e999", "4.9e-324", "Infinity", "1.00000005960464477539062501", "7" * 400]
+    rows = channels.read_channel(spark, _channel(tmp_path, cells), kind)
+    cast = spark.createDataFrame([(cell,) for cell in cells], "cell string").select(F.col("cell").cast(kind))
+    assert [repr(row[-1]) for row in rows.collect()] == [repr(row.cell) for row in cast.collect()]
+    assert "split(" not in plan_of(rows)
+
+
+@pytest.mark.parametrize("kind", [pa.float64(), pa.float32()])
+def test_a_batch_of_plain_characters_passes_only_with_decimals(kind):
+    def is_taken(cell: str) -> bool:
+        try:
+            return bool(list(parse_lines([pa.record_batch({"value": [cell]})], pa.schema({"cell": kind}), "never")))
+        except ValueError:
+            return False
+
+    cells = ["".join(signs) for size in range(1, 5) for signs in product("-+.07eE", repeat=size)]
+    assert set(filter(is_taken, cells)) == {cell for cell in cells if re.fullmatch(DECIMAL, cell)}
