@@ -31,6 +31,8 @@ def plus_seconds(time: Column, seconds: Column) -> Column:
 def slot_number(time: Column, seconds: int) -> Column:
     """Which slot holds ``time`` when the time line is cut every ``seconds``; slot 0 starts in 1970."""
     days = F.unix_date(time.cast("date")).cast("bigint")
+    if seconds % DAY_SECONDS == 0:
+        return F.floor(days / (seconds // DAY_SECONDS))
     return F.floor((days * DAY_SECONDS + elapsed_seconds(day_start(time), time)) / seconds)
 
 

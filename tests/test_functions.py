@@ -79,3 +79,12 @@ def test_month_partitions_cover_a_period_across_new_year(spark):
 def test_study_dates_must_be_in_order():
     with pytest.raises(ValueError, match="out of order"):
         StudyDates(at("2024-01-01"), at("2024-03-16"), at("2024-03-01"), at("2024-04-01"))
+
+
+@pytest.mark.parametrize(("days", "slots"), [(1, [-4, -1, 0, 2, 19792, None]), (3, [-2, -1, 0, 0, 6597, None])])
+def test_slots_of_whole_days_need_no_time_of_day(spark, monkeypatch, days, slots):
+    monkeypatch.delattr(times, "elapsed_seconds")
+    moments = ["1969-12-28 12:00", "1969-12-31 23:59:59.9", "1970-01-01", "1970-01-03 23:59", "2024-03-10 02:30", None]
+    rows = spark.createDataFrame([(moment,) for moment in moments], "moment string")
+    found = rows.select(times.slot_number(rows.moment.cast("timestamp_ntz"), days * times.DAY_SECONDS))
+    assert [slot for (slot,) in found.collect()] == slots
